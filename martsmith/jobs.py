@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.operators import cleaning as _cleaning
 from martsmith.operators import joins
+from martsmith.plans import quality as _quality
 from martsmith.runtime import run_folder
 from martsmith.sinks import marts as sink
-from martsmith.sources.tables import RawTables
+from martsmith.sources.tables import RAW_TABLES, RawTables
 
 # ---------------------------------------------------------------- marts
 
@@ -94,3 +96,126 @@ def supplier_geography(spark: SparkSession, raw_root: str) -> DataFrame:
     return joins.with_geography(raw.supplier, "s_nationkey", raw.nation, raw.region).select(
         "s_suppkey", "s_acctbal", "n_name", "r_name"
     )
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def write_processed(df: DataFrame, out_root: str, entity: str) -> DataFrame:
+    """Replace the processed folder of ``entity`` under ``out_root`` and read it back."""
+    path = f"{out_root.rstrip('/')}/processed/{entity}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _clean_job(spark: SparkSession, raw_root: str, entity: str, out_root: str | None) -> DataFrame:
+    out_root = out_root or run_folder(spark, "processed")
+    cleaned = _cleaning.CLEANERS[entity](RawTables(spark, raw_root).table(entity))
+    return write_processed(cleaned, out_root, entity)
+
+
+def clean_customer(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw customers into the processed customer folder."""
+    return _clean_job(spark, raw_root, "customer", out_root)
+
+
+def clean_supplier(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw suppliers into the processed supplier folder."""
+    return _clean_job(spark, raw_root, "supplier", out_root)
+
+
+def clean_part(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw parts into the processed part folder."""
+    return _clean_job(spark, raw_root, "part", out_root)
+
+
+def clean_partsupp(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw supply offers into the processed partsupp folder."""
+    return _clean_job(spark, raw_root, "partsupp", out_root)
+
+
+def clean_orders(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw orders into the processed orders folder."""
+    return _clean_job(spark, raw_root, "orders", out_root)
+
+
+def clean_lineitem(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Clean raw order lines into the processed lineitem folder."""
+    return _clean_job(spark, raw_root, "lineitem", out_root)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def _all_raw(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, raw_root)
+    return {name: raw.table(name) for name in RAW_TABLES}
+
+
+class MissingColumnsError(RuntimeError):
+    """A raw table lacks a declared column."""
+
+
+def validate_raw_tables(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Validate every raw table against its declared schema.
+
+    Writes the result as a Parquet table and returns it; raises
+    :class:`MissingColumnsError` after writing when a declared column is
+    missing from a table.
+    """
+    out_root = out_root or run_folder(spark, "validation")
+    path = f"{out_root.rstrip('/')}/raw_validation"
+    _quality.validate_raw_tables(_all_raw(spark, raw_root)).write.mode("overwrite").parquet(path)
+    result = spark.read.parquet(path)
+    missing = _quality.missing_declared_columns(result).select("table_name", "column_name").collect()
+    if missing:
+        raise MissingColumnsError(f"declared columns missing: {[tuple(r) for r in missing]}")
+    return result
+
+
+def orphan_key_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows and keys of each foreign-key relation that match no parent."""
+    return _quality.orphan_key_audit(_all_raw(spark, raw_root))
+
+
+def duplicate_key_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Repeated rows, repeated keys and conflicting keys per raw table."""
+    return _quality.duplicate_key_audit(_all_raw(spark, raw_root))
+
+
+def orders_without_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.orders_without_lines(raw.orders, raw.lineitem)
+
+
+def customers_without_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.customers_without_orders(raw.customer, raw.orders)
+
+
+def parts_without_offers(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.parts_without_offers(raw.part, raw.partsupp)
+
+
+def order_total_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.order_total_reconciliation(raw.orders, raw.lineitem)
+
+
+def order_status_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.order_status_consistency(raw.orders, raw.lineitem)
+
+
+def shipping_date_anomalies(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _quality.shipping_date_anomalies(raw.lineitem, raw.orders)
+
+
+def restated_line_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _quality.restated_line_audit(RawTables(spark, raw_root).lineitem)
+
+
+def customer_correction_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _quality.customer_correction_audit(RawTables(spark, raw_root).customer)
