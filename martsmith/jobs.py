@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators import cleaning as _cleaning
 from martsmith.operators import joins
+from martsmith.plans import customers as _customers
 from martsmith.plans import quality as _quality
+from martsmith.plans import revenue as _revenue
+from martsmith.plans import sketches as _sketches
+from martsmith.plans import supply as _supply
 from martsmith.runtime import run_folder
 from martsmith.sinks import marts as sink
 from martsmith.sources.tables import RAW_TABLES, RawTables
@@ -219,3 +223,173 @@ def restated_line_audit(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def customer_correction_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return _quality.customer_correction_audit(RawTables(spark, raw_root).customer)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+class _Clean:
+    """Cleaned views of the raw tables, built lazily per job."""
+
+    def __init__(self, spark: SparkSession, raw_root: str):
+        self.raw = RawTables(spark, raw_root)
+
+    def __getattr__(self, entity: str) -> DataFrame:
+        if entity in _cleaning.CLEANERS:
+            return _cleaning.CLEANERS[entity](self.raw.table(entity))
+        raise AttributeError(entity)
+
+
+def order_net_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _revenue.order_net_revenue(_Clean(spark, raw_root).lineitem)
+
+
+def pricing_summary_by_flag_status(spark: SparkSession, raw_root: str, cutoff: str = "1998-09-02") -> DataFrame:
+    return _revenue.pricing_summary_by_flag_status(_Clean(spark, raw_root).lineitem, cutoff)
+
+
+def monthly_shipments_by_mode(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _revenue.monthly_shipments_by_mode(_Clean(spark, raw_root).lineitem)
+
+
+def nation_yearly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.nation_yearly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
+
+
+def running_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.running_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
+
+
+def yearly_region_growth(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.yearly_region_growth(c.lineitem, c.orders, c.customer, c.raw.nation, c.raw.region)
+
+
+def supplier_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _revenue.supplier_monthly_revenue(_Clean(spark, raw_root).lineitem)
+
+
+def nation_trade_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.nation_trade_matrix(c.lineitem, c.orders, c.customer, c.supplier, c.raw.nation)
+
+
+def promo_revenue_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.promo_revenue_share(c.lineitem, c.part)
+
+
+def discount_cost_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _revenue.discount_cost_by_month(_Clean(spark, raw_root).lineitem)
+
+
+def return_rate_by_part_type(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.return_rate_by_part_type(c.lineitem, c.part)
+
+
+def late_delivery_by_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.late_delivery_by_supplier(c.lineitem, c.supplier, c.raw.nation)
+
+
+def ship_mode_late_priority(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _revenue.ship_mode_late_priority(c.lineitem, c.orders)
+
+
+def top_parts_by_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _revenue.top_parts_by_revenue(_Clean(spark, raw_root).lineitem)
+
+
+def customer_order_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _customers.customer_order_history(_Clean(spark, raw_root).orders)
+
+
+def customer_rfm_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _customers.customer_rfm_scores(_Clean(spark, raw_root).orders)
+
+
+def customer_order_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _customers.customer_order_gaps(_Clean(spark, raw_root).orders)
+
+
+def top_customers_by_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _customers.top_customers_by_nation(c.orders, c.customer, c.raw.nation)
+
+
+def balance_deciles_by_segment(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _customers.balance_deciles_by_segment(_Clean(spark, raw_root).customer)
+
+
+def order_priority_monthly_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _customers.order_priority_monthly_share(_Clean(spark, raw_root).orders)
+
+
+def segment_priority_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _customers.segment_priority_cube(c.orders, c.customer)
+
+
+def monthly_orders_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _customers.monthly_orders_rollup(raw.orders, raw.customer, raw.nation)
+
+
+def supplier_rank_in_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _customers.supplier_rank_in_nation(c.supplier, c.raw.nation)
+
+
+def cheapest_supplier_per_part(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _supply.cheapest_supplier_per_part(_Clean(spark, raw_root).partsupp)
+
+
+def part_margin_by_type(spark: SparkSession, raw_root: str) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _supply.part_margin_by_type(c.partsupp, c.part)
+
+
+def supplier_stock_value(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _supply.supplier_stock_value(_Clean(spark, raw_root).partsupp)
+
+
+def important_stock_parts(spark: SparkSession, raw_root: str, fraction: float = 0.001) -> DataFrame:
+    c = _Clean(spark, raw_root)
+    return _supply.important_stock_parts(c.partsupp, c.supplier, c.raw.nation, fraction)
+
+
+def supply_network_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _supply.supply_network_components(_Clean(spark, raw_root).partsupp)
+
+
+def order_size_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw = RawTables(spark, raw_root)
+    return _supply.order_size_distribution(raw.orders, raw.lineitem)
+
+
+def frequent_part_pairs(spark: SparkSession, raw_root: str, min_orders: int = 3) -> DataFrame:
+    return _supply.frequent_part_pairs(_Clean(spark, raw_root).lineitem, min_orders)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _sketches.approx_distinct_customers_by_month(RawTables(spark, raw_root).orders)
+
+
+def approx_order_price_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _sketches.approx_order_price_quantiles(_Clean(spark, raw_root).orders)
+
+
+def heavy_hitter_suppliers(spark: SparkSession, raw_root: str, share: float = 0.01) -> DataFrame:
+    return _sketches.heavy_hitter_suppliers(RawTables(spark, raw_root).lineitem, share)
+
+
+def sampled_revenue_estimate(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _sketches.sampled_revenue_estimate(_Clean(spark, raw_root).lineitem)
+
+
+def approx_distinct_parts_per_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
+    return _sketches.approx_distinct_parts_per_supplier(RawTables(spark, raw_root).lineitem)
