@@ -10,6 +10,7 @@ shared storage (see :mod:`martsmith.runtime`) unless a root is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from martsmith.operators import cleaning as _cleaning
 from martsmith.operators import joins
@@ -20,7 +21,10 @@ from martsmith.plans import sketches as _sketches
 from martsmith.plans import supply as _supply
 from martsmith.runtime import run_folder
 from martsmith.sinks import marts as sink
-from martsmith.sources.tables import RAW_TABLES, RawTables
+from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_TABLES, RawTables, stream_source
+from martsmith.streaming import events as _events
+from martsmith.streaming import ingest as _ingest
+from martsmith.streaming import marts as _smarts
 
 # ---------------------------------------------------------------- marts
 
@@ -393,3 +397,64 @@ def sampled_revenue_estimate(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def approx_distinct_parts_per_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
     return _sketches.approx_distinct_parts_per_supplier(RawTables(spark, raw_root).lineitem)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streaming_lineitem_ingest(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Stream raw line files into the processed table (cleaned, no repeats,
+    keyless rows quarantined); restartable on the same ``work_root``."""
+    work = work_root or run_folder(spark, "lineitem_ingest")
+    _ingest.ingest_lineitem_files(
+        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/processed", f"{work}/quarantine", f"{work}/checkpoint"
+    )
+    return _ingest.read_processed_lineitem(spark, f"{work}/processed")
+
+
+def streaming_order_lines_report(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Keep the per-order lines mart current from the line stream."""
+    work = work_root or run_folder(spark, "order_lines_stream")
+    _smarts.stream_order_lines_report(
+        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/mart", f"{work}/partials", f"{work}/checkpoint"
+    )
+    return _smarts.read_mart(spark, f"{work}/mart", _smarts.ORDER_LINE_COLUMNS)
+
+
+def streaming_monthly_orders(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Keep the monthly orders mart current from the order stream."""
+    work = work_root or run_folder(spark, "monthly_orders_stream")
+    raw = RawTables(spark, raw_root)
+    _smarts.stream_monthly_orders(
+        spark, stream_source(raw_root, "raw_orders"), raw.customer, raw.nation, f"{work}/mart", f"{work}/checkpoint"
+    )
+    return _smarts.read_mart(spark, f"{work}/mart", _smarts.MONTHLY_ORDER_COLUMNS)
+
+
+def streaming_daily_ship_volume(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Daily shipped lines and quantity, each day appended once when closed;
+    days still open at the end of the input are closed from the source."""
+    work = work_root or run_folder(spark, "daily_ship_volume")
+    source = stream_source(raw_root, "raw_lineitem")
+    _events.stream_daily_ship_volume(spark, source, f"{work}/days", f"{work}/checkpoint")
+    return _events.daily_ship_volume_result(spark, source, f"{work}/days")
+
+
+def streaming_late_line_quarantine(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Lines that arrived after their ship day's window had closed."""
+    work = work_root or run_folder(spark, "late_lines")
+    _events.stream_late_line_quarantine(
+        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/accepted", f"{work}/quarantine",
+        f"{work}/marks", f"{work}/checkpoint",
+    )
+    schema = T.StructType(RAW_LINEITEM_FILE_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{work}/quarantine")
+
+
+def customer_order_sessions(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
+    """Customers' buying sessions from the order stream; sessions still open
+    at the end of the input are closed from the source."""
+    work = work_root or run_folder(spark, "order_sessions")
+    source = stream_source(raw_root, "raw_orders")
+    _events.stream_customer_sessions(spark, source, f"{work}/sessions", f"{work}/checkpoint")
+    return _events.customer_sessions_result(spark, source, f"{work}/sessions")

@@ -70,7 +70,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     return _finish(raw_orders, cols, ("o_orderkey",))
 
 
-def clean_lineitem(raw_lineitem: DataFrame) -> DataFrame:
+def _lineitem_replacements(raw_lineitem: DataFrame) -> dict:
     cols = _trim_text(raw_lineitem)
     cols["l_returnflag"] = one_of(F.upper(trimmed("l_returnflag")), RETURN_FLAGS)
     cols["l_linestatus"] = one_of(F.upper(trimmed("l_linestatus")), LINE_STATUSES)
@@ -78,7 +78,18 @@ def clean_lineitem(raw_lineitem: DataFrame) -> DataFrame:
     cols["l_shipmode"] = F.upper(trimmed("l_shipmode"))
     for day in ("l_shipdate", "l_commitdate", "l_receiptdate"):
         cols[day] = text_date(trimmed(day))
-    return _finish(raw_lineitem, cols, ("l_orderkey", "l_linenumber"))
+    return cols
+
+
+def clean_lineitem_columns(raw_lineitem: DataFrame) -> list:
+    """Cleaned column expressions of raw lines, before keyless rows are
+    dropped and repeats collapsed (streams apply those per batch)."""
+    cols = _lineitem_replacements(raw_lineitem)
+    return [cols[c].alias(c) if c in cols else F.col(c) for c in raw_lineitem.columns]
+
+
+def clean_lineitem(raw_lineitem: DataFrame) -> DataFrame:
+    return _finish(raw_lineitem, _lineitem_replacements(raw_lineitem), ("l_orderkey", "l_linenumber"))
 
 
 CLEANERS = {

@@ -86,6 +86,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(root: str, name: str) -> str:
+    """Path pattern a file stream reads table ``name`` from: the table's
+    file, or every file of the table's folder, as they arrive."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one Parquet table with its stored schema.
 

@@ -1,0 +1,65 @@
+"""A Parquet table updated in place by key from streaming micro-batches.
+
+Rows live in ``bucket=<b>`` partitions, ``b`` a hash of the bucketing key.
+An upsert rewrites only the buckets its rows fall into: it reads those
+buckets, drops rows whose key is in the update, adds the update rows,
+materializes the result with a reliable checkpoint (so the buckets being read
+can be overwritten) and replaces them with dynamic partition overwrite.
+
+Streaming aggregations in ``update`` mode emit the full current value of
+every changed group, so upserting the same micro-batch twice (a replay after
+a failure) leaves the same table: the operation is idempotent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from martsmith.runtime import cut_lineage
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_by_key(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    bucket_keys: Sequence[str] | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Replace the rows of ``path`` whose ``keys`` (NULL-safe) appear in
+    ``updates`` by the update rows; returns the updates with their bucket."""
+    spark = updates.sparkSession
+    bucket_keys = list(bucket_keys or keys)
+    staged = cut_lineage(updates.withColumn("bucket", bucket_of(bucket_keys, buckets)))
+    touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
+    if not touched:
+        return staged
+    current = read_keyed(spark, path)
+    merged = staged
+    if current is not None:
+        old = current.where(F.col("bucket").isin(touched))
+        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(staged[k]) for k in keys])
+        kept = old.join(staged.select(*keys), same, "left_anti")
+        merged = cut_lineage(kept.unionByName(staged))
+    (
+        merged.write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return staged
