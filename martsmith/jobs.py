@@ -458,3 +458,20 @@ def customer_order_sessions(spark: SparkSession, raw_root: str, work_root: str |
     source = stream_source(raw_root, "raw_orders")
     _events.stream_customer_sessions(spark, source, f"{work}/sessions", f"{work}/checkpoint")
     return _events.customer_sessions_result(spark, source, f"{work}/sessions")
+
+
+# ---------------------------------------------------------------- loads
+
+
+def load_staging_and_core(
+    spark: SparkSession,
+    raw_root: str,
+    staging_db: str = "staging",
+    core_db: str = "core",
+    location_root: str | None = None,
+) -> DataFrame:
+    """Full reload of staging and core tables for all eight entities."""
+    from martsmith.loads.staging import load_staging_and_core as reload
+
+    location_root = location_root or run_folder(spark, "warehouse")
+    return reload(spark, raw_root, staging_db, core_db, location_root)
