@@ -475,3 +475,38 @@ def load_staging_and_core(
 
     location_root = location_root or run_folder(spark, "warehouse")
     return reload(spark, raw_root, staging_db, core_db, location_root)
+
+
+# ---------------------------------------------------------------- models
+
+
+def customer_spend_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Four spending clusters of ordering customers."""
+    from martsmith.plans.models import customer_spend_clusters as clusters
+
+    return clusters(_Clean(spark, raw_root).orders)
+
+
+def return_risk_model(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
+    """Fit, save and evaluate the line return-risk model."""
+    from martsmith.plans.models import return_risk_model as fit
+
+    c = _Clean(spark, raw_root)
+    return fit(c.lineitem, c.part, model_path or run_folder(spark, "models") + "/return_risk")
+
+
+def late_delivery_model(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
+    """Fit, save and evaluate the late-delivery model."""
+    from martsmith.plans.models import late_delivery_model as fit
+
+    c = _Clean(spark, raw_root)
+    return fit(c.lineitem, c.orders, model_path or run_folder(spark, "models") + "/late_delivery")
+
+
+def monthly_revenue_forecast(spark: SparkSession, raw_root: str, horizon: int = 3) -> DataFrame:
+    """Per customer nation, net revenue forecast for the next months."""
+    from martsmith.plans.models import monthly_revenue_forecast as forecast
+    from martsmith.plans.models import nation_monthly_revenue
+
+    c = _Clean(spark, raw_root)
+    return forecast(nation_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation), horizon)
