@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a text date: a day, then optionally a space and a time.
 DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+# The same shape split in two, so the time part is only examined when present.
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+TIME_SUFFIX_PATTERN = r"^.{10} \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,11 +24,16 @@ def _col(c: Column | str) -> Column:
 
 
 def text_date(c: Column | str) -> Column:
-    """Parse strict ``yyyy-MM-dd[ time]`` text to a date, NULL otherwise."""
+    """Parse strict ``yyyy-MM-dd[ time]`` text to a date, NULL otherwise.
+
+    Equivalent to matching :data:`DATE_TEXT_PATTERN` and parsing the day;
+    the day is checked first and the time suffix only on longer text, and a
+    real-day check comes from the date cast (``1996-02-30`` is NULL).
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(DATE_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    )
+    day = F.substring(c, 1, 10)
+    shaped = day.rlike(DAY_PATTERN) & ((F.length(c) == 10) | c.rlike(TIME_SUFFIX_PATTERN))
+    return F.when(shaped, day.try_cast("date"))
 
 
 def calendar_day(c: Column | str) -> Column:

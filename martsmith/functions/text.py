@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters trimmed from both ends of text.
+WHITESPACE = " \t\n\r\f\u000b"
 INNER_SPACE = r"\s+"
 
 
@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Trim white space at both ends; empty text becomes NULL."""
-    return F.nullif(F.regexp_replace(_col(c), EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(F.trim(_col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def code(c: Column | str) -> Column:

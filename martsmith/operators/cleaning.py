@@ -41,6 +41,12 @@ def _finish(df: DataFrame, replaced: dict, keys: tuple[str, ...]) -> DataFrame:
     return cleaned.dropna(how="any", subset=list(keys)).dropDuplicates()
 
 
+def _trim_first(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Trim ``columns`` in a projection of their own, so expressions that use
+    a trimmed value several times (date parsing) trim it once."""
+    return df.select(*[trimmed(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def clean_customer(raw_customer: DataFrame) -> DataFrame:
     cols = _trim_text(raw_customer)
     cols["c_mktsegment"] = one_of(F.upper(trimmed("c_mktsegment")), MARKET_SEGMENTS)
@@ -70,26 +76,38 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     return _finish(raw_orders, cols, ("o_orderkey",))
 
 
-def _lineitem_replacements(raw_lineitem: DataFrame) -> dict:
-    cols = _trim_text(raw_lineitem)
+LINE_DATES = ("l_shipdate", "l_commitdate", "l_receiptdate")
+
+
+def _lineitem_replacements() -> dict:
+    """Expressions over lines whose date columns are already trimmed."""
+    cols = {}
     cols["l_returnflag"] = one_of(F.upper(trimmed("l_returnflag")), RETURN_FLAGS)
     cols["l_linestatus"] = one_of(F.upper(trimmed("l_linestatus")), LINE_STATUSES)
     cols["l_shipinstruct"] = F.upper(trimmed("l_shipinstruct"))
     cols["l_shipmode"] = F.upper(trimmed("l_shipmode"))
-    for day in ("l_shipdate", "l_commitdate", "l_receiptdate"):
-        cols[day] = text_date(trimmed(day))
+    for day in LINE_DATES:
+        cols[day] = text_date(day)
     return cols
 
 
-def clean_lineitem_columns(raw_lineitem: DataFrame) -> list:
-    """Cleaned column expressions of raw lines, before keyless rows are
-    dropped and repeats collapsed (streams apply those per batch)."""
-    cols = _lineitem_replacements(raw_lineitem)
-    return [cols[c].alias(c) if c in cols else F.col(c) for c in raw_lineitem.columns]
+def _lineitem_trimmed(raw_lineitem: DataFrame) -> tuple[DataFrame, dict]:
+    staged = _trim_first(raw_lineitem, LINE_DATES)
+    cols = _trim_text(raw_lineitem, except_cols=LINE_DATES)
+    cols.update(_lineitem_replacements())
+    return staged, cols
+
+
+def clean_lineitem_columns(raw_lineitem: DataFrame) -> DataFrame:
+    """Raw lines with every column cleaned, before keyless rows are dropped
+    and repeats collapsed (streams apply those per batch)."""
+    staged, cols = _lineitem_trimmed(raw_lineitem)
+    return staged.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in raw_lineitem.columns])
 
 
 def clean_lineitem(raw_lineitem: DataFrame) -> DataFrame:
-    return _finish(raw_lineitem, _lineitem_replacements(raw_lineitem), ("l_orderkey", "l_linenumber"))
+    staged, cols = _lineitem_trimmed(raw_lineitem)
+    return _finish(staged, cols, ("l_orderkey", "l_linenumber"))
 
 
 CLEANERS = {

@@ -53,7 +53,7 @@ def write_lineitem_batch(
 ) -> None:
     """Clean one micro-batch and commit it idempotently (see module doc)."""
     spark = batch.sparkSession
-    cleaned = batch.select(*clean_lineitem_columns(batch))
+    cleaned = clean_lineitem_columns(batch)
     keyed = cleaned.dropna(how="any", subset=list(KEYS)).dropDuplicates()
     keyless = batch.where(F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull())
 
