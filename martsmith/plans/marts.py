@@ -34,9 +34,18 @@ def order_line_partials(lineitem: DataFrame) -> DataFrame:
     """Per (order key, discount): row count and the partial sums and counts
     the per-order mart is assembled from.  Decomposable, so partials of new
     rows can be added to stored ones."""
-    days = day_diff(text_date("l_receiptdate"), text_date("l_shipdate"))
-    flag = F.col("l_returnflag")
-    return lineitem.groupBy("l_orderkey", "l_discount").agg(*line_partial_measures(days, flag))
+    # Days are projected once; the aggregate uses them twice (sum, count).
+    lines = lineitem.select(
+        "l_orderkey",
+        "l_discount",
+        "l_extendedprice",
+        "l_tax",
+        "l_returnflag",
+        day_diff(text_date("l_receiptdate"), text_date("l_shipdate")).alias("_line_days"),
+    )
+    return lines.groupBy("l_orderkey", "l_discount").agg(
+        *line_partial_measures(F.col("_line_days"), F.col("l_returnflag"))
+    )
 
 
 def line_partial_measures(days, flag) -> list:
