@@ -452,12 +452,12 @@ def streaming_late_line_quarantine(spark: SparkSession, raw_root: str, work_root
 
 
 def customer_order_sessions(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
-    """Customers' buying sessions from the order stream; sessions still open
-    at the end of the input are closed from the source."""
+    """Customers' buying sessions maintained from the order stream."""
+    from martsmith.streaming import sessions as _sessions
+
     work = work_root or run_folder(spark, "order_sessions")
-    source = stream_source(raw_root, "raw_orders")
-    _events.stream_customer_sessions(spark, source, f"{work}/sessions", f"{work}/checkpoint")
-    return _events.customer_sessions_result(spark, source, f"{work}/sessions")
+    _sessions.stream_customer_sessions(spark, stream_source(raw_root, "raw_orders"), work)
+    return _sessions.read_sessions(spark, work)
 
 
 # ---------------------------------------------------------------- loads

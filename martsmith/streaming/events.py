@@ -5,8 +5,7 @@
 * Late-line quarantine: lines whose ship day is already more than the
   allowance behind the latest ship day of earlier micro-batches are diverted
   to a quarantine table instead of being counted.
-* Buying sessions: per customer, session windows of orders separated by more
-  than 30 days, emitted once a session can no longer grow.
+* Sessions of orders (batch form, used by :mod:`martsmith.streaming.sessions`).
 
 Event times are ship (or order) days at UTC midnight, so window boundaries
 are calendar days whatever the session time zone.
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import text_date
 from martsmith.functions.measures import decimal_of
 from martsmith.functions.text import trimmed
-from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
+from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA
 from martsmith.streaming.keyed import read_keyed
 
 LATENESS_DAYS = 180
@@ -173,54 +172,12 @@ def stream_late_line_quarantine(
     return writer.start()
 
 
-def stream_customer_sessions(
-    spark: SparkSession,
-    orders_source: str,
-    out_path: str,
-    checkpoint_path: str,
-    lateness_days: int = 400,
-    gap_days: int = SESSION_GAP_DAYS,
-    once: bool = True,
-):
-    """Append each customer's buying sessions once they can no longer grow.
-
-    Orders with a known customer and date are deduplicated by order key
-    within the lateness allowance (a repeated or restated order counts
-    once, with its first delivered version), then grouped in session windows
-    that stay open while the next order comes at most ``gap_days`` later.
-    """
-    known = _known_orders(spark.readStream.schema(RAW_ORDERS_FILE_SCHEMA).parquet(orders_source))
-    events = known.withColumn("event_time", _midnight(F.col("o_day"))).withWatermark(
-        "event_time", f"{lateness_days} days"
-    )
-    unique = events.dropDuplicatesWithinWatermark(["o_orderkey"])
-    sessions = unique.groupBy("o_custkey", F.session_window("event_time", f"{gap_days} days 1 second")).agg(
-        F.min("o_day").alias("session_start"),
-        F.max("o_day").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(decimal_of("o_totalprice")).cast("double").alias("session_value"),
-    ).drop("session_window")
-    writer = (
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
-
-
-def _known_orders(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        "o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("o_day"), "o_totalprice"
-    ).where(F.col("o_orderkey").isNotNull() & F.col("o_custkey").isNotNull() & F.col("o_day").isNotNull())
-
-
 def sessions_of(orders: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
-    """Batch sessions of (deduplicated) known orders, same rules as the stream."""
+    """Sessions of orders (one row per order key with ``o_custkey``, ``o_day``
+    and ``o_totalprice``): per customer, runs of orders at most ``gap_days``
+    apart.  Spark's session windows merge events closer than the gap, so the
+    gap is widened by one second to include orders exactly ``gap_days`` apart.
+    """
     return (
         orders.withColumn("event_time", _midnight(F.col("o_day")))
         .groupBy("o_custkey", F.session_window("event_time", f"{gap_days} days 1 second"))
@@ -232,25 +189,3 @@ def sessions_of(orders: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFram
         )
         .drop("session_window")
     )
-
-
-def close_open_sessions(spark: SparkSession, orders_source: str, out_path: str) -> DataFrame:
-    """Sessions still open when a finite input has been fully streamed:
-    each customer's orders after the end of its last emitted session."""
-    orders = _known_orders(spark.read.schema(RAW_ORDERS_FILE_SCHEMA).parquet(orders_source)).dropDuplicates(
-        ["o_orderkey"]
-    )
-    emitted = read_keyed(spark, out_path)
-    if emitted is not None:
-        last = emitted.groupBy("o_custkey").agg(F.max("session_end").alias("_last"))
-        orders = orders.join(last, "o_custkey", "left").where(
-            F.col("_last").isNull() | (F.col("o_day") > F.col("_last"))
-        ).drop("_last")
-    return sessions_of(orders)
-
-
-def customer_sessions_result(spark: SparkSession, orders_source: str, out_path: str) -> DataFrame:
-    emitted = read_keyed(spark, out_path)
-    closing = close_open_sessions(spark, orders_source, out_path)
-    cols = ["o_custkey", "session_start", "session_end", "orders", "session_value"]
-    return closing.select(*cols) if emitted is None else emitted.select(*cols).unionByName(closing.select(*cols))
