@@ -16,6 +16,7 @@ from martsmith.operators.joins import with_customer_nation
 from martsmith.operators.quantiles import exact_quantiles
 from martsmith.operators.resolve import resolved_customers, resolved_orders
 from martsmith.operators.sequences import count_before, previous_in_key
+from martsmith.runtime import cut_lineage
 
 RFM_REFERENCE_DATE = "1998-08-02"
 
@@ -54,11 +55,14 @@ def customer_rfm_scores(clean_orders: DataFrame, reference_date: str = RFM_REFER
     history = customer_order_history(clean_orders).where(
         F.col("last_order_date").isNotNull() & F.col("total_value").isNotNull()
     )
-    base = history.select(
-        "o_custkey",
-        F.datediff(F.lit(reference_date).cast("date"), F.col("last_order_date")).alias("recency_days"),
-        F.col("orders").alias("frequency"),
-        F.col("total_value").alias("monetary"),
+    # Materialized once: the three scores and the count all read it.
+    base = cut_lineage(
+        history.select(
+            "o_custkey",
+            F.datediff(F.lit(reference_date).cast("date"), F.col("last_order_date")).alias("recency_days"),
+            F.col("orders").alias("frequency"),
+            F.col("total_value").alias("monetary"),
+        )
     )
     # n as a scalar subquery: computed once, inlined into the score expression.
     n = base.agg(F.count(F.lit(1))).scalar()

@@ -14,6 +14,7 @@ rerun repairs it.  A mart is never written to a folder that is also an input.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,6 +201,7 @@ def refresh_marts(
     out_root: str,
     database: str = DEFAULT_DATABASE,
     only: Sequence[str] | None = None,
+    parallel: bool = True,
 ) -> DataFrame:
     """Rebuild the chosen marts (default all five) from raw tables.
 
@@ -207,20 +209,31 @@ def refresh_marts(
     publish its table.  Returns one row per published mart with the rows
     written.  Every chosen mart is attempted; if any failed, raises
     :class:`MartRefreshError` naming them after the others are published.
+
+    With ``parallel`` the marts are submitted as concurrent Spark jobs from
+    driver threads, so small marts fill the cores a large one leaves idle.
     """
     chosen = list(MARTS) if only is None else list(only)
     unknown = [m for m in chosen if m not in MARTS]
     if unknown:
         raise ValueError(f"unknown marts: {unknown}")
     raw = RawTables(spark, raw_root)
-    published: list[tuple[str, int]] = []
-    failed: dict[str, BaseException] = {}
-    for name in chosen:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def attempt(name: str):
         try:
             _, rows = build_and_publish(spark, MARTS[name], raw, out_root, database)
-            published.append((name, rows))
+            return name, rows, None
         except Exception as exc:  # keep going; report every failure at the end
-            failed[name] = exc
+            return name, None, exc
+
+    if parallel and len(chosen) > 1:
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+            outcomes = list(pool.map(attempt, chosen))
+    else:
+        outcomes = [attempt(name) for name in chosen]
+    published = [(name, rows) for name, rows, exc in outcomes if exc is None]
+    failed = {name: exc for name, _, exc in outcomes if exc is not None}
     if failed:
         raise MartRefreshError(failed, published)
     return spark.createDataFrame(published, "mart string, row_count bigint")

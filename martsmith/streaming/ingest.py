@@ -16,6 +16,8 @@ written into partitions ``ship_month=<yyyy-MM>/batch=<id>``:
 * The cross-batch check reads only earlier batches of the ship months present
   in the batch (partition pruning), not the whole table.  Lines arrive
   roughly in ship-date order, so a batch touches few months.
+* Rows are shuffled by month before the write, so each micro-batch adds one
+  file per month rather than one per task and month.
 
 No streaming state holds the rows themselves, so memory does not grow with
 the table.
@@ -66,6 +68,7 @@ def write_lineitem_batch(
 
     (
         keyed.withColumn("batch", F.lit(batch_id))
+        .repartition("ship_month")
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("ship_month", "batch")
