@@ -121,7 +121,7 @@ def _fit_and_score(
 def _type_words(p_type: Column) -> list[Column]:
     """The three words of a part type (unknown words as ``?``)."""
     words = F.split(F.coalesce(p_type, F.lit("?")), " ")
-    return [F.coalesce(words.getItem(i), F.lit("?")).alias(f"type_{i}") for i in range(3)]
+    return [F.coalesce(F.get(words, i), F.lit("?")).alias(f"type_{i}") for i in range(3)]
 
 
 def return_risk_model(lines: DataFrame, clean_part: DataFrame, model_path: str, split: str = "1994-01-01") -> DataFrame:

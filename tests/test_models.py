@@ -69,3 +69,13 @@ def test_forecast_covers_each_nation(spark, folder):
     for r in rows:
         assert 1 <= r.months_ahead <= 3 and r.fitted_months >= 1
         assert len(r.forecast_month) == 7 and math.isfinite(r.forecast_revenue)
+
+
+def test_part_type_words_tolerate_short_and_missing_types(spark):
+    from pyspark.sql import functions as F
+
+    from martsmith.plans.models import _type_words
+
+    df = spark.createDataFrame([("PROMO BRUSHED TIN",), ("SMALL",), (None,)], "p_type string")
+    got = [tuple(r) for r in df.select(*_type_words(F.col("p_type"))).collect()]
+    assert got == [("PROMO", "BRUSHED", "TIN"), ("SMALL", "?", "?"), ("?", "?", "?")]
