@@ -43,11 +43,25 @@ def total(c: Column | str, scale: int | None = 2) -> Column:
 
 
 def average(c: Column | str, scale: int | None = 2) -> Column:
-    """Average of non-NULL values: the exact sum divided by their count."""
+    """Average of non-NULL values: the exact decimal sum divided by their
+    count in decimal (10 decimals), then cast to double, so identical values
+    average to exactly that value.  NULL when there is no value."""
     c = _col(c)
     if scale is None:
         return F.avg(c)
-    return F.try_divide(total(c, scale), F.count(c))
+    return decimal_mean(F.sum(decimal_of(c, scale)), F.count(c))
+
+
+def decimal_mean(decimal_sum: Column, count: Column, scale: int = 2) -> Column:
+    """``decimal_sum / count`` rounded to 10 decimals, as double; NULL when
+    ``count`` is 0.
+
+    The sum is narrowed to 26 integer digits first: Spark sizes a decimal
+    quotient from its operands' precision, and a sum of sums (38 digits)
+    would leave only 6 decimals for the quotient.
+    """
+    narrowed = decimal_sum.cast(f"decimal({26 + scale},{scale})")
+    return F.round(F.try_divide(narrowed, count), 10).cast("double")
 
 
 def count_where(condition: Column) -> Column:

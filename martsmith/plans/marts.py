@@ -19,6 +19,7 @@ from martsmith.functions.measures import (
     average,
     category_counts,
     count_where,
+    decimal_mean,
     decimal_of,
     measure_profile,
     total,
@@ -66,7 +67,7 @@ def order_lines_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("_n").alias("count"),
         F.sum("_price").cast("double").alias("sum_extendprice"),
         lower_median_of_histogram(value_histogram("l_discount", "_n")).alias("mean_discount"),
-        F.try_divide(F.sum("_tax").cast("double"), F.sum("_tax_n")).alias("mean_tax"),
+        decimal_mean(F.sum("_tax"), F.sum("_tax_n")).alias("mean_tax"),
         F.try_divide(F.sum("_days").cast("double"), F.sum("_days_n")).alias("delivery_days"),
         *[F.sum(f"_{name}").cast("bigint").alias(name) for name in RETURN_FLAG_COUNTS.values()],
     )

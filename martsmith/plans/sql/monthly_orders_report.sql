@@ -4,7 +4,7 @@ SELECT
   n.n_name,
   o.o_orderpriority,
   CAST(COUNT(*) AS BIGINT) AS orders_count,
-  CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(o.o_totalprice) AS avg_order_price,
+  ROUND(CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(o.o_totalprice), 10) AS avg_order_price,
   CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) AS sum_order_price,
   MIN(o.o_totalprice) AS min_order_price,
   MAX(o.o_totalprice) AS max_order_price,

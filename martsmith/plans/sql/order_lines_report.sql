@@ -12,7 +12,7 @@ SELECT
   CAST(COUNT(*) AS BIGINT) AS count,
   CAST(SUM(CAST(l_extendedprice AS DECIMAL(20,2))) AS DOUBLE) AS sum_extendprice,
   quantile_disc(l_discount, 0.5) AS mean_discount,
-  CAST(SUM(CAST(l_tax AS DECIMAL(20,2))) AS DOUBLE) / COUNT(l_tax) AS mean_tax,
+  ROUND(CAST(SUM(CAST(l_tax AS DECIMAL(20,2))) AS DOUBLE) / COUNT(l_tax), 10) AS mean_tax,
   AVG(date_diff('day', ship_day, receipt_day)) AS delivery_days,
   CAST(COUNT(*) FILTER (WHERE l_returnflag = 'A') AS BIGINT) AS a_return_flags,
   CAST(COUNT(*) FILTER (WHERE l_returnflag = 'R') AS BIGINT) AS r_return_flags,

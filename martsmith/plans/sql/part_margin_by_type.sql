@@ -24,6 +24,6 @@ FROM raw_part
 WHERE p_partkey IS NOT NULL
 )
 
-SELECT p_type, CAST(COUNT(*) AS BIGINT) AS offers, CAST(SUM(CAST(p_retailprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p_retailprice) AS avg_retailprice, CAST(SUM(CAST(ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(ps_supplycost) AS avg_supplycost,
-  CAST(SUM(CAST(p_retailprice AS DECIMAL(20,2)) - CAST(ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p_retailprice - ps_supplycost) AS avg_margin
+SELECT p_type, CAST(COUNT(*) AS BIGINT) AS offers, ROUND(CAST(SUM(CAST(p_retailprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p_retailprice), 10) AS avg_retailprice, ROUND(CAST(SUM(CAST(ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(ps_supplycost), 10) AS avg_supplycost,
+  ROUND(CAST(SUM(CAST(p_retailprice AS DECIMAL(20,2)) - CAST(ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p_retailprice - ps_supplycost), 10) AS avg_margin
 FROM cps JOIN cp ON cps.ps_partkey = cp.p_partkey GROUP BY 1

@@ -13,7 +13,7 @@ SELECT
   CAST(COUNT(*) AS BIGINT) AS count,
   CAST(SUM(CAST(l_extendedprice AS DECIMAL(20,2))) AS DOUBLE) AS sum_extendprice,
   quantile_disc(l_discount, 0.5) AS mean_discount,
-  CAST(SUM(CAST(l_tax AS DECIMAL(20,2))) AS DOUBLE) / COUNT(l_tax) AS mean_tax,
+  ROUND(CAST(SUM(CAST(l_tax AS DECIMAL(20,2))) AS DOUBLE) / COUNT(l_tax), 10) AS mean_tax,
   AVG(date_diff('day', ship_day, receipt_day)) AS delivery_days,
   CAST(COUNT(*) FILTER (WHERE l_returnflag = 'A') AS BIGINT) AS a_return_flags,
   CAST(COUNT(*) FILTER (WHERE l_returnflag = 'R') AS BIGINT) AS r_return_flags,
@@ -29,7 +29,7 @@ SELECT
   n.n_name,
   o.o_orderpriority,
   CAST(COUNT(*) AS BIGINT) AS orders_count,
-  CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(o.o_totalprice) AS avg_order_price,
+  ROUND(CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(o.o_totalprice), 10) AS avg_order_price,
   CAST(SUM(CAST(o.o_totalprice AS DECIMAL(20,2))) AS DOUBLE) AS sum_order_price,
   MIN(o.o_totalprice) AS min_order_price,
   MAX(o.o_totalprice) AS max_order_price,
@@ -47,7 +47,7 @@ SELECT 'customers' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
 SELECT
   r.r_name, n.n_name, c.c_mktsegment,
   CAST(COUNT(DISTINCT c.c_custkey) AS BIGINT) AS unique_customers_count,
-  CAST(SUM(CAST(c.c_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(c.c_acctbal) AS avg_acctbal,
+  ROUND(CAST(SUM(CAST(c.c_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(c.c_acctbal), 10) AS avg_acctbal,
   quantile_disc(c.c_acctbal, 0.5) AS mean_acctbal,
   MIN(c.c_acctbal) AS min_acctbal,
   MAX(c.c_acctbal) AS max_acctbal
@@ -62,7 +62,7 @@ SELECT 'suppliers' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
 SELECT
   r.r_name, n.n_name,
   CAST(COUNT(DISTINCT s.s_suppkey) AS BIGINT) AS unique_supplers_count,
-  CAST(SUM(CAST(s.s_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(s.s_acctbal) AS avg_acctbal,
+  ROUND(CAST(SUM(CAST(s.s_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(s.s_acctbal), 10) AS avg_acctbal,
   quantile_disc(s.s_acctbal, 0.5) AS mean_acctbal,
   MIN(s.s_acctbal) AS min_acctbal,
   MAX(s.s_acctbal) AS max_acctbal
@@ -77,12 +77,12 @@ SELECT 'part' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
 SELECT
   n.n_name, p.p_type, p.p_container,
   CAST(COUNT(p.p_partkey) AS BIGINT) AS parts_count,
-  CAST(SUM(CAST(p.p_retailprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p.p_retailprice) AS avg_retailprice,
+  ROUND(CAST(SUM(CAST(p.p_retailprice AS DECIMAL(20,2))) AS DOUBLE) / COUNT(p.p_retailprice), 10) AS avg_retailprice,
   CAST(SUM(p.p_size) AS BIGINT) AS size,
   quantile_disc(p.p_retailprice, 0.5) AS mean_retailprice,
   MIN(p.p_retailprice) AS min_retailprice,
   MAX(p.p_retailprice) AS max_retailprice,
-  CAST(SUM(CAST(ps.ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(ps.ps_supplycost) AS avg_supplycost,
+  ROUND(CAST(SUM(CAST(ps.ps_supplycost AS DECIMAL(20,2))) AS DOUBLE) / COUNT(ps.ps_supplycost), 10) AS avg_supplycost,
   quantile_disc(ps.ps_supplycost, 0.5) AS mean_supplycost,
   MIN(ps.ps_supplycost) AS min_supplycost,
   MAX(ps.ps_supplycost) AS max_supplycost

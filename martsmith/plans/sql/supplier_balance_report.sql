@@ -2,7 +2,7 @@
 SELECT
   r.r_name, n.n_name,
   CAST(COUNT(DISTINCT s.s_suppkey) AS BIGINT) AS unique_supplers_count,
-  CAST(SUM(CAST(s.s_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(s.s_acctbal) AS avg_acctbal,
+  ROUND(CAST(SUM(CAST(s.s_acctbal AS DECIMAL(20,2))) AS DOUBLE) / COUNT(s.s_acctbal), 10) AS avg_acctbal,
   quantile_disc(s.s_acctbal, 0.5) AS mean_acctbal,
   MIN(s.s_acctbal) AS min_acctbal,
   MAX(s.s_acctbal) AS max_acctbal

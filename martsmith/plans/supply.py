@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.measures import decimal_of
+from martsmith.functions.measures import average, decimal_mean, decimal_of
 from martsmith.operators.resolve import resolved_suppliers
 from martsmith.runtime import cut_lineage
 
@@ -42,9 +42,9 @@ def part_margin_by_type(offers: DataFrame, parts: DataFrame) -> DataFrame:
     margin = decimal_of("p_retailprice") - decimal_of("ps_supplycost")
     return pairs.groupBy("p_type").agg(
         F.count(F.lit(1)).alias("offers"),
-        F.try_divide(F.sum(decimal_of("p_retailprice")).cast("double"), F.count("p_retailprice")).alias("avg_retailprice"),
-        F.try_divide(F.sum(decimal_of("ps_supplycost")).cast("double"), F.count("ps_supplycost")).alias("avg_supplycost"),
-        F.try_divide(F.sum(margin).cast("double"), F.count(margin)).alias("avg_margin"),
+        average("p_retailprice").alias("avg_retailprice"),
+        average("ps_supplycost").alias("avg_supplycost"),
+        decimal_mean(F.sum(margin), F.count(margin)).alias("avg_margin"),
     )
 
 

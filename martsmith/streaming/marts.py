@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import day_diff, month_label, text_date
-from martsmith.functions.measures import count_where, decimal_of
+from martsmith.functions.measures import count_where, decimal_mean, decimal_of
 from martsmith.plans.marts import (
     ORDER_STATUS_COUNTS,
     line_partial_measures,
@@ -108,7 +108,7 @@ def stream_monthly_orders(
         rows = batch.select(
             *keys,
             "orders_count",
-            F.try_divide(F.col("_sum").cast("double"), F.col("_priced")).alias("avg_order_price"),
+            decimal_mean(F.col("_sum"), F.col("_priced")).alias("avg_order_price"),
             F.col("_sum").cast("double").alias("sum_order_price"),
             "min_order_price",
             "max_order_price",
