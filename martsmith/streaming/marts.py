@@ -26,7 +26,7 @@ from martsmith.plans.marts import (
     order_lines_from_partials,
 )
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
-from martsmith.streaming.keyed import bucket_of, read_keyed, upsert_by_key
+from martsmith.streaming.keyed import read_keyed, upsert_by_key
 
 ORDER_LINE_COLUMNS = [
     "l_orderkey", "count", "sum_extendprice", "mean_discount", "mean_tax", "delivery_days",
@@ -131,7 +131,6 @@ def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 __all__ = [
     "MONTHLY_ORDER_COLUMNS",
     "ORDER_LINE_COLUMNS",
-    "bucket_of",
     "read_mart",
     "stream_monthly_orders",
     "stream_order_lines_report",

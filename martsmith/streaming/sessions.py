@@ -30,7 +30,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.functions.measures import single_value
 from martsmith.runtime import cut_lineage
 from martsmith.sources.tables import RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.events import SESSION_GAP_DAYS, sessions_of
@@ -134,21 +133,32 @@ def apply_order_batch(
 
 
 def _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_days) -> None:
-    """Append sessions that can no longer grow to the emitted log, once."""
+    """Append sessions that can no longer grow to the emitted log, once.
+
+    The latest order day seen is stored per batch id.  A batch emits the
+    sessions whose end fell behind the horizon since the previous batch,
+    so each batch reads only that band of session ends, and the log is
+    checked for sessions a replayed batch already wrote.
+    """
     marks_path, emitted_path, sessions_path = f"{work}/marks", f"{work}/emitted", f"{work}/sessions"
-    latest = resolved.agg(F.max("_latest").alias("latest_day"))
+    back = lateness_days + gap_days
+    seen = resolved.agg(F.max("_latest").alias("latest_day"))
     marks = read_keyed(spark, marks_path)
+    earlier = None
     if marks is not None:
-        latest = latest.unionByName(marks.where(F.col("batch") < batch_id).select("latest_day")).agg(
-            F.max("latest_day").alias("latest_day")
-        )
-    latest = cut_lineage(latest.withColumn("batch", F.lit(batch_id)))
+        earlier = marks.where(F.col("batch") < batch_id).agg(F.max("latest_day").alias("latest_day"))
+        seen = seen.unionByName(earlier).agg(F.max("latest_day").alias("latest_day"))
+    latest = cut_lineage(seen.withColumn("batch", F.lit(batch_id)))
     latest.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(marks_path)
     sessions = read_keyed(spark, sessions_path)
     if sessions is None:
         return
-    horizon = latest.select(F.date_sub("latest_day", lateness_days + gap_days)).scalar()
-    final = sessions.where(F.col("_live") & (F.col("session_end") < horizon)).select(*SESSION_COLUMNS)
+    horizon = latest.select(F.date_sub("latest_day", back)).scalar()
+    band = F.col("session_end") < horizon
+    if earlier is not None:
+        previous_horizon = earlier.select(F.date_sub("latest_day", back)).scalar()
+        band = band & (previous_horizon.isNull() | (F.col("session_end") >= previous_horizon))
+    final = sessions.where(F.col("_live") & band).select(*SESSION_COLUMNS)
     emitted = read_keyed(spark, emitted_path)
     if emitted is not None:
         final = final.join(
@@ -172,8 +182,13 @@ def stream_customer_sessions(
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    lateness_days: int = 400,
 ):
-    """Run the session stream over order files; state and tables under ``work``."""
+    """Run the session stream over order files; state and tables under ``work``.
+
+    ``lateness_days`` must exceed the longest delay of an order row; it only
+    decides when a session is appended to the emitted log.
+    """
     reader = spark.readStream.schema(RAW_ORDERS_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -190,7 +205,9 @@ def stream_customer_sessions(
     )
     writer = (
         state.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: apply_order_batch(df, batch_id, work, buckets))
+        .foreachBatch(
+            lambda df, batch_id: apply_order_batch(df, batch_id, work, buckets, lateness_days=lateness_days)
+        )
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     if once:
@@ -200,6 +217,11 @@ def stream_customer_sessions(
     return writer.start()
 
 
+def read_emitted_sessions(spark: SparkSession, work: str) -> DataFrame:
+    """Sessions appended to the emitted log, with the batch that emitted them."""
+    return spark.read.parquet(f"{work}/emitted")
+
+
 def read_sessions(spark: SparkSession, work: str) -> DataFrame:
     """The maintained sessions of every customer."""
     table = read_keyed(spark, f"{work}/sessions")
@@ -208,4 +230,4 @@ def read_sessions(spark: SparkSession, work: str) -> DataFrame:
     return table.where("_live").select(*SESSION_COLUMNS)
 
 
-__all__ = ["apply_order_batch", "read_sessions", "single_value", "stream_customer_sessions"]
+__all__ = ["apply_order_batch", "read_emitted_sessions", "read_sessions", "stream_customer_sessions"]

@@ -12,7 +12,7 @@ import tempfile
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.events import stream_late_line_quarantine
 from martsmith.streaming.ingest import ingest_lineitem_files, read_processed_lineitem
-from martsmith.streaming.sessions import read_sessions, stream_customer_sessions
+from martsmith.streaming.sessions import read_emitted_sessions, read_sessions, stream_customer_sessions
 
 D = dt.date
 
@@ -98,6 +98,19 @@ def test_sessions_follow_restatements_across_batches(spark):
     assert got == _sessions_brute_force(wave1 + wave2 + wave3)
 
 
+def test_closed_sessions_are_emitted_once(spark):
+    folder = tempfile.mkdtemp(prefix="orders-")
+    work = tempfile.mkdtemp(prefix="sessions-")
+    source = os.path.join(folder, "*", "*.parquet")
+    _orders_file(spark, folder, "a", [(1, 10, 1.0, D(1995, 1, 1)), (2, 20, 2.0, D(1995, 1, 3))])
+    _orders_file(spark, folder, "b", [(3, 10, 3.0, D(1995, 3, 1)), (4, 20, 4.0, D(1995, 1, 20))])
+    _orders_file(spark, folder, "c", [(5, 30, 5.0, D(1995, 6, 1))])
+    stream_customer_sessions(spark, source, work, buckets=4, max_files_per_trigger=1, lateness_days=10)
+    emitted = [(r.o_custkey, r.session_start) for r in read_emitted_sessions(spark, work).collect()]
+    # With the latest day 1995-06-01, sessions ending before 1995-04-12 are closed.
+    assert sorted(emitted) == [(10, D(1995, 1, 1)), (10, D(1995, 3, 1)), (20, D(1995, 1, 3))]
+
+
 def _line(key, num, ship, flag="N", comment="made up"):
     return (key, 1, 1, num, 1.0, 100.0, 0.05, 0.01, flag, "O", ship, ship, ship, "NONE", "AIR", comment)
 
