@@ -88,6 +88,17 @@ def approx_median(c: Column | str, accuracy: int = MEDIAN_ACCURACY) -> Column:
     return F.percentile_approx(_col(c), F.lit(0.5), F.lit(accuracy))
 
 
+def lower_median(column: str) -> Column:
+    """Exact lower median: the smallest value with at least half of the
+    group's non-NULL values at or below it (``percentile_disc(0.5)``).
+
+    The aggregation buffer maps each distinct value to its count and merges
+    map-side, so its size is bounded by the group's distinct values, not its
+    rows.
+    """
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
+
+
 def average_days(end: Column | str, start: Column | str) -> Column:
     """Average signed calendar days from ``start`` to ``end``, skipping NULLs."""
     return F.avg(F.datediff(_col(end), _col(start)))

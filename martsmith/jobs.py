@@ -415,9 +415,7 @@ def streaming_lineitem_ingest(spark: SparkSession, raw_root: str, work_root: str
 def streaming_order_lines_report(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
     """Keep the per-order lines mart current from the line stream."""
     work = work_root or run_folder(spark, "order_lines_stream")
-    _smarts.stream_order_lines_report(
-        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/mart", f"{work}/partials", f"{work}/checkpoint"
-    )
+    _smarts.stream_order_lines_report(spark, stream_source(raw_root, "raw_lineitem"), f"{work}/mart", f"{work}/checkpoint")
     return _smarts.read_mart(spark, f"{work}/mart", _smarts.ORDER_LINE_COLUMNS)
 
 

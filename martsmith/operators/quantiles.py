@@ -1,9 +1,11 @@
-"""Exact order statistics without gathering a group's rows.
-
-Both operators first count rows per (group, value): a group with a billion
-rows but a few thousand distinct values becomes a few thousand rows before
-any ordering happens.  Two-decimal money, rates and small integers have few
-distinct values, which is what keeps the ordered step small.
+"""Exact quantiles without gathering a group's rows.
+
+Rows are first counted per (group, value): a group with a billion rows but a
+few thousand distinct values becomes a few thousand rows before any ordering
+happens.  Two-decimal money, rates and small integers have few distinct
+values, which is what keeps the ordered step small.  (A single exact lower
+median is the built-in ``percentile_disc``; see
+:func:`martsmith.functions.measures.lower_median`.)
 """
 
 from __future__ import annotations
@@ -14,38 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_histogram(value: Column | str, count: Column | str) -> Column:
-    """Aggregate: the sorted array of ``(v, n)`` pairs of non-NULL values.
-
-    Use after a ``groupBy(keys + [value])`` that produced per-value counts.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    n = F.col(count) if isinstance(count, str) else count
-    pairs = F.collect_list(F.when(v.isNotNull(), F.struct(v.alias("v"), n.alias("n"))))
-    return F.array_sort(pairs)
-
-
-def lower_median_of_histogram(hist: Column) -> Column:
-    """Smallest ``v`` whose cumulative count reaches half of all counts.
-
-    ``hist`` is a sorted ``array<struct<v, n>>``; NULL when it is empty.
-    """
-    n_total = F.aggregate(hist, F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
-    start = F.struct(
-        F.lit(0).cast("bigint").alias("c"),
-        F.lit(None).cast("double").alias("m"),
-    )
-
-    def step(acc, x):
-        reached = acc["c"] + x["n"]
-        return F.struct(
-            reached.alias("c"),
-            F.coalesce(acc["m"], F.when(reached * 2 >= n_total, x["v"].cast("double"))).alias("m"),
-        )
-
-    return F.aggregate(hist, start, step, lambda acc: acc["m"])
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],

@@ -19,23 +19,26 @@ from martsmith.functions.measures import (
     average,
     category_counts,
     count_where,
-    decimal_mean,
-    decimal_of,
+    lower_median,
     measure_profile,
     total,
 )
 from martsmith.operators.joins import part_offers, with_customer_nation, with_geography
-from martsmith.operators.quantiles import lower_median_of_histogram, value_histogram
 
 RETURN_FLAG_COUNTS = {"A": "a_return_flags", "R": "r_return_flags", "N": "n_return_flags"}
 ORDER_STATUS_COUNTS = {"F": "f_order_status", "O": "o_order_status", "P": "p_order_status"}
 
 
-def order_line_partials(lineitem: DataFrame) -> DataFrame:
-    """Per (order key, discount): row count and the partial sums and counts
-    the per-order mart is assembled from.  Decomposable, so partials of new
-    rows can be added to stored ones."""
-    # Days are projected once; the aggregate uses them twice (sum, count).
+def order_lines_report(lineitem: DataFrame) -> DataFrame:
+    """Per order key: line count, gross value, median discount, average tax,
+    average delivery days and return-flag counts.
+
+    Every raw row counts, repeats included.  Delivery days use only rows with
+    two valid text dates.  The median discount is the exact lower median;
+    its buffer holds one count per distinct discount, so even an order
+    holding a large share of all lines aggregates in bounded memory, and all
+    measures combine map-side before the single shuffle.
+    """
     lines = lineitem.select(
         "l_orderkey",
         "l_discount",
@@ -44,48 +47,22 @@ def order_line_partials(lineitem: DataFrame) -> DataFrame:
         "l_returnflag",
         day_diff(text_date("l_receiptdate"), text_date("l_shipdate")).alias("_line_days"),
     )
-    return lines.groupBy("l_orderkey", "l_discount").agg(
-        *line_partial_measures(F.col("_line_days"), F.col("l_returnflag"))
-    )
+    return lines.groupBy("l_orderkey").agg(*order_line_measures())
 
 
-def line_partial_measures(days, flag) -> list:
+def order_line_measures() -> list:
+    """The per-order mart's aggregates over lines with ``_line_days``."""
+    flag = F.col("l_returnflag")
     return [
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(decimal_of("l_extendedprice")).alias("_price"),
-        F.sum(decimal_of("l_tax")).alias("_tax"),
-        F.count("l_tax").alias("_tax_n"),
-        F.sum(days).alias("_days"),
-        F.count(days).alias("_days_n"),
-        *[count_where(flag == F.lit(v)).alias(f"_{name}") for v, name in RETURN_FLAG_COUNTS.items()],
+        F.count(F.lit(1)).alias("count"),
+        total("l_extendedprice").alias("sum_extendprice"),
+        lower_median("l_discount").alias("mean_discount"),
+        average("l_tax").alias("mean_tax"),
+        F.avg("_line_days").alias("delivery_days"),
+        *[count_where(flag == F.lit(v)).alias(name) for v, name in RETURN_FLAG_COUNTS.items()],
     ]
 
 
-def order_lines_from_partials(partials: DataFrame) -> DataFrame:
-    """The per-order mart from :func:`order_line_partials` rows."""
-    return partials.groupBy("l_orderkey").agg(
-        F.sum("_n").alias("count"),
-        F.sum("_price").cast("double").alias("sum_extendprice"),
-        lower_median_of_histogram(value_histogram("l_discount", "_n")).alias("mean_discount"),
-        decimal_mean(F.sum("_tax"), F.sum("_tax_n")).alias("mean_tax"),
-        F.try_divide(F.sum("_days").cast("double"), F.sum("_days_n")).alias("delivery_days"),
-        *[F.sum(f"_{name}").cast("bigint").alias(name) for name in RETURN_FLAG_COUNTS.values()],
-    )
-
-
-def order_lines_report(lineitem: DataFrame) -> DataFrame:
-    """Per order key: line count, gross value, median discount, average tax,
-    average delivery days and return-flag counts.
-
-    Every raw row counts, repeats included.  Delivery days use only rows with
-    two valid text dates.  The median discount is the exact lower median:
-    rows are first aggregated per (order, discount) with a map-side partial
-    step, so even an order holding a large share of all lines reaches the
-    per-order step as one row per distinct discount.
-    """
-    return order_lines_from_partials(order_line_partials(lineitem))
-
-
 def monthly_orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Per order month, customer nation and priority: order count, price
     statistics and status counts over orders left-joined to their customer's

@@ -6,11 +6,9 @@ mode and apply each micro-batch's changed groups to a keyed Parquet table
 checkpoint resumes from the last committed micro-batch; a replayed batch
 rewrites the same values.
 
-The per-order lines mart needs an exact lower median, which is not an
-incremental aggregate.  The stream therefore keeps decomposable partials per
-(order, discount) in state (bounded per order by its distinct discounts),
-upserts them, and re-assembles the mart rows of only the orders the batch
-touched.
+The per-order lines mart's exact lower median keeps one count per distinct
+discount of an order in state, so the stream emits finished mart rows for
+the orders each micro-batch touched.
 """
 
 from __future__ import annotations
@@ -20,11 +18,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import day_diff, month_label, text_date
 from martsmith.functions.measures import count_where, decimal_mean, decimal_of
-from martsmith.plans.marts import (
-    ORDER_STATUS_COUNTS,
-    line_partial_measures,
-    order_lines_from_partials,
-)
+from martsmith.plans.marts import ORDER_STATUS_COUNTS, order_line_measures
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.keyed import read_keyed, upsert_by_key
 
@@ -50,27 +44,25 @@ def stream_order_lines_report(
     spark: SparkSession,
     source: str,
     mart_path: str,
-    partials_path: str,
     checkpoint_path: str,
     buckets: int = 64,
     once: bool = True,
 ):
     """Maintain the per-order lines mart at ``mart_path`` from line files."""
-    lines = spark.readStream.schema(RAW_LINEITEM_FILE_SCHEMA).parquet(source)
-    days = day_diff(text_date("l_receiptdate"), text_date("l_shipdate"))
-    partials = lines.groupBy("l_orderkey", "l_discount").agg(*line_partial_measures(days, F.col("l_returnflag")))
+    lines = spark.readStream.schema(RAW_LINEITEM_FILE_SCHEMA).parquet(source).select(
+        "l_orderkey",
+        "l_discount",
+        "l_extendedprice",
+        "l_tax",
+        "l_returnflag",
+        day_diff(text_date("l_receiptdate"), text_date("l_shipdate")).alias("_line_days"),
+    )
+    state = lines.groupBy("l_orderkey").agg(*order_line_measures())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = upsert_by_key(batch, partials_path, ["l_orderkey", "l_discount"], ["l_orderkey"], buckets)
-        touched_buckets = [r.bucket for r in staged.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return
-        stored = spark.read.parquet(partials_path).where(F.col("bucket").isin(touched_buckets))
-        orders = staged.select("l_orderkey").distinct()
-        rows = order_lines_from_partials(stored.join(orders, "l_orderkey", "left_semi"))
-        upsert_by_key(rows, mart_path, ["l_orderkey"], ["l_orderkey"], buckets)
-
-    writer = partials.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+        upsert_by_key(batch, mart_path, ["l_orderkey"], ["l_orderkey"], buckets)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return _run(writer, once)
 
 
