@@ -416,7 +416,7 @@ def streaming_order_lines_report(spark: SparkSession, raw_root: str, work_root:
     """Keep the per-order lines mart current from the line stream."""
     work = work_root or run_folder(spark, "order_lines_stream")
     _smarts.stream_order_lines_report(spark, stream_source(raw_root, "raw_lineitem"), f"{work}/mart", f"{work}/checkpoint")
-    return _smarts.read_mart(spark, f"{work}/mart", _smarts.ORDER_LINE_COLUMNS)
+    return _smarts.read_order_lines_mart(spark, f"{work}/mart")
 
 
 def streaming_monthly_orders(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:

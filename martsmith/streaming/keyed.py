@@ -63,3 +63,69 @@ def upsert_by_key(
         .parquet(path)
     )
     return staged
+
+
+# ---------------------------------------------------------------- merge on read
+#
+# For large keyed tables whose updates touch keys all over the key space,
+# rewriting buckets costs the whole table per micro-batch.  A versioned
+# table instead appends each batch's changed rows as partition
+# ``log/batch=<id>`` (O(batch) per write); readers take the latest version of
+# each key, and every few batches the versions are folded into a base
+# ``base/upto=<id>`` so reads stay bounded.  Both writes replace exactly
+# their own partition, so replays are idempotent.
+
+
+def append_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add ``rows`` as the version of their keys at ``batch_id``."""
+    (
+        rows.withColumn("batch", F.lit(batch_id))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("batch")
+        .parquet(f"{path}/log")
+    )
+
+
+def _latest_base(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
+    base = read_keyed(spark, f"{path}/base")
+    if base is None:
+        return None, None
+    upto = base.agg(F.max("upto")).first()[0]
+    return base.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame | None:
+    """Latest version of every key (versions up to ``upto`` when given)."""
+    base, base_upto = _latest_base(spark, path)
+    log = read_keyed(spark, f"{path}/log")
+    parts = []
+    if base is not None:
+        parts.append(base.withColumn("batch", F.lit(base_upto)))
+    if log is not None:
+        newer = log if base_upto is None else log.where(F.col("batch") > base_upto)
+        if upto is not None:
+            newer = newer.where(F.col("batch") <= upto)
+        parts.append(newer)
+    if not parts:
+        return None
+    rows = reduce(DataFrame.unionByName, parts)
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_v")
+    )
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+    """Fold every version up to ``upto`` into a new base."""
+    latest = read_latest(spark, path, keys, upto)
+    if latest is None:
+        return
+    (
+        cut_lineage(latest.withColumn("upto", F.lit(upto)))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("upto")
+        .parquet(f"{path}/base")
+    )

@@ -8,7 +8,9 @@ rewrites the same values.
 
 The per-order lines mart's exact lower median keeps one count per distinct
 discount of an order in state, so the stream emits finished mart rows for
-the orders each micro-batch touched.
+the orders each micro-batch touched.  Order keys arrive spread over the
+whole key space, so that mart is kept merge-on-read (a version per batch,
+folded into a base every few batches) rather than rewritten per batch.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from martsmith.functions.dates import day_diff, month_label, text_date
 from martsmith.functions.measures import count_where, decimal_mean, decimal_of
 from martsmith.plans.marts import ORDER_STATUS_COUNTS, order_line_measures
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
-from martsmith.streaming.keyed import read_keyed, upsert_by_key
+from martsmith.streaming.keyed import append_version, compact, read_keyed, read_latest, upsert_by_key
 
 ORDER_LINE_COLUMNS = [
     "l_orderkey", "count", "sum_extendprice", "mean_discount", "mean_tax", "delivery_days",
@@ -45,7 +47,7 @@ def stream_order_lines_report(
     source: str,
     mart_path: str,
     checkpoint_path: str,
-    buckets: int = 64,
+    compact_every: int = 20,
     once: bool = True,
 ):
     """Maintain the per-order lines mart at ``mart_path`` from line files."""
@@ -60,7 +62,9 @@ def stream_order_lines_report(
     state = lines.groupBy("l_orderkey").agg(*order_line_measures())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, mart_path, ["l_orderkey"], ["l_orderkey"], buckets)
+        append_version(batch, mart_path, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, mart_path, ["l_orderkey"], batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return _run(writer, once)
@@ -112,6 +116,14 @@ def stream_monthly_orders(
     return _run(writer, once)
 
 
+def read_order_lines_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained per-order lines mart: latest version of every order."""
+    latest = read_latest(spark, path, ["l_orderkey"])
+    if latest is None:
+        raise FileNotFoundError(f"no mart rows at {path}")
+    return latest.select(*ORDER_LINE_COLUMNS)
+
+
 def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The maintained mart rows without the bucket column."""
     table = read_keyed(spark, path)
@@ -124,6 +136,7 @@ __all__ = [
     "MONTHLY_ORDER_COLUMNS",
     "ORDER_LINE_COLUMNS",
     "read_mart",
+    "read_order_lines_mart",
     "stream_monthly_orders",
     "stream_order_lines_report",
 ]

@@ -1,0 +1,46 @@
+"""Keyed tables updated from micro-batches: bucket upserts and versioned
+merge-on-read tables return the latest row per key, also after replays."""
+
+from __future__ import annotations
+
+import tempfile
+
+from martsmith.streaming.keyed import append_version, compact, read_keyed, read_latest, upsert_by_key
+
+SCHEMA = "k bigint, name string, v double"
+
+
+def _latest(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is None, r[0]))
+
+
+def test_versions_and_compaction(spark):
+    path = tempfile.mkdtemp(prefix="versions-")
+    batches = [
+        [(1, "a", 1.0), (2, "b", 2.0)],
+        [(2, "b", 2.5), (3, None, None)],
+        [(1, "a", 1.5)],
+        [(4, "d", 4.0), (3, "c", 3.0)],
+    ]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, SCHEMA)
+        append_version(df, path, batch_id)
+        append_version(df, path, batch_id)  # a replay of the same batch
+        if batch_id == 2:
+            compact(spark, path, ["k"], batch_id)
+            compact(spark, path, ["k"], batch_id)
+        for k, name, v in rows:
+            expected[k] = (k, name, v)
+        assert _latest(read_latest(spark, path, ["k"])) == sorted(expected.values())
+
+
+def test_bucket_upsert_is_idempotent(spark):
+    path = tempfile.mkdtemp(prefix="buckets-")
+    first = spark.createDataFrame([(1, "a", 1.0), (None, "n", 0.0), (2, "b", 2.0)], SCHEMA)
+    second = spark.createDataFrame([(2, "b", 9.0), (None, "n", 5.0)], SCHEMA)
+    upsert_by_key(first, path, ["k"], buckets=4)
+    upsert_by_key(second, path, ["k"], buckets=4)
+    upsert_by_key(second, path, ["k"], buckets=4)
+    got = _latest(read_keyed(spark, path).drop("bucket"))
+    assert got == [(1, "a", 1.0), (2, "b", 9.0), (None, "n", 5.0)]
