@@ -11,16 +11,16 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL text for query ``name``."""
     return resources.files("martsmith.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of all queries that have a SQL statement."""
     folder = resources.files("martsmith.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in reference_sql_names()}
+def all_result_sql() -> dict[str, str]:
+    return {name: result_sql(name) for name in result_sql_names()}

@@ -7,14 +7,14 @@ import os
 import pytest
 
 from martsmith import jobs
-from martsmith.plans.reference_sql import reference_sql
+from martsmith.plans.result_sql import result_sql
 from tests.conftest import duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_components_match_union_find(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    offers = duck(folder).execute(f"SELECT DISTINCT ps_suppkey, ps_partkey FROM ({reference_sql('clean_partsupp')})").fetchall()
+    offers = duck(folder).execute(f"SELECT DISTINCT ps_suppkey, ps_partkey FROM ({result_sql('clean_partsupp')})").fetchall()
     parent = {}
 
     def find(x):

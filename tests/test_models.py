@@ -8,7 +8,7 @@ import os
 import pytest
 
 from martsmith import jobs
-from martsmith.plans.reference_sql import reference_sql
+from martsmith.plans.result_sql import result_sql
 from tests.conftest import duck
 
 
@@ -22,7 +22,7 @@ def test_spend_clusters_are_a_lloyd_fixed_point(spark, folder):
     history = {
         key: (orders, total)
         for key, orders, total in duck(folder).execute(
-            f"SELECT o_custkey, orders, total_value FROM ({reference_sql('customer_order_history')}) WHERE total_value IS NOT NULL"
+            f"SELECT o_custkey, orders, total_value FROM ({result_sql('customer_order_history')}) WHERE total_value IS NOT NULL"
         ).fetchall()
     }
     assert len(rows) == len(history)
@@ -47,7 +47,7 @@ def test_spend_clusters_are_a_lloyd_fixed_point(spark, folder):
 
 def test_return_risk_model(spark, folder):
     (row,) = jobs.return_risk_model(spark, folder).collect()
-    clean = reference_sql("clean_lineitem")
+    clean = result_sql("clean_lineitem")
     train, test = duck(folder).execute(
         f"""SELECT COUNT(*) FILTER (WHERE l_shipdate < DATE '1994-01-01'), COUNT(*) FILTER (WHERE l_shipdate >= DATE '1994-01-01')
             FROM ({clean}) WHERE l_returnflag IN ('A', 'R') AND l_shipdate IS NOT NULL"""

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from martsmith import jobs
-from martsmith.plans.reference_sql import reference_sql
+from martsmith.plans.result_sql import result_sql
 from tests.conftest import duck
 
 
@@ -63,7 +63,7 @@ def test_heavy_hitters(spark, folder):
 def test_price_quantiles(spark, folder):
     got = jobs.approx_order_price_quantiles(spark, folder).collect()
     con = duck(folder)
-    clean = reference_sql("clean_orders")
+    clean = result_sql("clean_orders")
     values = {}
     for pri, price in con.execute(f"SELECT o_orderpriority, o_totalprice FROM ({clean}) WHERE o_totalprice IS NOT NULL").fetchall():
         values.setdefault(pri, []).append(price)
@@ -80,7 +80,7 @@ def test_price_quantiles(spark, folder):
 
 def test_sampled_revenue(spark, folder):
     got = jobs.sampled_revenue_estimate(spark, folder).collect()
-    clean = reference_sql("clean_lineitem")
+    clean = result_sql("clean_lineitem")
     exact = {
         y: (n, rev)
         for y, n, rev in duck(folder).execute(
