@@ -192,40 +192,48 @@ def duplicate_key_audit(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def orders_without_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order keys with no line at all, with their raw row count and earliest order date."""
     raw = RawTables(spark, raw_root)
     return _quality.orders_without_lines(raw.orders, raw.lineitem)
 
 
 def customers_without_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer keys that never placed an order, with their row count and nation key."""
     raw = RawTables(spark, raw_root)
     return _quality.customers_without_orders(raw.customer, raw.orders)
 
 
 def parts_without_offers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Part keys that no supply offer covers (they cannot reach the part mart)."""
     raw = RawTables(spark, raw_root)
     return _quality.parts_without_offers(raw.part, raw.partsupp)
 
 
 def order_total_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stated order totals against totals recomputed from the distinct lines."""
     raw = RawTables(spark, raw_root)
     return _quality.order_total_reconciliation(raw.orders, raw.lineitem)
 
 
 def order_status_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stated order status against the status the line statuses imply (F, O or P)."""
     raw = RawTables(spark, raw_root)
     return _quality.order_status_consistency(raw.orders, raw.lineitem)
 
 
 def shipping_date_anomalies(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Counts of lines with missing, impossible or suspicious dates, one row per anomaly."""
     raw = RawTables(spark, raw_root)
     return _quality.shipping_date_anomalies(raw.lineitem, raw.orders)
 
 
 def restated_line_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order lines delivered in more than one version, with their quantity and price spread."""
     return _quality.restated_line_audit(RawTables(spark, raw_root).lineitem)
 
 
 def customer_correction_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers delivered in more than one version, with balance range and segments."""
     return _quality.customer_correction_audit(RawTables(spark, raw_root).customer)
 
 
@@ -245,157 +253,192 @@ class _Clean:
 
 
 def order_net_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per order: lines, gross value, net revenue and charged amount of cleaned lines."""
     return _revenue.order_net_revenue(_Clean(spark, raw_root).lineitem)
 
 
 def pricing_summary_by_flag_status(spark: SparkSession, raw_root: str, cutoff: str = "1998-09-02") -> DataFrame:
+    """Quantities, prices, discounts and charges per return flag and line status."""
     return _revenue.pricing_summary_by_flag_status(_Clean(spark, raw_root).lineitem, cutoff)
 
 
 def monthly_shipments_by_mode(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per ship month and mode: lines, quantity, delivery days and late lines."""
     return _revenue.monthly_shipments_by_mode(_Clean(spark, raw_root).lineitem)
 
 
 def nation_yearly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Net revenue, lines and orders per customer nation and order year."""
     c = _Clean(spark, raw_root)
     return _revenue.nation_yearly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
 
 
 def running_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per customer nation: monthly net revenue and its running total."""
     c = _Clean(spark, raw_root)
     return _revenue.running_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
 
 
 def yearly_region_growth(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per customer region: yearly net revenue and growth on the year before."""
     c = _Clean(spark, raw_root)
     return _revenue.yearly_region_growth(c.lineitem, c.orders, c.customer, c.raw.nation, c.raw.region)
 
 
 def supplier_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per supplier and ship month: lines and net revenue."""
     return _revenue.supplier_monthly_revenue(_Clean(spark, raw_root).lineitem)
 
 
 def nation_trade_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Net revenue from each supplier nation to each customer nation per order year."""
     c = _Clean(spark, raw_root)
     return _revenue.nation_trade_matrix(c.lineitem, c.orders, c.customer, c.supplier, c.raw.nation)
 
 
 def promo_revenue_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per ship month: total and promotional net revenue and the promotional share."""
     c = _Clean(spark, raw_root)
     return _revenue.promo_revenue_share(c.lineitem, c.part)
 
 
 def discount_cost_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per ship month and discount rate: lines, revenue given away and gross value."""
     return _revenue.discount_cost_by_month(_Clean(spark, raw_root).lineitem)
 
 
 def return_rate_by_part_type(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per part type: received lines, returned lines and the return rate."""
     c = _Clean(spark, raw_root)
     return _revenue.return_rate_by_part_type(c.lineitem, c.part)
 
 
 def late_delivery_by_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per supplier: lines with commit and receipt dates, late lines and days late."""
     c = _Clean(spark, raw_root)
     return _revenue.late_delivery_by_supplier(c.lineitem, c.supplier, c.raw.nation)
 
 
 def ship_mode_late_priority(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per ship mode and receipt year: late lines of urgent/high orders and of others."""
     c = _Clean(spark, raw_root)
     return _revenue.ship_mode_late_priority(c.lineitem, c.orders)
 
 
 def top_parts_by_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The twenty parts with the highest net revenue."""
     return _revenue.top_parts_by_revenue(_Clean(spark, raw_root).lineitem)
 
 
 def customer_order_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per customer: orders, first and last order date, total and average value."""
     return _customers.customer_order_history(_Clean(spark, raw_root).orders)
 
 
 def customer_rfm_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 of every ordering customer."""
     return _customers.customer_rfm_scores(_Clean(spark, raw_root).orders)
 
 
 def customer_order_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """For every order: the same customer's previous order and the days since it."""
     return _customers.customer_order_gaps(_Clean(spark, raw_root).orders)
 
 
 def top_customers_by_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The ten customers with the highest total order value in each nation."""
     c = _Clean(spark, raw_root)
     return _customers.top_customers_by_nation(c.orders, c.customer, c.raw.nation)
 
 
 def balance_deciles_by_segment(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Exact account-balance deciles of customers per market segment."""
     return _customers.balance_deciles_by_segment(_Clean(spark, raw_root).customer)
 
 
 def order_priority_monthly_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per order month: orders and their share at each priority."""
     return _customers.order_priority_monthly_share(_Clean(spark, raw_root).orders)
 
 
 def segment_priority_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders and value for every segment and priority combination and subtotal."""
     c = _Clean(spark, raw_root)
     return _customers.segment_priority_cube(c.orders, c.customer)
 
 
 def monthly_orders_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The monthly orders mart with month-nation, month and grand subtotals."""
     raw = RawTables(spark, raw_root)
     return _customers.monthly_orders_rollup(raw.orders, raw.customer, raw.nation)
 
 
 def supplier_rank_in_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Dense rank of suppliers by account balance within their nation."""
     c = _Clean(spark, raw_root)
     return _customers.supplier_rank_in_nation(c.supplier, c.raw.nation)
 
 
 def cheapest_supplier_per_part(spark: SparkSession, raw_root: str) -> DataFrame:
+    """For each part, the suppliers offering it at the lowest supply cost."""
     return _supply.cheapest_supplier_per_part(_Clean(spark, raw_root).partsupp)
 
 
 def part_margin_by_type(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per part type: offers, average retail price, supply cost and margin."""
     c = _Clean(spark, raw_root)
     return _supply.part_margin_by_type(c.partsupp, c.part)
 
 
 def supplier_stock_value(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per supplier: offers, distinct parts and stock value at supply cost."""
     return _supply.supplier_stock_value(_Clean(spark, raw_root).partsupp)
 
 
 def important_stock_parts(spark: SparkSession, raw_root: str, fraction: float = 0.001) -> DataFrame:
+    """Per supplier nation, parts holding more than ``fraction`` of its stock value."""
     c = _Clean(spark, raw_root)
     return _supply.important_stock_parts(c.partsupp, c.supplier, c.raw.nation, fraction)
 
 
 def supply_network_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Connected supplier networks: suppliers linked through common parts."""
     return _supply.supply_network_components(_Clean(spark, raw_root).partsupp)
 
 
 def order_size_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Histogram of orders by number of distinct line numbers, empty orders included."""
     raw = RawTables(spark, raw_root)
     return _supply.order_size_distribution(raw.orders, raw.lineitem)
 
 
 def frequent_part_pairs(spark: SparkSession, raw_root: str, min_orders: int = 3) -> DataFrame:
+    """Pairs of parts bought together in at least ``min_orders`` orders."""
     return _supply.frequent_part_pairs(_Clean(spark, raw_root).lineitem, min_orders)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per order month: exact order rows and estimated distinct customers."""
     return _sketches.approx_distinct_customers_by_month(RawTables(spark, raw_root).orders)
 
 
 def approx_order_price_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of order price per priority."""
     return _sketches.approx_order_price_quantiles(_Clean(spark, raw_root).orders)
 
 
 def heavy_hitter_suppliers(spark: SparkSession, raw_root: str, share: float = 0.01) -> DataFrame:
+    """Suppliers shipping at least ``share`` of all order lines."""
     return _sketches.heavy_hitter_suppliers(RawTables(spark, raw_root).lineitem, share)
 
 
 def sampled_revenue_estimate(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Yearly net revenue estimated from a one percent sample of lines."""
     return _sketches.sampled_revenue_estimate(_Clean(spark, raw_root).lineitem)
 
 
 def approx_distinct_parts_per_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per supplier: exact line count and estimated distinct parts shipped."""
     return _sketches.approx_distinct_parts_per_supplier(RawTables(spark, raw_root).lineitem)
 
 
