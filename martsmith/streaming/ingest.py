@@ -59,21 +59,25 @@ def write_lineitem_batch(
     keyed = cleaned.dropna(how="any", subset=list(KEYS)).dropDuplicates()
     keyless = batch.where(F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull())
 
-    keyed = keyed.withColumn("ship_month", F.coalesce(month_label("l_shipdate"), F.lit("unknown")))
+    # Kept for this batch only: the months are listed from it and then it is
+    # written; lost blocks are recomputed from the batch's own files.
+    keyed = keyed.withColumn("ship_month", F.coalesce(month_label("l_shipdate"), F.lit("unknown"))).persist()
     months = [r.ship_month for r in keyed.select("ship_month").distinct().collect()]
+    fresh = keyed
     previous = _existing(spark, processed_path)
     if previous is not None and months:
         earlier = previous.where(F.col("ship_month").isin(months) & (F.col("batch") < F.lit(batch_id)))
-        keyed = keyed.join(earlier, _same_row(keyed, earlier, LINE_COLUMNS), "left_anti")
+        fresh = keyed.join(earlier, _same_row(keyed, earlier, LINE_COLUMNS), "left_anti")
 
     (
-        keyed.withColumn("batch", F.lit(batch_id))
+        fresh.withColumn("batch", F.lit(batch_id))
         .repartition("ship_month")
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("ship_month", "batch")
         .parquet(processed_path)
     )
+    keyed.unpersist()
     (
         keyless.withColumn("batch", F.lit(batch_id))
         .write.option("partitionOverwriteMode", "dynamic")
