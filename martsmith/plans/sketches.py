@@ -52,15 +52,16 @@ def approx_order_price_quantiles(clean_orders: DataFrame) -> DataFrame:
 def heavy_hitter_suppliers(lineitem: DataFrame, share: float = 0.01) -> DataFrame:
     """Suppliers shipping at least ``share`` of all line rows.
 
-    One aggregation pass: per-supplier counts are combined map-side (memory
-    per task bounded by the suppliers it sees, spilling if needed), and the
-    total N is a scalar subquery.  Counts are exact, which satisfies any
-    error bound on the estimate.
+    One pass over the lines: per-supplier counts are combined map-side
+    (memory per task bounded by the suppliers it sees, spilling if needed),
+    and the total N is a scalar subquery over those same counts, whose
+    shuffle Spark reuses.  Counts are exact, which satisfies any error bound
+    on the estimate.
     """
-    total = lineitem.agg(F.count(F.lit(1))).scalar()
     counts = lineitem.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("estimated_lines"))
+    total = counts.agg(F.sum("estimated_lines")).scalar()
     return counts.where(F.col("estimated_lines") >= F.lit(share) * total).select(
-        "l_suppkey", "estimated_lines", total.alias("total_lines")
+        "l_suppkey", "estimated_lines", total.cast("bigint").alias("total_lines")
     )
 
 
