@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,11 +129,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_mart(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
+def write_mart(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     """Replace the folder at ``path`` with ``df`` as Parquet, globally sorted
-    by ``sort_by`` (NULLs first) when given, so files follow key order."""
+    by ``sort_by`` (NULLs first) when given, so files follow key order.
+
+    Returns the rows written, counted by an observation on the write itself
+    (placed above the sort, so the sort's sampling pass is not counted).
+    """
     out = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by]) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(written.get["rows"])
 
 
 def _sql_type(dt: T.DataType) -> str:
@@ -180,8 +186,7 @@ def build_and_publish(
     if _inside(path, [raw.root]):
         raise ValueError(f"refusing to write mart {spec.name} into input folder {raw.root}")
     report = conform(spec.build(raw), spec.schema)
-    write_mart(report, path, spec.sort_by)
-    rows = spark.read.parquet(path).count()
+    rows = write_mart(report, path, spec.sort_by)
     return publish_mart(spark, spec.table, path, spec.schema, database), rows
 
 
