@@ -146,6 +146,14 @@ def _sql_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` if missing, with its folder at ``location`` when given."""
+    if "-" in database:
+        raise ValueError("database names may not contain hyphens")
+    where = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+
+
 def publish_mart(
     spark: SparkSession, table: str, path: str, schema: T.StructType, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
@@ -154,11 +162,9 @@ def publish_mart(
     Repeatable: the previous definition is dropped (its files stay) and the
     new one reads the folder's current files.
     """
-    if "-" in database:
-        raise ValueError("database names may not contain hyphens")
     columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.sql(
         f"CREATE TABLE `{database}`.`{table}` ({columns}) USING parquet LOCATION '{location}'"
@@ -185,6 +191,7 @@ def build_and_publish(
     path = f"{out_root.rstrip('/')}/{spec.folder}"
     if _inside(path, [raw.root]):
         raise ValueError(f"refusing to write mart {spec.name} into input folder {raw.root}")
+    ensure_database(spark, database, f"{out_root.rstrip('/')}/{database}.db")
     report = conform(spec.build(raw), spec.schema)
     rows = write_mart(report, path, spec.sort_by)
     return publish_mart(spark, spec.table, path, spec.schema, database), rows
@@ -223,7 +230,8 @@ def refresh_marts(
     if unknown:
         raise ValueError(f"unknown marts: {unknown}")
     raw = RawTables(spark, raw_root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if not _inside(out_root, [raw_root]):
+        ensure_database(spark, database, f"{out_root.rstrip('/')}/{database}.db")
 
     def attempt(name: str):
         try:
