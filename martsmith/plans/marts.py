@@ -82,23 +82,47 @@ def monthly_orders_report(orders: DataFrame, customer: DataFrame, nation: DataFr
     )
 
 
+def _profile_with_distinct(
+    rows: DataFrame, keys: list[str], entity_key: str, distinct_name: str, measure: str
+) -> DataFrame:
+    """Per group: exact distinct ``entity_key`` count plus the measure profile.
+
+    The two are separate aggregations joined on the group keys (NULL-safe):
+    combined in one aggregation, Spark's distinct rewrite would first group
+    by (keys, entity_key) and carry a quantile sketch per entity.  Here the
+    sketches are merged per group only, and the distinct count shuffles just
+    the distinct (group, entity) pairs.
+    """
+    stats = rows.groupBy(*keys).agg(*measure_profile(measure, "acctbal"))
+    distinct = (
+        rows.select(*keys, entity_key)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(entity_key).alias(distinct_name))
+        .select(*[F.col(k).alias(f"_{k}") for k in keys], distinct_name)
+    )
+    on = [stats[k].eqNullSafe(distinct[f"_{k}"]) for k in keys]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    return stats.join(distinct, cond, "inner").select(
+        *keys, distinct_name, "avg_acctbal", "mean_acctbal", "min_acctbal", "max_acctbal"
+    )
+
+
 def customer_balance_report(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Per region, nation and market segment: distinct customers and account
     balance statistics; customers with unknown nation or region drop out."""
     joined = with_geography(customer, "c_nationkey", nation, region)
-    return joined.groupBy("r_name", "n_name", "c_mktsegment").agg(
-        F.count_distinct("c_custkey").alias("unique_customers_count"),
-        *measure_profile("c_acctbal", "acctbal"),
+    return _profile_with_distinct(
+        joined, ["r_name", "n_name", "c_mktsegment"], "c_custkey", "unique_customers_count", "c_acctbal"
     )
 
 
 def supplier_balance_report(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Per region and nation: distinct suppliers and account balance statistics."""
     joined = with_geography(supplier, "s_nationkey", nation, region)
-    return joined.groupBy("r_name", "n_name").agg(
-        F.count_distinct("s_suppkey").alias("unique_supplers_count"),
-        *measure_profile("s_acctbal", "acctbal"),
-    )
+    return _profile_with_distinct(joined, ["r_name", "n_name"], "s_suppkey", "unique_supplers_count", "s_acctbal")
 
 
 def part_supply_report(
