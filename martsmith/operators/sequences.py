@@ -27,6 +27,14 @@ from pyspark.sql import types as T
 from martsmith.runtime import cut_lineage
 
 
+def _exact(series: pd.Series) -> pd.Series:
+    """Integers as nullable ``Int64`` so shifting in a missing value keeps
+    64-bit keys exact (a float column would round keys above 2**53)."""
+    if pd.api.types.is_integer_dtype(series.dtype):
+        return series.astype("Int64")
+    return series
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -62,16 +70,16 @@ def previous_in_key(
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].astype("object")
+            keys = _exact(pdf[key])
             prev_keys = keys.shift(1)
-            prev_vals = {c: pdf[c].astype("object").shift(1) for c in carry}
+            prev_vals = {c: _exact(pdf[c]).shift(1) for c in carry}
             if last is not None:
                 prev_keys.iloc[0] = last[key]
                 for c in carry:
                     prev_vals[c].iloc[0] = last[c]
-            same = prev_keys.eq(keys) & prev_keys.notna()
+            same = (prev_keys.eq(keys) & prev_keys.notna()).fillna(False).astype(bool)
             for c in carry:
-                pdf[f"prev_{c}"] = prev_vals[c].where(same, None)
+                pdf[f"prev_{c}"] = prev_vals[c].where(same)
             pdf["_pid"] = pid
             head = pd.Series(False, index=pdf.index)
             if last is None:
