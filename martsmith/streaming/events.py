@@ -21,6 +21,7 @@ from martsmith.functions.measures import decimal_of
 from martsmith.functions.text import trimmed
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA
 from martsmith.streaming.keyed import read_keyed
+from martsmith.streaming.runner import run_stream
 
 LATENESS_DAYS = 180
 SESSION_GAP_DAYS = 30
@@ -68,11 +69,7 @@ def stream_daily_ship_volume(
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return run_stream(writer, once)
 
 
 def close_open_days(spark: SparkSession, source: str, out_path: str) -> DataFrame:
@@ -165,11 +162,7 @@ def stream_late_line_quarantine(
         )
         .option("checkpointLocation", checkpoint_path)
     )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return run_stream(writer, once)
 
 
 def sessions_of(orders: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:

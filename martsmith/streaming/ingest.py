@@ -34,6 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from martsmith.functions.dates import month_label
 from martsmith.operators.cleaning import clean_lineitem_columns
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA
+from martsmith.streaming.runner import run_stream
 
 LINE_COLUMNS = [f.name for f in RAW_LINEITEM_FILE_SCHEMA.fields]
 KEYS = ("l_orderkey", "l_linenumber")
@@ -111,11 +112,7 @@ def ingest_lineitem_files(
         )
         .option("checkpointLocation", checkpoint_path)
     )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return run_stream(writer, once)
 
 
 def read_processed_lineitem(spark: SparkSession, processed_path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from martsmith.functions.measures import count_where, decimal_mean, decimal_of
 from martsmith.plans.marts import ORDER_STATUS_COUNTS, order_line_measures
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.keyed import append_version, compact, read_keyed, read_latest, upsert_by_key
+from martsmith.streaming.runner import run_stream
 
 ORDER_LINE_COLUMNS = [
     "l_orderkey", "count", "sum_extendprice", "mean_discount", "mean_tax", "delivery_days",
@@ -34,14 +35,6 @@ MONTHLY_ORDER_COLUMNS = [
 ]
 
 
-def _run(stream_writer, once: bool):
-    if once:
-        query = stream_writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return stream_writer.start()
-
-
 def stream_order_lines_report(
     spark: SparkSession,
     source: str,
@@ -67,7 +60,7 @@ def stream_order_lines_report(
             compact(spark, mart_path, ["l_orderkey"], batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
-    return _run(writer, once)
+    return run_stream(writer, once)
 
 
 def stream_monthly_orders(
@@ -113,7 +106,7 @@ def stream_monthly_orders(
         upsert_by_key(rows, mart_path, keys, keys, buckets)
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
-    return _run(writer, once)
+    return run_stream(writer, once)
 
 
 def read_order_lines_mart(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,7 @@ from martsmith.runtime import cut_lineage
 from martsmith.sources.tables import RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.events import SESSION_GAP_DAYS, sessions_of
 from martsmith.streaming.keyed import bucket_of, read_keyed, upsert_by_key
+from martsmith.streaming.runner import run_stream
 
 SESSION_COLUMNS = ["o_custkey", "session_start", "session_end", "orders", "session_value"]
 
@@ -210,11 +211,7 @@ def stream_customer_sessions(
         )
         .option("checkpointLocation", f"{work}/checkpoint")
     )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return run_stream(writer, once)
 
 
 def read_emitted_sessions(spark: SparkSession, work: str) -> DataFrame:
