@@ -78,7 +78,7 @@ def important_stock_parts(
         F.col("_nation").cast("double").alias("_nation_value"),
     )
     return joined.where(F.col("value") > F.lit(fraction) * F.col("_nation_value")).select(
-        "n_name", "ps_partkey", "value", (F.col("value") / F.col("_nation_value")).alias("share")
+        "n_name", "ps_partkey", "value", F.try_divide(F.col("value"), F.col("_nation_value")).alias("share")
     )
 
 
