@@ -16,8 +16,10 @@ from martsmith.functions.measures import (
     category_counts,
     charged_price,
     count_where,
+    decimal_mean,
     decimal_of,
     decimal_total,
+    lower_median,
     measure_profile,
     net_price,
     single_value,
@@ -37,8 +39,10 @@ __all__ = [
     "code",
     "count_where",
     "day_diff",
+    "decimal_mean",
     "decimal_of",
     "decimal_total",
+    "lower_median",
     "measure_profile",
     "month_label",
     "net_price",
