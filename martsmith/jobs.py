@@ -450,7 +450,8 @@ def streaming_lineitem_ingest(spark: SparkSession, raw_root: str, work_root: str
     keyless rows quarantined); restartable on the same ``work_root``."""
     work = work_root or run_folder(spark, "lineitem_ingest")
     _ingest.ingest_lineitem_files(
-        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/processed", f"{work}/quarantine", f"{work}/checkpoint"
+        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/processed", f"{work}/quarantine",
+        f"{work}/checkpoint", ledger_path=f"{work}/loaded_files",
     )
     return _ingest.read_processed_lineitem(spark, f"{work}/processed")
 

@@ -52,10 +52,26 @@ def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
 
 
 def write_lineitem_batch(
-    batch: DataFrame, batch_id: int, processed_path: str, quarantine_path: str
+    batch: DataFrame, batch_id: int, processed_path: str, quarantine_path: str, ledger_path: str | None = None
 ) -> None:
-    """Clean one micro-batch and commit it idempotently (see module doc)."""
+    """Clean one micro-batch and commit it idempotently (see module doc).
+
+    With ``ledger_path``, the batch's source files and their row counts are
+    recorded there under the batch id (the batch carries ``_source_file``).
+    """
     spark = batch.sparkSession
+    if "_source_file" in batch.columns:
+        if ledger_path:
+            (
+                batch.groupBy(F.col("_source_file").alias("file"))
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .withColumn("batch", F.lit(batch_id))
+                .write.option("partitionOverwriteMode", "dynamic")
+                .mode("overwrite")
+                .partitionBy("batch")
+                .parquet(ledger_path)
+            )
+        batch = batch.drop("_source_file")
     cleaned = clean_lineitem_columns(batch)
     keyed = cleaned.dropna(how="any", subset=list(KEYS)).dropDuplicates()
     keyless = batch.where(F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull())
@@ -96,19 +112,23 @@ def ingest_lineitem_files(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    ledger_path: str | None = None,
 ):
     """Run the ingestion stream over ``source`` (a folder or glob of files).
 
     ``once=True`` processes every file available now and stops (a
     restartable batch load); ``once=False`` returns the running query.
+    ``ledger_path`` records which files each batch loaded.
     """
     reader = spark.readStream.schema(RAW_LINEITEM_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
+    if ledger_path:
+        stream = stream.withColumn("_source_file", F.col("_metadata.file_path"))
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: write_lineitem_batch(df, batch_id, processed_path, quarantine_path)
+            lambda df, batch_id: write_lineitem_batch(df, batch_id, processed_path, quarantine_path, ledger_path)
         )
         .option("checkpointLocation", checkpoint_path)
     )

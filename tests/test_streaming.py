@@ -125,11 +125,15 @@ def test_ingest_is_exactly_once_across_files_and_restarts(spark):
             os.path.join(folder, name)
         )
 
+    ledger = f"{work}/loaded_files"
     land("a", [_line(1, 1, "1995-01-01"), _line(1, 1, "1995-01-01"), _line(2, 1, " 1995-02-30 ")])
-    ingest_lineitem_files(spark, *args, max_files_per_trigger=1)
+    ingest_lineitem_files(spark, *args, max_files_per_trigger=1, ledger_path=ledger)
     land("b", [_line(1, 1, "1995-01-01"), _line(1, 1, "1995-01-01", comment="restated"), _line(None, 1, "1995-01-02")])
-    ingest_lineitem_files(spark, *args, max_files_per_trigger=1)
-    ingest_lineitem_files(spark, *args, max_files_per_trigger=1)
+    ingest_lineitem_files(spark, *args, max_files_per_trigger=1, ledger_path=ledger)
+    ingest_lineitem_files(spark, *args, max_files_per_trigger=1, ledger_path=ledger)
+    loaded = spark.read.parquet(ledger).collect()
+    assert sorted((r.batch, r.rows) for r in loaded) == [(0, 3), (1, 3)]
+    assert len({r.file for r in loaded}) == 2
     rows = read_processed_lineitem(spark, f"{work}/processed").collect()
     assert sorted((r.l_orderkey, r.l_comment, r.l_shipdate) for r in rows) == [
         (1, "made up", D(1995, 1, 1)),
