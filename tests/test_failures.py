@@ -33,6 +33,7 @@ ALL = ["raw_region", "raw_nation", "raw_customer", "raw_supplier", "raw_part", "
 
 
 def test_validation_fails_on_missing_column_after_writing(spark, sf001):
+    # A supplier table without its phone column, damaged on purpose for the test.
     raw = _copy_tables(spark, sf001, ALL, drop=("raw_supplier", "s_phone"))
     out = tempfile.mkdtemp(prefix="validation-")
     with pytest.raises(jobs.MissingColumnsError, match="s_phone"):
@@ -43,6 +44,7 @@ def test_validation_fails_on_missing_column_after_writing(spark, sf001):
 
 
 def test_reload_names_the_failed_entity(spark, sf001):
+    # A dump missing its offers table, removed on purpose for the test.
     raw = _copy_tables(spark, sf001, [n for n in ALL if n != "raw_partsupp"])
     with pytest.raises(LoadError) as err:
         jobs.load_staging_and_core(spark, raw, staging_db="staging_fail", core_db="core_fail")
