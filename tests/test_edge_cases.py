@@ -98,3 +98,23 @@ def test_part_supply(t):
 
 def rows_of(expected):
     return sorted(expected, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def test_median_is_exact_for_a_huge_order(spark):
+    """One order with 20,001 made-up lines (far beyond where a sketch stays
+    exact) still gets the exact lower median discount."""
+    import random
+
+    rng = random.Random(7)
+    discounts = [round(rng.randint(0, 1000) / 10000, 4) for _ in range(20001)]
+    rows = [(42, 1.0, d, 0.01, "N", "1996-01-01", "1996-01-02") for d in discounts] + [
+        (43, 1.0, 0.05, 0.01, "N", "1996-01-01", "1996-01-02")
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "l_orderkey bigint, l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_shipdate string, l_receiptdate string",
+    ).repartition(7)
+    got = {r.l_orderkey: r.mean_discount for r in marts.order_lines_report(df).collect()}
+    ordered = sorted(discounts)
+    assert got[42] == ordered[(len(ordered) + 1) // 2 - 1]
+    assert got[43] == 0.05
