@@ -188,7 +188,10 @@ def stream_customer_sessions(
     """Run the session stream over order files; state and tables under ``work``.
 
     ``lateness_days`` must exceed the longest delay of an order row; it only
-    decides when a session is appended to the emitted log.
+    decides when a session is appended to the emitted log.  ``buckets``
+    should be well above the number of customers one micro-batch touches
+    (use short triggers or ``max_files_per_trigger`` on large inputs): a
+    batch rewrites only the buckets of its customers.
     """
     reader = spark.readStream.schema(RAW_ORDERS_FILE_SCHEMA)
     if max_files_per_trigger:
