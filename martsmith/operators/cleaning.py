@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martsmith.functions.dates import text_date
 from martsmith.functions.text import code, one_of, trimmed
@@ -110,6 +111,30 @@ def clean_lineitem(raw_lineitem: DataFrame) -> DataFrame:
     return _finish(staged, cols, ("l_orderkey", "l_linenumber"))
 
 
+def clean_table(df: DataFrame, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
+    """Generic cleaning against a declared schema.
+
+    Each declared column is trimmed when it is text, then read as its
+    declared type: text declared as a date must be a real ``yyyy-MM-dd`` day
+    (optionally with a time), other mismatches use ``try_cast`` (unreadable
+    values become NULL).  Rows with a NULL key are dropped and exact repeats
+    collapse.  Columns not declared are dropped.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for field in schema.fields:
+        col = F.col(field.name)
+        source = stored[field.name]
+        if isinstance(source, T.StringType):
+            col = trimmed(col)
+        if isinstance(field.dataType, T.DateType) and isinstance(source, T.StringType):
+            col = text_date(col)
+        elif source != field.dataType:
+            col = col.try_cast(field.dataType)
+        cols.append(col.alias(field.name))
+    return df.select(*cols).dropna(how="any", subset=list(keys)).dropDuplicates()
+
+
 CLEANERS = {
     "customer": clean_customer,
     "supplier": clean_supplier,
