@@ -163,3 +163,51 @@ def test_late_lines_are_quarantined(spark):
     # 1996-07-01 minus 180 days is 1996-01-03: earlier ship days in the second batch are late.
     assert late == [3, 4, 5]
     assert accepted == [1, 2]
+
+
+def test_streamed_marts_equal_batch_marts_across_restarts(spark):
+    from pyspark.sql import functions as F
+
+    from martsmith.plans.marts import monthly_orders_report, order_lines_report
+    from martsmith.streaming.marts import (
+        MONTHLY_ORDER_COLUMNS,
+        read_mart,
+        read_order_lines_mart,
+        stream_monthly_orders,
+        stream_order_lines_report,
+    )
+
+    lines_dir, orders_dir = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="orders-")
+    work = tempfile.mkdtemp(prefix="marts-")
+    line_waves = [
+        [_line(1, 1, "1995-01-01"), _line(1, 2, "1995-01-03", flag="R"), _line(2, 1, "1995-02-01")],
+        [_line(1, 3, "1995-01-05", flag="A"), _line(3, 1, "bad"), _line(2, 1, "1995-02-01")],
+        [_line(1, 1, "1995-01-01")],
+    ]
+    order_waves = [
+        [(1, 10, 100.0, D(1995, 1, 1)), (2, 99, 50.0, D(1995, 1, 2))],
+        [(3, 10, None, D(1995, 2, 1)), (1, 10, 100.0, D(1995, 1, 1))],
+        [(4, None, 5.0, None)],
+    ]
+    customers = spark.createDataFrame([(10, 0), (11, 1)], "c_custkey bigint, c_nationkey int")
+    nations = spark.createDataFrame([(0, "ALPHA")], "n_nationkey int, n_name string")
+    for i, (lw, ow) in enumerate(zip(line_waves, order_waves)):
+        spark.createDataFrame(lw, RAW_LINEITEM_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(lines_dir, f"w{i}"))
+        _orders_file(spark, orders_dir, f"w{i}", ow)
+        # One run per wave, each resuming from the previous checkpoint.
+        stream_order_lines_report(
+            spark, os.path.join(lines_dir, "*", "*.parquet"), f"{work}/lines", f"{work}/lines_ckpt", compact_every=1
+        )
+        stream_monthly_orders(
+            spark, os.path.join(orders_dir, "*", "*.parquet"), customers, nations, f"{work}/monthly", f"{work}/monthly_ckpt"
+        )
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    all_lines = spark.read.schema(RAW_LINEITEM_FILE_SCHEMA).parquet(os.path.join(lines_dir, "*", "*.parquet"))
+    assert rows(read_order_lines_mart(spark, f"{work}/lines")) == rows(order_lines_report(all_lines))
+    all_orders = spark.read.schema(RAW_ORDERS_FILE_SCHEMA).parquet(os.path.join(orders_dir, "*", "*.parquet"))
+    expected = monthly_orders_report(all_orders, customers, nations).select(*MONTHLY_ORDER_COLUMNS)
+    assert rows(read_mart(spark, f"{work}/monthly", MONTHLY_ORDER_COLUMNS)) == rows(expected)
+    assert all_lines.where(F.col("l_orderkey") == 1).count() == 4
