@@ -4,7 +4,8 @@ A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one
 task; with a customer holding a few percent of all orders that task holds a
 few percent of the table.  The operators here instead range-partition the
 rows on ``(key, order...)``, so a hot key spreads over several contiguous
-partitions of bounded size, compute within each partition with pandas, and
+partitions of bounded size (sized by adaptive execution unless a count is
+given), compute within each partition with pandas, and
 then repair the first rows of each partition from a table holding one row per
 partition (its size is the partition count, a parameter, so broadcasting it
 is bounded).
@@ -35,10 +36,13 @@ def _exact(series: pd.Series) -> pd.Series:
     return series
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _by_range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
+    """Range-partition on ``cols``; with no count, adaptive execution sizes
+    the partitions from the data (it coalesces adjacent ranges only, so the
+    partition order still follows the range order)."""
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def previous_in_key(
@@ -55,8 +59,7 @@ def previous_in_key(
     """
     order = list(order)
     carry = list(carry)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    ranged = _by_range(df, partitions, key, *order).sortWithinPartitions(key, *order)
     prev_fields = [T.StructField(f"prev_{c}", df.schema[c].dataType, True) for c in carry]
     out_schema = T.StructType(
         list(ranged.schema.fields)
@@ -115,9 +118,8 @@ def count_before(
     Feed it one row per distinct value with its count to get, for every
     value, how many rows of the original table rank below it.
     """
-    n = _partitions(df, partitions)
     sort_col = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = df.repartitionByRange(n, sort_col).sortWithinPartitions(sort_col)
+    ranged = _by_range(df, partitions, sort_col).sortWithinPartitions(sort_col)
     out_schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField("_local", T.LongType(), False), T.StructField("_pid", T.IntegerType(), False)]
