@@ -3,7 +3,8 @@
 On a cluster, intermediate tables and default outputs must live on shared
 storage that every executor and a restarted driver can reach.  The folder is
 taken from the session's ``spark.checkpoint.dir`` setting (the place lineage
-is cut with ``checkpoint()``), falling back to the SQL warehouse folder.
+is cut with ``checkpoint()``).  A session on one machine that sets none uses the
+SQL warehouse folder; on a cluster the setting is required.
 Every run gets a new sub-folder, so a run never deletes another run's files.
 """
 
@@ -17,13 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -41,6 +39,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/martsmith/checkpoints")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    The plan after it starts at a plain file scan: its size is known to the
+    planner, lost executors cost no recomputation, and skewed joins on it can
+    be split.  The files stay until the shared folder is cleaned up.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to reliable shared storage and restart its lineage.
 
