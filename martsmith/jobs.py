@@ -10,6 +10,7 @@ shared storage (see :mod:`martsmith.runtime`) unless a root is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsmith.operators import cleaning as _cleaning
@@ -483,14 +484,11 @@ def streaming_daily_ship_volume(spark: SparkSession, raw_root: str, work_root: s
 
 
 def streaming_late_line_quarantine(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
-    """Lines that arrived after their ship day's window had closed."""
+    """Shipped lines of the nightly feed that arrived after their ship day's window had closed."""
     work = work_root or run_folder(spark, "late_lines")
-    _events.stream_late_line_quarantine(
-        spark, stream_source(raw_root, "raw_lineitem"), f"{work}/accepted", f"{work}/quarantine",
-        f"{work}/marks", f"{work}/checkpoint",
-    )
-    schema = T.StructType(RAW_LINEITEM_FILE_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{work}/quarantine")
+    schema = spark.read.parquet(f"{raw_root}/raw_lineitem_feed.parquet").schema
+    _events.stream_late_line_quarantine(spark, stream_source(raw_root, "raw_lineitem_feed"), schema, f"{work}/lines", f"{work}/checkpoint")
+    return spark.read.schema(schema.add("late", "boolean")).parquet(f"{work}/lines").where("late").drop("late")
 
 
 def customer_order_sessions(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
@@ -551,4 +549,13 @@ def monthly_revenue_forecast(spark: SparkSession, raw_root: str, horizon: int =
     from martsmith.plans.models import nation_monthly_revenue
 
     c = _Clean(spark, raw_root)
-    return forecast(nation_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation), horizon)
+    last_day = c.orders.agg(F.max("o_orderdate").cast("date")).first()[0]
+    return forecast(nation_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation), last_day, horizon)
+
+
+def customer_history_versions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Dated versions of every account, from the nightly feed of customer changes."""
+    from martsmith.loads.history import versions_from_changes
+
+    feed = spark.read.parquet(f"{raw_root}/raw_customer_feed.parquet")
+    return versions_from_changes(feed, "cf_custkey", "cf_changeid", "cf_arrived")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
@@ -24,10 +24,15 @@ def version_digest(columns: Sequence[str]) -> F.Column:
 
 
 def apply_snapshot(history: DataFrame | None, snapshot: DataFrame, key: str, load_date: str) -> DataFrame:
-    """The history after loading ``snapshot`` on ``load_date`` (yyyy-MM-dd)."""
+    """The history after loading ``snapshot`` on ``load_date`` (yyyy-MM-dd).
+
+    A key has one open version at most.  Where a snapshot brings several
+    versions of a key and so no order between them, the greatest counts.
+    """
     attrs = [c for c in snapshot.columns]
     day = F.lit(load_date).cast("date")
-    incoming = snapshot.dropDuplicates().withColumn("_digest", version_digest(attrs))
+    one = snapshot.groupBy(key).agg(F.max(F.struct(*attrs)).alias("_version")).select("_version.*")
+    incoming = one.withColumn("_digest", version_digest(attrs))
     if history is None:
         return incoming.select(
             *attrs, "_digest", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
@@ -55,3 +60,20 @@ def apply_snapshot(history: DataFrame | None, snapshot: DataFrame, key: str, loa
         .unionByName(to_close.select(*cols))
         .unionByName(new_rows.select(*cols))
     )
+
+
+def versions_from_changes(changes: DataFrame, key: str, change: str, arrived: str) -> DataFrame:
+    """The dated history that a feed of full states describes.
+
+    ``change`` orders the changes of a key and ``arrived`` is the night of their
+    arrival.  The last change of a night counts, and a state equal to the one
+    before opens no version.  Each key has exactly one current version.
+    """
+    attrs = [c for c in changes.columns if c not in (key, change, arrived)]
+    known = changes.where(F.col(key).isNotNull() & F.col(arrived).isNotNull())
+    nightly = known.groupBy(key, arrived).agg(F.max(F.struct(change, *attrs)).alias("_state"))
+    in_order = Window.partitionBy(key).orderBy(arrived)
+    states = nightly.select(key, arrived, *[F.col("_state")[c].alias(c) for c in attrs]).withColumn("_digest", version_digest(attrs))
+    changed = states.withColumn("_before", F.lag("_digest").over(in_order)).where("_before IS NULL OR _before <> _digest")
+    ended = F.lead(arrived).over(in_order)
+    return changed.select(key, *attrs, F.col(arrived).alias("valid_from"), ended.alias("valid_to"), ended.isNull().alias("is_current"))

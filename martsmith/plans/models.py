@@ -8,6 +8,8 @@ cluster or feature) come back to the driver.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -39,12 +41,25 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
     return best
 
 
-def customer_spend_clusters(clean_orders: DataFrame, k: int = 4, max_rounds: int = 100, seed: int = 7) -> DataFrame:
+def _farthest(points: DataFrame, centers: list[tuple[float, float]], count: int) -> list[tuple[float, float]]:
+    """Up to ``count`` points, each the farthest from all centers before it."""
+    found: list[tuple[float, float]] = []
+    for _ in range(count):
+        apart = F.least(*[(F.col("f1") - a) ** 2 + (F.col("f2") - b) ** 2 for a, b in [*centers, *found] * 2])
+        point = points.withColumn("apart", apart).where("apart > 0").orderBy(F.desc("apart"), "f1", "f2").first()
+        if point is None:
+            break
+        found.append((point.f1, point.f2))
+    return found
+
+
+def customer_spend_clusters(clean_orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Four spending groups of ordering customers by order count and value.
 
     Spark ML k-means (k-means|| seeding) gives the start; Lloyd rounds then
     continue until no customer changes cluster, so every centroid is the
-    mean of its members and every customer is nearest its own centroid.
+    mean of its members and every customer is nearest its own centroid.  A
+    cluster without members starts again at the farthest point.
     Each round is one pass over the customers with the centers inlined as
     literals; clusters are numbered by ascending centroid_f2.
     """
@@ -60,17 +75,17 @@ def customer_spend_clusters(clean_orders: DataFrame, k: int = 4, max_rounds: int
     vectors = VectorAssembler(inputCols=["f1", "f2"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         assigned = points.withColumn("cluster", _nearest(centers))
-        stats = {
-            r.cluster: (r.f1, r.f2)
-            for r in assigned.groupBy("cluster").agg(F.avg("f1").alias("f1"), F.avg("f2").alias("f2")).collect()
-        }
-        moved = [stats.get(i, centers[i]) for i in range(len(centers))]
-        changed = points.where(_nearest(centers) != _nearest(moved)).limit(1).count()
-        centers = moved
-        if changed == 0:
+        means = assigned.groupBy("cluster").agg(F.avg("f1").alias("f1"), F.avg("f2").alias("f2")).orderBy("cluster")
+        moved = [(r.f1, r.f2) for r in means.collect()]
+        if not moved:
             break
+        full = len(moved) == len(centers)
+        moved += _farthest(points, moved, k - len(moved))
+        settled = (full or len(moved) == len(centers) < k) and not points.where(_nearest(centers) != _nearest(moved)).limit(1).count()
+        centers = moved
     assigned = points.withColumn("_c", _nearest(centers))
     means = assigned.groupBy("_c").agg(F.avg("f1").alias("centroid_f1"), F.avg("f2").alias("centroid_f2"))
     order = {
@@ -87,7 +102,7 @@ def customer_spend_clusters(clean_orders: DataFrame, k: int = 4, max_rounds: int
 
 
 def _auc(scored: DataFrame, label: str) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label, metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label, metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(scored))
 
 
@@ -198,36 +213,34 @@ def late_delivery_model(
 # ------------------------------------------------------------ forecast
 
 
-def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
-    """Next ``horizon`` months of net revenue per nation from a linear trend
-    fitted by least squares on each nation's last ``history_months`` months.
+def monthly_revenue_forecast(monthly: DataFrame, last_day: date | None, horizon: int = 3) -> DataFrame:
+    """The next ``horizon`` months of net revenue per nation.
 
-    ``monthly`` has ``n_name``, ``order_month`` (yyyy-MM) and ``revenue``.
-    The fit is a per-nation aggregation of sums (no rows are gathered), so it
-    scales with the number of series, not their length.
+    ``monthly`` has ``n_name``, ``order_month`` (yyyy-MM) and ``revenue``, and
+    its orders end on ``last_day``.  A month that has not ended by then is left
+    out, and every nation's forecast begins with the month after the last full one.  A linear trend is
+    fitted by least squares to all full months.  The fit is one aggregation per
+    nation, so no series is gathered.
     """
-    idx = (F.substring("order_month", 1, 4).cast("int") * 12 + F.substring("order_month", 6, 2).cast("int") - 1)
-    series = monthly.withColumn("t", idx.cast("double"))
-    last = series.groupBy("n_name").agg(F.max("t").alias("_last"))
-    recent = series.join(last, "n_name").where(F.col("t") > F.col("_last") - history_months)
-    fit = recent.groupBy("n_name").agg(
+    after = (last_day or date(1970, 1, 1)) + timedelta(days=1)
+    first = after.year * 12 + after.month - 1  # the first month without all its days
+    idx = F.substring("order_month", 1, 4).cast("int") * 12 + F.substring("order_month", 6, 2).cast("int") - 1
+    full = monthly.withColumn("t", (idx - first).cast("double")).where("t < 0")
+    fit = full.groupBy("n_name").agg(
         F.count(F.lit(1)).alias("fitted_months"),
         F.avg("t").alias("_tm"),
         F.avg("revenue").alias("_ym"),
         F.covar_pop("t", "revenue").alias("_cov"),
         F.var_pop("t").alias("_var"),
-        F.max("t").alias("_last"),
     )
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")
-    target = F.col("_last") + F.col("months_ahead")
+    slope = F.coalesce(F.try_divide("_cov", F.nullif("_var", F.lit(0.0))), F.lit(0.0))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_t")
+    month = F.date_format(F.add_months(F.lit(date(after.year, after.month, 1)), F.col("_t")), "yyyy-MM")
     return fit.select("*", slope.alias("trend_per_month"), ahead).select(
         "n_name",
-        F.format_string(
-            "%04d-%02d", F.floor(target / 12).cast("int"), (F.pmod(target, F.lit(12.0)) + 1).cast("int")
-        ).alias("forecast_month"),
-        "months_ahead",
-        (F.col("_ym") + F.col("trend_per_month") * (target - F.col("_tm"))).alias("forecast_revenue"),
+        month.alias("forecast_month"),
+        (F.col("_t") + 1).alias("months_ahead"),
+        (F.col("_ym") + F.col("trend_per_month") * (F.col("_t") - F.col("_tm"))).alias("forecast_revenue"),
         "trend_per_month",
         "fitted_months",
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.measures import average, decimal_mean, decimal_of
+from martsmith.operators.components import connected_components
 from martsmith.operators.resolve import resolved_suppliers
-from martsmith.runtime import cut_lineage
+from martsmith.runtime import stored
 
 
 def _stock_value() -> F.Column:
@@ -82,40 +83,21 @@ def important_stock_parts(
     )
 
 
-def supply_network_components(offers: DataFrame, max_rounds: int = 200) -> DataFrame:
+def supply_network_components(offers: DataFrame) -> DataFrame:
     """Connected supplier networks: suppliers sharing a part are linked.
 
-    Minimum-label propagation over the supplier-part graph: each round,
-    every part takes the smallest label among its suppliers and every
-    supplier the smallest label among its parts.  Both steps are grouped
-    aggregations with map-side partial minima, so the dominant supplier and
-    popular parts cost no more than other keys.  Labels are checkpointed each
-    round, so the plan does not grow; the loop stops when no label changes
-    (at most the graph's diameter rounds).
+    Every supplier of a part is linked to the part's smallest one, which
+    connects the same suppliers as all pairs would and keeps the links as few as
+    the offers.
     """
-    edges = cut_lineage(offers.select("ps_suppkey", "ps_partkey").distinct())
-    labels = cut_lineage(edges.select("ps_suppkey").distinct().withColumn("label", F.col("ps_suppkey")))
-    for _ in range(max_rounds):
-        part_label = edges.join(labels, "ps_suppkey").groupBy("ps_partkey").agg(F.min("label").alias("_pl"))
-        proposed = edges.join(part_label, "ps_partkey").groupBy("ps_suppkey").agg(F.min("_pl").alias("_new"))
-        updated = cut_lineage(
-            labels.join(proposed, "ps_suppkey", "left").select(
-                "ps_suppkey",
-                F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("ps_suppkey", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"supplier components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    parts = edges.join(labels, "ps_suppkey").groupBy("label").agg(F.count_distinct("ps_partkey").alias("parts"))
-    return labels.join(sizes, "label").join(parts, "label").select(
-        "ps_suppkey", F.col("label").alias("component"), "component_size", "parts"
-    )
+    edges = stored(offers.select("ps_suppkey", "ps_partkey").distinct(), "offers")
+    least = stored(edges.groupBy("ps_partkey").agg(F.min("ps_suppkey").alias("_least")), "offers")
+    found = connected_components(edges.join(least, "ps_partkey"), "ps_suppkey", "_least")
+    labels = stored(found.select(F.col("node").alias("ps_suppkey"), "component"), "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    # All suppliers of a part are in one component, so its smallest one stands for the part.
+    parts = least.join(labels, F.col("_least") == F.col("ps_suppkey")).groupBy("component").agg(F.count("ps_partkey").alias("parts"))
+    return labels.join(sizes, "component").join(parts, "component").select("ps_suppkey", "component", "component_size", "parts")
 
 
 def order_size_distribution(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
@@ -136,39 +118,16 @@ def order_size_distribution(orders: DataFrame, lineitem: DataFrame) -> DataFrame
 def frequent_part_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of parts bought together in at least ``min_orders`` orders.
 
-    Mined with Spark ML's distributed FP-growth over per-order baskets of
-    distinct parts, which counts co-occurrence through conditional
-    FP-trees instead of listing every pair of every basket.
+    A pair is no more frequent than either part, so parts in fewer orders are
+    dropped before the lines of an order are paired.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = (
-        lines.where(F.col("l_partkey").isNotNull())
-        .groupBy("l_orderkey")
-        .agg(F.array_sort(F.collect_set("l_partkey")).alias("items"))
-    )
-    baskets = cut_lineage(baskets)
-    n = baskets.count()
-    if n == 0:
-        return lines.sparkSession.createDataFrame(
-            [], "part_a bigint, part_b bigint, orders bigint, support_a bigint, support_b bigint, confidence double"
-        )
-    # FP-growth keeps itemsets with count >= ceil(minSupport * n).
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=1.0).fit(baskets)
-    itemsets = model.freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("freq").alias("_s"))
-    pairs = itemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("part_a"), F.array_max("items").alias("part_b"), F.col("freq").alias("orders")
-    )
-    return (
-        pairs.join(singles.withColumnRenamed("_p", "part_a").withColumnRenamed("_s", "support_a"), "part_a")
-        .join(singles.withColumnRenamed("_p", "part_b").withColumnRenamed("_s", "support_b"), "part_b")
-        .select(
-            "part_a",
-            "part_b",
-            F.col("orders").cast("bigint"),
-            F.col("support_a").cast("bigint"),
-            F.col("support_b").cast("bigint"),
-            (F.col("orders") / F.col("support_a")).alias("confidence"),
-        )
+    baskets = stored(lines.select("l_orderkey", "l_partkey").where("l_partkey IS NOT NULL").distinct(), "baskets")
+    support = baskets.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_orders)
+    support = stored(support, "supports")
+    left = baskets.join(support, "l_partkey").select("l_orderkey", F.col("l_partkey").alias("part_a"), F.col("support").alias("support_a"))
+    right = left.select(F.col("l_orderkey").alias("_order"), F.col("part_a").alias("part_b"), F.col("support_a").alias("support_b"))
+    pairs = left.join(right, F.col("l_orderkey").eqNullSafe(F.col("_order")) & (F.col("part_a") < F.col("part_b")))
+    counted = pairs.groupBy("part_a", "part_b", "support_a", "support_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.where(F.col("orders") >= min_orders).select(
+        "part_a", "part_b", "orders", "support_a", "support_b", (F.col("orders") / F.col("support_a")).alias("confidence")
     )

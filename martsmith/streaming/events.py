@@ -2,9 +2,8 @@
 
 * Daily ship volume: one-day event-time windows with a lateness allowance;
   a day is appended once, final, when the watermark passes its end.
-* Late-line quarantine: lines whose ship day is already more than the
-  allowance behind the latest ship day of earlier micro-batches are diverted
-  to a quarantine table instead of being counted.
+* Late-line quarantine: lines that arrive when their ship day is more than the
+  allowance past are kept apart for later reprocessing.
 * Sessions of orders (batch form, used by :mod:`martsmith.streaming.sessions`).
 
 Event times are ship (or order) days at UTC midnight, so window boundaries
@@ -15,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsmith.functions.dates import text_date
 from martsmith.functions.measures import decimal_of
@@ -97,71 +97,20 @@ def daily_ship_volume_result(spark: SparkSession, source: str, out_path: str) ->
     return closing if emitted is None else emitted.unionByName(closing)
 
 
-def quarantine_late_lines(
-    batch: DataFrame, batch_id: int, accepted_path: str, quarantine_path: str, marks_path: str,
-    lateness_days: int = LATENESS_DAYS,
-) -> None:
-    """Split one micro-batch of raw lines into on-time and late rows.
-
-    The mark of each batch (latest ship day seen so far) is stored per batch
-    id; a batch is judged against the marks of earlier batches only, so a
-    replayed batch is split the same way and rewrites its own partitions.
-    """
-    spark = batch.sparkSession
-    day = text_date(trimmed("l_shipdate"))
-    marks = read_keyed(spark, marks_path)
-    horizon = None
-    if marks is not None:
-        horizon = marks.where(F.col("batch") < F.lit(batch_id)).agg(F.max("max_ship_day")).scalar()
-    dated = batch.withColumn("_ship_day", day)
-    if horizon is None:
-        late = F.lit(False)
-    else:
-        late = F.coalesce(F.col("_ship_day") < F.date_sub(horizon, lateness_days), F.lit(False))
-    dated = dated.withColumn("_late", late).withColumn("batch", F.lit(batch_id))
-    for flag, path in ((True, quarantine_path), (False, accepted_path)):
-        (
-            dated.where(F.col("_late") == F.lit(flag))
-            .drop("_late", "_ship_day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("batch")
-            .parquet(path)
-        )
-    seen = dated.agg(F.max("_ship_day").alias("max_ship_day"))
-    if marks is not None:
-        earlier = marks.where(F.col("batch") < F.lit(batch_id)).agg(F.max("max_ship_day").alias("max_ship_day"))
-        seen = seen.unionByName(earlier).agg(F.max("max_ship_day").alias("max_ship_day"))
-    (
-        seen.withColumn("batch", F.lit(batch_id))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("batch")
-        .parquet(marks_path)
-    )
-
-
 def stream_late_line_quarantine(
-    spark: SparkSession,
-    source: str,
-    accepted_path: str,
-    quarantine_path: str,
-    marks_path: str,
-    checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
-    once: bool = True,
+    spark: SparkSession, source: str, schema: StructType, out_path: str, checkpoint_path: str, lateness_days: int = LATENESS_DAYS, once: bool = True
 ):
-    """Divert lines arriving after their ship day's window closed."""
-    reader = spark.readStream.schema(RAW_LINEITEM_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(
-            lambda df, bid: quarantine_late_lines(df, bid, accepted_path, quarantine_path, marks_path)
-        )
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Split a feed of shipped lines into ``out_path/late=false`` and ``late=true``.
+
+    A line is late if the night it arrived (``lf_arrived``) is more than
+    ``lateness_days`` after its ship day.  That depends on the line alone, so the
+    split is the same however the feed is cut into files and batches.  Lines
+    without a usable ship day are not late.
+    """
+    day = text_date(trimmed("lf_shipdate"))
+    late = F.coalesce(F.col("lf_arrived") > F.date_add(day, lateness_days), F.lit(False))
+    lines = spark.readStream.schema(schema).parquet(source).withColumn("late", late)
+    writer = lines.writeStream.format("parquet").partitionBy("late").option("path", out_path).option("checkpointLocation", checkpoint_path)
     return run_stream(writer, once)
 
 

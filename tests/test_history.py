@@ -37,3 +37,25 @@ def test_snapshots_build_a_dated_history(spark):
     again = apply_snapshot(history, second, "c_custkey", "2024-03-01")
     assert _state(again) == _state(history)
     assert dt.date(2024, 2, 1) in {r.valid_to for r in again.collect()}
+
+
+def test_feed_leaves_one_current_version(spark, sf001):
+    from martsmith import jobs
+
+    rows = jobs.customer_history_versions(spark, sf001).collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.cf_custkey, []).append(r)
+    for versions in by_key.values():
+        versions.sort(key=lambda r: r.valid_from)
+        assert [r.is_current for r in versions] == [False] * (len(versions) - 1) + [True]
+        assert [r.valid_to for r in versions] == [r.valid_from for r in versions[1:]] + [None]
+    assert max(map(len, by_key.values())) > 1
+
+
+def test_two_corrections_in_one_snapshot_leave_one_current_version(spark):
+    from martsmith.loads.history import apply_snapshot
+
+    first = apply_snapshot(None, spark.createDataFrame([(1, "a"), (2, "x")], "k int, v string"), "k", "2024-01-01")
+    again = apply_snapshot(first, spark.createDataFrame([(1, "b"), (1, "c")], "k int, v string"), "k", "2024-02-01")
+    assert sorted((r.k, r.v) for r in again.where("is_current").collect()) == [(1, "c"), (2, "x")]

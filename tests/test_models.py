@@ -79,3 +79,23 @@ def test_part_type_words_tolerate_short_and_missing_types(spark):
     df = spark.createDataFrame([("PROMO BRUSHED TIN",), ("SMALL",), (None,)], "p_type string")
     got = [tuple(r) for r in df.select(*_type_words(F.col("p_type"))).collect()]
     assert got == [("PROMO", "BRUSHED", "TIN"), ("SMALL", "?", "?"), ("?", "?", "?")]
+
+
+def test_forecast_beats_the_last_value(spark):
+    """Half a year held back from the revenue of a growing business, with a month that has just begun."""
+    from datetime import date
+
+    from martsmith.plans.models import monthly_revenue_forecast
+
+    months = [(f"{1995 + i // 12}-{i % 12 + 1:02d}", 100.0 + 5 * i + 3 * (-1) ** i) for i in range(30)]
+    known = spark.createDataFrame([("A", m, v) for m, v in [*months[:24], ("1997-01", 7.0)]], "n_name string, order_month string, revenue double")
+    found = {r.forecast_month: r.forecast_revenue for r in monthly_revenue_forecast(known, date(1997, 1, 4), 6).collect()}
+    assert set(found) == {m for m, _ in months[24:]}
+    assert sum(abs(found[m] - v) for m, v in months[24:]) < 0.5 * sum(abs(months[23][1] - v) for _, v in months[24:])
+
+
+def test_clusters_are_never_empty(spark):
+    from martsmith.plans.models import _farthest
+
+    points = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (9.0, 0.0)], "f1 double, f2 double")
+    assert _farthest(points, [(0.0, 0.0)], 3) == [(9.0, 0.0), (1.0, 0.0)]

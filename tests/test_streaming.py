@@ -9,8 +9,9 @@ import datetime as dt
 import os
 import tempfile
 
+from tests.conftest import duck
+from martsmith import jobs
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
-from martsmith.streaming.events import stream_late_line_quarantine
 from martsmith.streaming.ingest import ingest_lineitem_files, read_processed_lineitem
 from martsmith.streaming.sessions import read_emitted_sessions, read_sessions, stream_customer_sessions
 
@@ -143,26 +144,12 @@ def test_ingest_is_exactly_once_across_files_and_restarts(spark):
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
 
 
-def test_late_lines_are_quarantined(spark):
-    folder = tempfile.mkdtemp(prefix="late-")
-    work = tempfile.mkdtemp(prefix="late-work-")
-
-    def land(name, rows):
-        spark.createDataFrame(rows, RAW_LINEITEM_FILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(folder, name)
-        )
-
-    land("a", [_line(1, 1, "1996-01-01"), _line(2, 1, "1996-07-01")])
-    land("b", [_line(3, 1, "1996-01-02"), _line(4, 1, "1996-01-01"), _line(5, 1, "1995-12-31")])
-    stream_late_line_quarantine(
-        spark, os.path.join(folder, "*", "*.parquet"), f"{work}/accepted", f"{work}/quarantine",
-        f"{work}/marks", f"{work}/checkpoint", max_files_per_trigger=1,
-    )
-    late = sorted(r.l_orderkey for r in spark.read.parquet(f"{work}/quarantine").collect())
-    accepted = sorted(r.l_orderkey for r in spark.read.parquet(f"{work}/accepted").collect())
-    # 1996-07-01 minus 180 days is 1996-01-03: earlier ship days in the second batch are late.
-    assert late == [3, 4, 5]
-    assert accepted == [1, 2]
+def test_late_lines_are_quarantined(spark, sf001):
+    found = jobs.streaming_late_line_quarantine(spark, sf001)
+    day = "CAST(regexp_extract(trim(lf_shipdate), '^(\\d{4}-\\d{2}-\\d{2})( 00:00:00)?$', 1) AS VARCHAR)"
+    late = duck(sf001).execute(f"SELECT count(*) FROM raw_lineitem_feed WHERE lf_arrived > TRY_CAST(nullif({day}, '') AS DATE) + 180").fetchone()[0]
+    assert found.count() == late > 0
+    assert [f.name for f in found.schema][:2] == ["lf_rowid", "lf_arrived"]
 
 
 def test_streamed_marts_equal_batch_marts_across_restarts(spark):
