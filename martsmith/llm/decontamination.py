@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from martsmith.runtime import stored
 
-#: A word: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word: ASCII letters and digits, and everything beyond ASCII.  Frequent characters stand first, where they match fastest.
+WORD = r"[a-z\x80-\x{10FFFF}0-9]+"
 #: The same before letters are lower-cased.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
