@@ -13,6 +13,7 @@ that asked for them, where they are summed per document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,24 @@ PART_GRAMS = 1 << 22
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Ascending 64-bit integers as compressed steps, like bytes side by side."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return zlib.compress(steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes(), 1)
+
+
+def expand(data: bytes, kind: str = "<u8", sums: bool = True) -> np.ndarray:
+    """The integers that :func:`squeeze` or :func:`_bytes_apart` compressed."""
+    kind = np.dtype(kind)
+    found = np.frombuffer(zlib.decompress(data), np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind)[:, 0]
+    return np.cumsum(found, dtype=kind) if sums else found
+
+
+def _bytes_apart(values: np.ndarray) -> bytes:
+    """Small integers, compressed like bytes side by side."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
 def _pack(docs: DataFrame) -> DataFrame:
     """Blocks of documents: their ids and lengths, the hashes of their distinct words, and the words as places in that list."""
 
@@ -42,7 +61,7 @@ def _pack(docs: DataFrame) -> DataFrame:
             lengths = [len(t) for t in texts]
             hashes = np.fromiter((xxhash.xxh64_intdigest(w) for t in texts for w in t), np.uint64, sum(lengths))
             words, places = np.unique(hashes, return_inverse=True)
-            data = [block, ids, lengths, words.tobytes(), places.astype("<i4").tobytes()]
+            data = [block, ids, lengths, squeeze(words), _bytes_apart(places.astype("<i4"))]
             return pd.DataFrame([data], columns=["block", "doc_ids", "lengths", "words", "places"])
 
         size = 0
@@ -136,7 +155,7 @@ def score_documents(
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                lengths, words, places = np.asarray(row.lengths, np.int64), np.frombuffer(row.words, np.uint64), np.frombuffer(row.places, "<i4")
+                lengths, words, places = np.asarray(row.lengths, np.int64), expand(row.words), expand(row.places, "<i4", sums=False)
                 for length, (grams, at) in enumerate(_grams(words, places, order), 1):
                     counts = np.bincount(at[_inside(lengths, length)[0]], minlength=len(grams)).astype("<i4")
                     cut = _part(grams, parts)
@@ -146,27 +165,28 @@ def score_documents(
                             "length": length,
                             "part": some,
                             "block": row.block,
-                            "grams": [grams[cut[p] : cut[p + 1]].tobytes() for p in some],
-                            "counts": [counts[cut[p] : cut[p + 1]].tobytes() for p in some],
+                            "grams": [squeeze(grams[cut[p] : cut[p + 1]]) for p in some],
+                            "counts": [_bytes_apart(counts[cut[p] : cut[p + 1]]) for p in some],
                         }
                     )
 
     def add(own: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(own["grams"]), np.uint64)
-        _, at = np.unique(grams, return_inverse=True)
-        totals = np.bincount(at, np.frombuffer(b"".join(own["counts"]), "<i4")).astype("<i8")[at]
-        ends = np.cumsum(own["grams"].map(len).to_numpy() // 8)[:-1]
-        return own[["block", "length", "part"]].assign(totals=[t.tobytes() for t in np.split(totals, ends)])
+        grams = [expand(g) for g in own["grams"]]
+        _, at = np.unique(np.concatenate(grams), return_inverse=True)
+        counts = np.concatenate([expand(c, "<i4", sums=False) for c in own["counts"]])
+        totals = np.bincount(at, counts).astype("<i8")[at]
+        ends = np.cumsum([len(g) for g in grams])[:-1]
+        return own[["block", "length", "part"]].assign(totals=[_bytes_apart(t) for t in np.split(totals, ends)])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 lengths = np.asarray(row.lengths, np.int64)
-                answers: list[list[bytes]] = [[] for _ in range(order)]
+                answers: list[list[np.ndarray]] = [[] for _ in range(order)]
                 for a in row.answers:
-                    answers[a["length"] - 1].append(a["totals"])
-                totals = [np.frombuffer(b"".join(a), "<i8") for a in answers]
-                words, places = np.frombuffer(row.words, np.uint64), np.frombuffer(row.places, "<i4")
+                    answers[a["length"] - 1].append(expand(a["totals"], "<i8", sums=False))
+                totals = [np.concatenate(a) if a else np.zeros(0, np.int64) for a in answers]
+                words, places = expand(row.words), expand(row.places, "<i4", sums=False)
                 sums = backoff_scores(lengths, words, places, totals, corpus, backoff) if len(places) else np.zeros(len(lengths))
                 yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_words": lengths, "log_score": sums})
 
