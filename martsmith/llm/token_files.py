@@ -112,15 +112,16 @@ class WaveletMatrix:
 class Encoder:
     """Token ids of texts, with frequent words looked up.
 
-    A byte-level tokenizer without normalizer never joins a word with white
-    space after it, so words with the space before them are encoded one by one
-    and remembered.  Other tokenizers get whole texts.
+    A byte-level tokenizer without normalizer never joins letters with what is no
+    letter after them, nor anything with white space after it, so words with the
+    space before them are encoded one by one and remembered.  Other tokenizers
+    get whole texts.
     """
 
-    WORDS = re.compile(r"\s*\S+|\s+")
+    WORDS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?!\w)|\s*\S+|\s+")
     #: Python counts these as white space, tokenizers do not.
     SEPARATORS = re.compile(r"[\x1c-\x1f]")
-    REMEMBERED, LONGEST = 300_000, 64
+    REMEMBERED, LONGEST = 600_000, 64
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -129,7 +130,7 @@ class Encoder:
         spec = json.loads(definition)
         before = spec.get("pre_tokenizer") or {}
         plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
-        trimmed = any(t.get("lstrip") or t.get("rstrip") or any(map(str.isspace, t["content"])) for t in spec.get("added_tokens", []))
+        trimmed = any(t.get("lstrip") or t.get("rstrip") or any(map(str.isspace, t["content"])) or t["content"][:1].isalpha() for t in spec.get("added_tokens", []))
         self.by_word = plain and not spec.get("normalizer") and not trimmed
         self.known: dict[str, bytes] = {}
 
