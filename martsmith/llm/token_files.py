@@ -11,6 +11,7 @@ all its occurrences, at a few steps per plane.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -121,7 +122,7 @@ class Encoder:
     WORDS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?!\w)|\s*\S+|\s+")
     #: Python counts these as white space, tokenizers do not.
     SEPARATORS = re.compile(r"[\x1c-\x1f]")
-    REMEMBERED, LONGEST = 600_000, 64
+    REMEMBERED, LONGEST = 1_000_000, 64
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -142,7 +143,7 @@ class Encoder:
         if not self.by_word or self.SEPARATORS.search(text):
             return np.frombuffer(self._encode([text])[0], self.kind)
         words = self.WORDS.findall(text)
-        new = [w for w in set(words) if w not in self.known]
+        new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > self.REMEMBERED:
             self.known.clear()
             new = list(set(words))
@@ -160,6 +161,7 @@ _encoders: dict[str, Encoder] = {}
 def _encoder(definition: str) -> Encoder:
     """One encoder per Python worker, which keeps its words between tasks."""
     if definition not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads that wait would use it up
         _encoders.clear()
         _encoders[definition] = Encoder(definition)
     return _encoders[definition]
