@@ -471,7 +471,7 @@ def streaming_monthly_orders(spark: SparkSession, raw_root: str, work_root: str
     _smarts.stream_monthly_orders(
         spark, stream_source(raw_root, "raw_orders"), raw.customer, raw.nation, f"{work}/mart", f"{work}/checkpoint"
     )
-    return _smarts.read_mart(spark, f"{work}/mart", _smarts.MONTHLY_ORDER_COLUMNS)
+    return _smarts.read_monthly_orders_mart(spark, f"{work}/mart")
 
 
 def streaming_daily_ship_volume(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:

@@ -6,18 +6,20 @@ core rows stay.  Core keys absent from the batch are untouched.  Merging the
 same batch twice gives the same table, and the quarantine partition of a
 batch is rewritten, not appended, so a rerun is a no-op.
 
-All steps are joins and aggregations on the key; the merged result is
-materialized with a reliable checkpoint before it replaces the table it was
-read from.
+All steps are joins and aggregations on the key.  The merged rows go to a new
+folder in the table's database, and the catalog then points the table at it in
+one step: a job that stops before that leaves the table as it was, and its
+rerun merges into whole data.  Former folders stay for readers that still use
+them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.runtime import cut_lineage
-
 
 def merge_by_key(core: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(merged rows, conflicting batch rows)."""
@@ -39,12 +41,14 @@ def upsert_table(
     quarantine_path: str,
     batch_id: str,
 ) -> DataFrame:
-    """Merge ``batch`` into the Spark table ``table`` in place; write the
+    """Merge ``batch`` into the unpartitioned Spark table ``table``; write the
     conflicting rows to ``quarantine_path`` under ``batch_id``.  Returns the
     merged table."""
-    core = spark.table(table)
-    merged, conflicts = merge_by_key(core, batch, key)
-    merged = cut_lineage(merged)
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned")
+    known = spark.catalog.getTable(table)
+    provider = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()["data_type"]
+    merged, conflicts = merge_by_key(spark.table(table), batch, key)
     (
         conflicts.withColumn("batch_id", F.lit(batch_id))
         .write.option("partitionOverwriteMode", "dynamic")
@@ -52,5 +56,10 @@ def upsert_table(
         .partitionBy("batch_id")
         .parquet(quarantine_path)
     )
-    merged.write.mode("overwrite").insertInto(table, overwrite=True)
+    database = spark.catalog.getDatabase(known.namespace[0]).locationUri
+    folder = f"{database.rstrip('/')}/{known.name}-{uuid.uuid4().hex}"
+    merged.write.format(provider).save(folder)
+    location = folder.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
     return spark.table(table)

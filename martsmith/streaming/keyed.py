@@ -28,9 +28,12 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if it has no folder or no files yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

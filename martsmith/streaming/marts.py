@@ -8,9 +8,11 @@ rewrites the same values.
 
 The per-order lines mart's exact lower median keeps one count per distinct
 discount of an order in state, so the stream emits finished mart rows for
-the orders each micro-batch touched.  Order keys arrive spread over the
-whole key space, so that mart is kept merge-on-read (a version per batch,
-folded into a base every few batches) rather than rewritten per batch.
+the orders each micro-batch touched.
+
+Both marts are kept merge-on-read: a version per batch, folded into a base
+every few batches.  A batch writes only its own version, so a job that stops
+during a write loses nothing that the replayed batch does not write again.
 """
 
 from __future__ import annotations
@@ -22,15 +24,16 @@ from martsmith.functions.dates import day_diff, month_label, text_date
 from martsmith.functions.measures import count_where, decimal_mean, decimal_of
 from martsmith.plans.marts import ORDER_STATUS_COUNTS, order_line_measures
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
-from martsmith.streaming.keyed import append_version, compact, read_keyed, read_latest, upsert_by_key
+from martsmith.streaming.keyed import append_version, compact, read_latest
 from martsmith.streaming.runner import run_stream
 
 ORDER_LINE_COLUMNS = [
     "l_orderkey", "count", "sum_extendprice", "mean_discount", "mean_tax", "delivery_days",
     "a_return_flags", "r_return_flags", "n_return_flags",
 ]
+MONTHLY_ORDER_KEYS = ["o_month", "n_name", "o_orderpriority"]
 MONTHLY_ORDER_COLUMNS = [
-    "o_month", "n_name", "o_orderpriority", "orders_count", "avg_order_price", "sum_order_price",
+    *MONTHLY_ORDER_KEYS, "orders_count", "avg_order_price", "sum_order_price",
     "min_order_price", "max_order_price", "f_order_status", "o_order_status", "p_order_status",
 ]
 
@@ -70,7 +73,7 @@ def stream_monthly_orders(
     nation: DataFrame,
     mart_path: str,
     checkpoint_path: str,
-    buckets: int = 16,
+    compact_every: int = 20,
     once: bool = True,
 ):
     """Maintain the monthly orders mart at ``mart_path`` from order files,
@@ -91,11 +94,10 @@ def stream_monthly_orders(
         F.max("o_totalprice").alias("max_order_price"),
         *[count_where(F.col("o_orderstatus") == F.lit(v)).alias(n) for v, n in ORDER_STATUS_COUNTS.items()],
     )
-    keys = ["o_month", "n_name", "o_orderpriority"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            *keys,
+            *MONTHLY_ORDER_KEYS,
             "orders_count",
             decimal_mean(F.col("_sum"), F.col("_priced")).alias("avg_order_price"),
             F.col("_sum").cast("double").alias("sum_order_price"),
@@ -103,7 +105,9 @@ def stream_monthly_orders(
             "max_order_price",
             *ORDER_STATUS_COUNTS.values(),
         )
-        upsert_by_key(rows, mart_path, keys, keys, buckets)
+        append_version(rows, mart_path, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, mart_path, MONTHLY_ORDER_KEYS, batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return run_stream(writer, once)
@@ -117,18 +121,18 @@ def read_order_lines_mart(spark: SparkSession, path: str) -> DataFrame:
     return latest.select(*ORDER_LINE_COLUMNS)
 
 
-def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The maintained mart rows without the bucket column."""
-    table = read_keyed(spark, path)
-    if table is None:
+def read_monthly_orders_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained monthly orders mart: latest version of every group."""
+    latest = read_latest(spark, path, MONTHLY_ORDER_KEYS)
+    if latest is None:
         raise FileNotFoundError(f"no mart rows at {path}")
-    return table.select(*columns)
+    return latest.select(*MONTHLY_ORDER_COLUMNS)
 
 
 __all__ = [
     "MONTHLY_ORDER_COLUMNS",
     "ORDER_LINE_COLUMNS",
-    "read_mart",
+    "read_monthly_orders_mart",
     "read_order_lines_mart",
     "stream_monthly_orders",
     "stream_order_lines_report",

@@ -158,7 +158,7 @@ def test_streamed_marts_equal_batch_marts_across_restarts(spark):
     from martsmith.plans.marts import monthly_orders_report, order_lines_report
     from martsmith.streaming.marts import (
         MONTHLY_ORDER_COLUMNS,
-        read_mart,
+        read_monthly_orders_mart,
         read_order_lines_mart,
         stream_monthly_orders,
         stream_order_lines_report,
@@ -196,5 +196,5 @@ def test_streamed_marts_equal_batch_marts_across_restarts(spark):
     assert rows(read_order_lines_mart(spark, f"{work}/lines")) == rows(order_lines_report(all_lines))
     all_orders = spark.read.schema(RAW_ORDERS_FILE_SCHEMA).parquet(os.path.join(orders_dir, "*", "*.parquet"))
     expected = monthly_orders_report(all_orders, customers, nations).select(*MONTHLY_ORDER_COLUMNS)
-    assert rows(read_mart(spark, f"{work}/monthly", MONTHLY_ORDER_COLUMNS)) == rows(expected)
+    assert rows(read_monthly_orders_mart(spark, f"{work}/monthly")) == rows(expected)
     assert all_lines.where(F.col("l_orderkey") == 1).count() == 4
