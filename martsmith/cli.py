@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from martsmith import jobs
+from martsmith.sources.s3 import apply_s3_options
 
 
 def job_names() -> list[str]:
@@ -32,14 +33,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("--raw", required=True, help="folder holding the raw_* Parquet tables")
     parser.add_argument("--out", help="output root for jobs that write (marts, processed tables, streams)")
+    parser.add_argument("--database", help="SQL database to publish marts in")
+    parser.add_argument("--marts", nargs="+", metavar="MART", help="marts to refresh (all by default)")
+    parser.add_argument("--endpoint", help="address of an S3-compatible store for s3a:// folders")
     parser.add_argument("--save", help="write the job's result DataFrame here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not saving")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"martsmith-{args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
-    kwargs = {}
     params = inspect.signature(fn).parameters
+    kwargs = {}
+    for option, name, value in (("--database", "database", args.database), ("--marts", "only", args.marts)):
+        if value is not None:
+            if name not in params:
+                parser.error(f"{args.job} takes no {option}")
+            kwargs[name] = value
+    builder = SparkSession.builder.appName(f"martsmith-{args.job}")
+    if args.endpoint:
+        builder = apply_s3_options(builder, endpoint=args.endpoint)
+    spark = builder.getOrCreate()
     if args.out:
         for name in ("out_root", "work_root", "location_root"):
             if name in params:
