@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -122,37 +123,44 @@ class Encoder:
     WORDS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?!\w)|\s*\S+|\s+")
     #: Python counts these as white space, tokenizers do not.
     SEPARATORS = re.compile(r"[\x1c-\x1f]")
-    REMEMBERED, LONGEST = 1_000_000, 64
+    REMEMBERED, LONGEST = 600_000, 64
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.bits = max(1, int(self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.kind = np.dtype("<u2" if self.bits <= 16 else "<u4")
+        self.kind = np.dtype(np.uint16 if self.bits <= 16 else np.uint32)
         spec = json.loads(definition)
         before = spec.get("pre_tokenizer") or {}
         plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
         trimmed = any(t.get("lstrip") or t.get("rstrip") or any(map(str.isspace, t["content"])) or t["content"][:1].isalpha() for t in spec.get("added_tokens", []))
         self.by_word = plain and not spec.get("normalizer") and not trimmed
         self.known: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.kind.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of the whole text, without special tokens."""
         if not self.by_word or self.SEPARATORS.search(text):
             return np.frombuffer(self._encode([text])[0], self.kind)
         words = self.WORDS.findall(text)
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > self.REMEMBERED:
-            self.known.clear()
-            new = list(set(words))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        found = np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind)
-        for w in new:
-            if len(w) > self.LONGEST:
-                del self.known[w]
-        return found
+        found = list(map(self.known.get, words))
+        if None in found:
+            places = [i for i, ids in enumerate(found) if ids is None]
+            more = {w: self.former.get(w) for w in {words[i] for i in places}}
+            new = [w for w, ids in more.items() if ids is None]
+            more.update(zip(new, self._encode(new), strict=True))
+            for i in places:
+                found[i] = more[words[i]]
+            self._remember(more)
+        return np.frombuffer(b"".join(found), self.kind)
+
+    def _remember(self, words: dict[str, bytes]) -> None:
+        """Keep these words; once there are too many, only those used again stay."""
+        if len(self.known) + len(words) > self.REMEMBERED:
+            self.former, self.known = self.known, {}
+        self.known.update((w, ids) for w, ids in words.items() if len(w) <= self.LONGEST)
 
 
 _encoders: dict[str, Encoder] = {}
