@@ -1,14 +1,11 @@
-"""A Parquet table updated in place by key from streaming micro-batches.
+"""Parquet tables updated by key from streaming micro-batches.
 
 Rows live in ``bucket=<b>`` partitions, ``b`` a hash of the bucketing key.
-An upsert rewrites only the buckets its rows fall into: it reads those
-buckets, drops rows whose key is in the update, adds the update rows,
-materializes the result with a reliable checkpoint (so the buckets being read
-can be overwritten) and replaces them with dynamic partition overwrite.
-
-Streaming aggregations in ``update`` mode emit the full current value of
-every changed group, so upserting the same micro-batch twice (a replay after
-a failure) leaves the same table: the operation is idempotent.
+An update computes the buckets its rows fall into anew and writes them as
+``batch=<id>/bucket=<b>``, beside the former ones; readers take the latest
+version of each bucket.  A job that stops during the write has lost nothing:
+its replay reads the versions before its own batch and writes the same again.
+Former versions stay until a retention job removes them.
 """
 
 from __future__ import annotations
@@ -37,35 +34,50 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def write_buckets(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``rows``, whole buckets, as their version at ``batch_id``."""
+    (
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("batch", "bucket")
+        .parquet(path)
+    )
+
+
+def read_buckets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of every bucket (of batches ``before`` this one when
+    given), or None if nothing was written yet."""
+    versions = read_keyed(spark, path)
+    if versions is None:
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    latest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))  # one row per bucket
+    return versions.join(F.broadcast(latest), ["bucket", "batch"]).drop("batch")
+
+
 def upsert_by_key(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
+    batch_id: int,
     bucket_keys: Sequence[str] | None = None,
     buckets: int = 64,
-) -> DataFrame:
+) -> None:
     """Replace the rows of ``path`` whose ``keys`` (NULL-safe) appear in
-    ``updates`` by the update rows; returns the updates with their bucket."""
+    ``updates`` by the update rows."""
     spark = updates.sparkSession
-    bucket_keys = list(bucket_keys or keys)
-    staged = cut_lineage(updates.withColumn("bucket", bucket_of(bucket_keys, buckets)))
+    staged = cut_lineage(updates.withColumn("bucket", bucket_of(list(bucket_keys or keys), buckets)))
     touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
     if not touched:
-        return staged
-    current = read_keyed(spark, path)
-    merged = staged
+        return
+    merged, current = staged, read_buckets(spark, path, before=batch_id)
     if current is not None:
         old = current.where(F.col("bucket").isin(touched))
         same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(staged[k]) for k in keys])
-        kept = old.join(staged.select(*keys), same, "left_anti")
-        merged = cut_lineage(kept.unionByName(staged))
-    (
-        merged.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return staged
+        merged = old.join(staged.select(*keys), same, "left_anti").unionByName(staged)
+    write_buckets(merged, path, batch_id)
 
 
 # ---------------------------------------------------------------- merge on read

@@ -14,14 +14,15 @@ Stages:
    and recomputes, for every customer it touched, only the sessions that can
    change: those ending within 30 days before the earliest changed day, and
    everything after.  Earlier sessions stay as stored.
-3. The new resolution of the batch's orders is stored last.  Until then a
-   replay of the batch sees the previous resolution and repeats the same
-   writes, so a failure at any point is repaired by the replay.
+3. The new resolution of the batch's orders is stored.
+
+Every table keeps the versions before a batch, and a batch reads only those, so
+a replay repeats the same writes and repairs a failure at any point.
 
 Sessions whose end lies more than the lateness allowance plus 30 days behind
 the latest order day can no longer grow; they are appended once to an
 emitted log.  Tables are bucketed by customer or order key
-(:mod:`martsmith.streaming.keyed`), so a batch rewrites only the buckets it
+(:mod:`martsmith.streaming.keyed`), so a batch writes only the buckets it
 touches.
 """
 
@@ -33,24 +34,14 @@ from pyspark.sql import functions as F
 from martsmith.runtime import cut_lineage
 from martsmith.sources.tables import RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.events import SESSION_GAP_DAYS, sessions_of
-from martsmith.streaming.keyed import bucket_of, read_keyed, upsert_by_key
+from martsmith.streaming.keyed import bucket_of, read_buckets, read_keyed, upsert_by_key, write_buckets
 from martsmith.streaming.runner import run_stream
 
 SESSION_COLUMNS = ["o_custkey", "session_start", "session_end", "orders", "session_value"]
 
 
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    (
-        cut_lineage(rows)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
 def _markers(spark: SparkSession, buckets: list[int], template: DataFrame) -> DataFrame:
-    """One non-live row per bucket, so emptied buckets are rewritten too."""
+    """One non-live row per bucket, so emptied buckets get a new version too."""
     marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in template.schema.fields if f.name not in ("bucket", "_live")]
     return marks.select(*cols, F.lit(False).alias("_live"), "bucket")
@@ -77,7 +68,7 @@ def apply_order_batch(
         )
     )
     keys = resolved.select("o_orderkey")
-    previous = read_keyed(spark, resolved_path)
+    previous = read_buckets(spark, resolved_path, before=batch_id)
     changed = resolved.where(F.col("o_custkey").isNotNull() & F.col("o_day").isNotNull()).select("o_custkey", "o_day")
     if previous is not None:
         order_buckets = [r.bucket for r in resolved.select(bucket_of(["o_orderkey"], buckets).alias("bucket")).distinct().collect()]
@@ -95,16 +86,16 @@ def apply_order_batch(
             .withColumn("_live", F.lit(True))
             .withColumn("bucket", bucket_of(["o_custkey"], buckets))
         )
-        stored = read_keyed(spark, orders_path)
+        stored = read_buckets(spark, orders_path, before=batch_id)
         orders = filed
         if stored is not None:
             kept = stored.where(F.col("bucket").isin(customer_buckets) & F.col("_live")).join(keys, "o_orderkey", "left_anti")
             orders = kept.unionByName(filed)
         orders = cut_lineage(orders.unionByName(_markers(spark, customer_buckets, filed)))
-        _write_buckets(orders, orders_path)
+        write_buckets(orders, orders_path, batch_id)
 
         live_orders = orders.where("_live")
-        sessions = read_keyed(spark, sessions_path)
+        sessions = read_buckets(spark, sessions_path, before=batch_id)
         gap = F.date_sub(F.col("_d0"), gap_days)
         if sessions is not None:
             in_buckets = sessions.where(F.col("bucket").isin(customer_buckets) & F.col("_live"))
@@ -127,10 +118,10 @@ def apply_order_batch(
         )
         merged = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
         merged = merged.unionByName(_markers(spark, customer_buckets, fresh))
-        _write_buckets(merged, sessions_path)
+        write_buckets(merged, sessions_path, batch_id)
 
     _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_days)
-    upsert_by_key(resolved.drop("_latest"), resolved_path, ["o_orderkey"], ["o_orderkey"], buckets)
+    upsert_by_key(resolved.drop("_latest"), resolved_path, ["o_orderkey"], batch_id, buckets=buckets)
 
 
 def _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_days) -> None:
@@ -151,7 +142,7 @@ def _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_day
         seen = seen.unionByName(earlier).agg(F.max("latest_day").alias("latest_day"))
     latest = cut_lineage(seen.withColumn("batch", F.lit(batch_id)))
     latest.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(marks_path)
-    sessions = read_keyed(spark, sessions_path)
+    sessions = read_buckets(spark, sessions_path)
     if sessions is None:
         return
     horizon = latest.select(F.date_sub("latest_day", back)).scalar()
@@ -224,7 +215,7 @@ def read_emitted_sessions(spark: SparkSession, work: str) -> DataFrame:
 
 def read_sessions(spark: SparkSession, work: str) -> DataFrame:
     """The maintained sessions of every customer."""
-    table = read_keyed(spark, f"{work}/sessions")
+    table = read_buckets(spark, f"{work}/sessions")
     if table is None:
         return spark.createDataFrame([], "o_custkey bigint, session_start date, session_end date, orders bigint, session_value double")
     return table.where("_live").select(*SESSION_COLUMNS)

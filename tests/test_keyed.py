@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import tempfile
 
-from martsmith.streaming.keyed import append_version, compact, read_keyed, read_latest, upsert_by_key
+import pytest
+from pyspark.sql import functions as F
+
+from martsmith.streaming.keyed import append_version, compact, read_buckets, read_latest, upsert_by_key, write_buckets
 
 SCHEMA = "k bigint, name string, v double"
 
@@ -35,12 +38,32 @@ def test_versions_and_compaction(spark):
         assert _latest(read_latest(spark, path, ["k"])) == sorted(expected.values())
 
 
+FIRST = [(1, "a", 1.0), (None, "n", 0.0), (2, "b", 2.0)]
+SECOND = [(2, "b", 9.0), (None, "n", 5.0)]
+MERGED = [(1, "a", 1.0), (2, "b", 9.0), (None, "n", 5.0)]
+
+
 def test_bucket_upsert_is_idempotent(spark):
     path = tempfile.mkdtemp(prefix="buckets-")
-    first = spark.createDataFrame([(1, "a", 1.0), (None, "n", 0.0), (2, "b", 2.0)], SCHEMA)
-    second = spark.createDataFrame([(2, "b", 9.0), (None, "n", 5.0)], SCHEMA)
-    upsert_by_key(first, path, ["k"], buckets=4)
-    upsert_by_key(second, path, ["k"], buckets=4)
-    upsert_by_key(second, path, ["k"], buckets=4)
-    got = _latest(read_keyed(spark, path).drop("bucket"))
-    assert got == [(1, "a", 1.0), (2, "b", 9.0), (None, "n", 5.0)]
+    upsert_by_key(spark.createDataFrame(FIRST, SCHEMA), path, ["k"], 0, buckets=2)
+    for _ in range(2):
+        upsert_by_key(spark.createDataFrame(SECOND, SCHEMA), path, ["k"], 1, buckets=2)
+    assert _latest(read_buckets(spark, path).drop("bucket")) == MERGED
+
+
+def test_bucket_upsert_survives_a_stop_during_the_write(spark):
+    path = tempfile.mkdtemp(prefix="buckets-")
+    upsert_by_key(spark.createDataFrame(FIRST, SCHEMA), path, ["k"], 0, buckets=1)
+
+    @F.udf("double")
+    def stops(v):
+        raise RuntimeError("stopped")
+
+    second = spark.createDataFrame(SECOND, SCHEMA)
+    with pytest.raises(Exception, match="stopped"):
+        write_buckets(second.withColumn("bucket", F.lit(0)).withColumn("v", stops("v")), path, 1)
+    assert _latest(read_buckets(spark, path).drop("bucket")) == _latest(spark.createDataFrame(FIRST, SCHEMA))
+    # Even a version with rows missing is replaced by the replay.
+    write_buckets(second.limit(1).withColumn("bucket", F.lit(0)), path, 1)
+    upsert_by_key(second, path, ["k"], 1, buckets=1)
+    assert _latest(read_buckets(spark, path).drop("bucket")) == MERGED
