@@ -23,6 +23,7 @@ def s3_options(
     access_key: str | None = None,
     secret_key: str | None = None,
     path_style: bool = True,
+    commit_in_place: bool = False,
 ) -> dict[str, str]:
     """Session options for an S3-compatible endpoint.
 
@@ -30,6 +31,11 @@ def s3_options(
     ``SparkSession.builder.config`` (or ``spark-submit --conf``).  The
     ``hadoop-aws`` jar matching the cluster's Hadoop version must be on the
     classpath.
+
+    ``commit_in_place`` makes Parquet writes finish without renames, which copy
+    every file on such a store.  It needs the ``spark-hadoop-cloud`` jar as well,
+    and suits sessions that write marts: Spark refuses it for writes that replace
+    single partitions, as the streams and keyed merges do.
     """
     if (access_key is None) != (secret_key is None):
         raise ValueError("give both access_key and secret_key, or neither")
@@ -37,10 +43,14 @@ def s3_options(
         "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
         "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
         "spark.hadoop.fs.s3a.aws.credentials.provider": DEFAULT_PROVIDERS,
-        # Commit job output through the S3A committers rather than renames.
-        "spark.hadoop.fs.s3a.committer.name": "magic",
-        "spark.hadoop.fs.s3a.committer.magic.enabled": "true",
     }
+    if commit_in_place:
+        opts |= {
+            "spark.hadoop.fs.s3a.committer.name": "magic",
+            "spark.hadoop.fs.s3a.committer.magic.enabled": "true",
+            "spark.sql.sources.commitProtocolClass": "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol",
+            "spark.sql.parquet.output.committer.class": "org.apache.spark.internal.io.cloud.BindingParquetOutputCommitter",
+        }
     if endpoint:
         opts["spark.hadoop.fs.s3a.endpoint"] = endpoint
     if region:

@@ -58,6 +58,10 @@ def test_s3_options():
     assert opts["spark.hadoop.fs.s3a.endpoint"] == "https://storage.example.test"
     assert opts["spark.hadoop.fs.s3a.endpoint.region"] == "region-1"
     assert "spark.hadoop.fs.s3a.access.key" not in opts
+    assert "spark.sql.sources.commitProtocolClass" not in opts
+    in_place = s3_options(commit_in_place=True)
+    assert in_place["spark.sql.sources.commitProtocolClass"].endswith("PathOutputCommitProtocol")
+    assert in_place["spark.sql.parquet.output.committer.class"].endswith("BindingParquetOutputCommitter")
     # Made-up keys for the test.
     keyed = s3_options(access_key="AKEXAMPLE", secret_key="not-a-real-secret")
     assert keyed["spark.hadoop.fs.s3a.access.key"] == "AKEXAMPLE"
