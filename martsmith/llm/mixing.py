@@ -6,14 +6,17 @@ every document for certain.  The rest is the probability of one copy more, and
 Pareto order sampling decides who gets it: every document is ranked by the odds
 of a random number divided by the odds of its probability, and the lowest ranks
 win.  Size is counted in words: documents are taken while they fit into the
-target, and the final place goes to the one that fills the gap best.  The random
-numbers follow from ids and texts, so reruns agree.
+target, and the final place goes to the one that fills the gap best.  Documents
+that are long for the target are settled before that, the longest first, and
+the others make up for what these add or leave open.  The random numbers follow
+from ids and texts, so reruns agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from martsmith.runtime import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranks are 53-bit integers; the first 12 bits divide a source into ranges.
 RANK_BITS, RANGE_BITS = 53, 12
+#: A document is long if it holds more than one part in so many of the words wanted, or of a thousandth of its source.
+LONG = 100
 
 
 def share_by_weight(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -89,27 +94,68 @@ def mix_sources(
         plan.append((r["source"], r["size"], target, int(factor), part / (1 - part), target - int(factor) * r["size"]))
     columns = "source string, source_size bigint, target double, whole int, odds double, rest double"
     sources = docs.sparkSession.createDataFrame(plan, columns)
-    cuts = _last_ranks(sizes, sources, seed)
+    ranked = stored(_ranked(sizes, sources, seed), "ranks")
+    is_long = F.col("size") * LONG > F.greatest(F.col("rest"), F.col("source_size") / 1000)
+    settled = ranked.where(is_long).groupBy("source").applyInPandas(_settle_long, "source string, open double, taken array<bigint>, passed array<bigint>")
+    settled = stored(settled.withColumnRenamed("source", "_source"), "long")
+    sources = sources.join(settled, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    sources = sources.withColumn("rest", F.coalesce("open", "rest"))
+    cuts = _last_ranks(ranked.where(~is_long).select("source", "rank", "size"), sources)
 
     def per_source(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     mixed = per_source(per_source(rows, sources), cuts)
     rank = _rank("odds", "doc_id", "text_hash", seed=seed)
-    extra = F.when((F.col("odds") > 0) & ((rank <= F.col("last")) | (rank == F.col("fill"))), 1).otherwise(0)
+    none = F.array().cast("array<bigint>")
+    lowest = (rank <= F.col("last")) & ~F.array_contains(F.coalesce("passed", none), rank)
+    chosen = lowest | (rank == F.col("fill")) | F.array_contains(F.coalesce("taken", none), rank)
+    extra = F.when((F.col("odds") > 0) & chosen, 1).otherwise(0)
     return mixed.select(*[F.col("row")[c].alias(c) for c in kept], "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
 
 
-def _last_ranks(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _ranked(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Rank and size of all documents that can get one copy more; rows equal in id and text are one."""
+    on = sizes["source"].eqNullSafe(sources["source"])
+    rows = sizes.join(sources.where("odds > 0"), on).select(
+        sources["source"], "source_size", "rest", "size", _rank("odds", "doc_id", "text_hash", seed=seed).alias("rank"), "odds"
+    )
+    # The rank's own random number decides on long documents.
+    random = F.col("rank") / float(1 << RANK_BITS)
+    rows = rows.withColumn("random", random * F.col("odds") / (1 - random + random * F.col("odds")))
+    return rows.groupBy("source", "source_size", "rest", "rank", "random").agg(F.sum("size").alias("size"))
+
+
+def _settle_long(own: pd.DataFrame) -> pd.DataFrame:
+    """Ranks of a source's long documents that are taken and passed over, and the words still ``open`` after them.
+
+    Each is taken with the share of the words still open in all words not yet
+    settled.  One that does not fit is passed over, and one without which the
+    others fall short is taken; if both hold, the smaller miss decides.
+    """
+    own = own.sort_values(["size", "rank"], ascending=[False, True])
+    left, others = float(own["rest"].iloc[0]), int(own["source_size"].iloc[0])
+    ranks: tuple[list[int], list[int]] = ([], [])
+    for size, rank, random in zip(own["size"], own["rank"], own["random"], strict=True):
+        others -= size
+        fits, spare = size <= left, others >= left
+        if fits and spare:
+            take = random * (others + size) < left
+        else:
+            take = fits if fits != spare else size - left < left - others
+        ranks[not take].append(int(rank))
+        left -= size if take else 0
+    return pd.DataFrame({"source": own["source"].iloc[:1].array, "open": [left], "taken": [ranks[0]], "passed": [ranks[1]]})
+
+
+def _last_ranks(units: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source, the ``last`` rank of its sample and the rank that takes the final place (``fill``).
 
     Sums per range of ranks show in which range a sample ends; only that range
     (one of 4096) is put in order.
     """
-    on = sizes["source"].eqNullSafe(sources["source"])
-    ranked = sizes.join(sources.where("odds > 0"), on).select(
-        sources["source"], "rest", "size", _rank("odds", "doc_id", "text_hash", seed=seed).alias("rank")
-    )
+    on = units["source"].eqNullSafe(sources["source"])
+    ranked = units.join(sources, on).select(sources["source"], "rest", "size", "rank")
     ranked = ranked.withColumn("range", F.shiftright("rank", RANK_BITS - RANGE_BITS))
 
     def running(order: str) -> Column:

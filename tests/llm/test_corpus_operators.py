@@ -96,6 +96,20 @@ def test_mix_comes_near_its_targets(spark, sf001):
         assert taken[source] == pytest.approx(words, rel=0.01)
 
 
+def test_mix_with_one_very_long_document_per_source(spark):
+    rows = [(s * 1000 + i, "w " * (2000 if i == 500 else 8), f"s{s:02}") for s in range(20) for i in range(501)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target, long = defaultdict(int), {}, Counter()
+    for r in mix_sources(docs, weights=(2, 8)).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+        long[r.copies] += r.size == 2000
+    assert sorted(set(target.values())) == pytest.approx([2400, 9600])
+    for source, words in target.items():
+        assert abs(taken[source] - words) <= 4
+    assert long[0] and long[1] and long[2]  # no length keeps a document out for good
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs)
