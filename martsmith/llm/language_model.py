@@ -134,7 +134,7 @@ def backoff_scores(
 
 
 def score_documents(
-    docs: DataFrame, order: int = 2, backoff: float = 0.4, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``log_score`` and ``score_per_word``.
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from martsmith.llm.language_model import score_documents
 from martsmith.llm.mixing import mix_sources, share_by_weight, take_mix
 from martsmith.llm.neighbours import nearest_vectors
+from martsmith.llm.queries import document_model_scores
 from martsmith.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 from martsmith.llm.simhash import drop_near_duplicates, fingerprint, links_between, near_duplicate_groups
 from martsmith.llm.token_files import WaveletMatrix, read_token_files, write_token_files
@@ -235,3 +236,11 @@ def test_model_scores_match_plain_python(spark, order):
     assert Counter((r.doc_id, r.n_words, round(r.log_score, 6)) for r in found) == Counter(plain_scores(rows, order))
     assert all(r.score_per_word is None for r in found if not r.n_words)
     assert score_documents(docs.limit(0), order=order).count() == 0
+
+
+def test_documents_are_scored_with_two_words_of_context(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    rows = [(i, " ".join(rng.choice(list("abcd"), 30))) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_model_scores(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.n_words, round(r.log_score, 6)) for r in found) == Counter(plain_scores(rows, 3))
