@@ -37,7 +37,11 @@ class CharacterClass:
     least_bits: float
 
 
-#: A random window of 20 has about 3.2 bits in hexadecimal and 4.0 in base 64; words and counters stay below.
+#: A checksum's label is matched with it, so that the allow-list sees it.
+LABEL = r"(?<![0-9A-Za-z])(?:(?:sha1|sha256|sha384|sha512|md5)[-_])?"
+
+#: A random window of 20 has about 3.2 bits in hexadecimal, 3.8 in letters of one case with digits, and 4.0 in base 64;
+#: most words and counters stay below.
 CLASSES = (
     CharacterClass("random_hex", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])", "0123456789abcdef", 20, 2.9),
     CharacterClass(
@@ -47,6 +51,21 @@ CLASSES = (
         20,
         3.7,
     ),
+    # Runs of one letter case need a digit, and a letter that hexadecimal lacks.
+    CharacterClass(
+        "random_lower",
+        LABEL + r"(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}+(?![0-9A-Za-z])",
+        "abcdefghijklmnopqrstuvwxyz0123456789-_",
+        20,
+        3.6,
+    ),
+    CharacterClass(
+        "random_upper",
+        LABEL + r"(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}+(?![0-9A-Za-z])",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnopqrstuvwxyz-_",
+        20,
+        3.5,
+    ),
 )
 
 #: Random-looking strings that are no secrets: UUIDs, data checksums with their label, paths, and published sample keys.

@@ -47,6 +47,23 @@ def test_secrets_match_plain_python(spark):
     assert scan_secrets(docs.limit(0)).collect() == []
 
 
+def test_random_tokens_of_one_letter_case(spark):
+    # Made-up tokens.
+    lower, upper = "x7k2m9qpz4w8rtb3n6vhy5cjd1gf0slaeu7o2ikx", "KZ4XQ2MWN7RBT3VHY6JDGP5LSCFA2EOU"
+    texts = {
+        f"key {lower}, next": ("random_lower", lower),
+        f"seed:{upper}": ("random_upper", upper),
+        f"sha256-{lower} md5_{lower}": None,
+        f"sha256-{upper}": None,
+        f"{upper}EXAMPLE": None,
+        "customerorderhistory2025 AAAAAAAAAAZZZZZZZZZZ12": None,
+        "internationalizationandlocalization": None,
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.secrets] for r in scan_secrets(docs).collect()}
+    assert found == {i: [want] if want else [] for i, want in enumerate(texts.values())}
+
+
 def test_entropy_is_that_of_the_best_window(spark):
     values = ["aaaaaaaabbbbcccc", "abcdabcdabcdaaaaaaaa", "aaaaaaaa", "abcdabcd"]
 
