@@ -24,8 +24,14 @@ SHARDS = 8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognizable language: NULL texts and those without letters."""
-    return docs.where(predict_language(F.col("text"), learn_profiles(docs))["language"] != "und")
+    """Drop documents without a recognizable language: NULL texts and those without letters.
+
+    If no document names its language, none can be learned, and every text with a letter is kept.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predict_language(F.col("text"), profiles)["language"] != "und")
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

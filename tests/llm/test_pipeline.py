@@ -28,3 +28,9 @@ def test_no_documents(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
         assert docs.count() == 0
+
+
+def test_texts_are_kept_when_no_language_is_named(spark, sf0001):
+    texts = ["the cat", "12 кот", "1 é", "猫", "12 !", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.text for r in corpus_pipeline.known_language(spark, docs, sf0001).collect()} == set(texts[:4])
