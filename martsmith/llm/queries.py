@@ -7,11 +7,13 @@ one row per document or per search result.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.decontamination import find_contamination
+from martsmith.llm.hash_tree import hash_tree, path_digest, root_from, row_digest
 from martsmith.llm.language import learn_profiles, predict_language
 from martsmith.llm.language_model import score_documents
 from martsmith.llm.mixing import mix_sources
@@ -126,3 +128,21 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the rest of the corpus predicts every document."""
     return score_documents(_table(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of every document, the root of all, and whether each still leads to it.
+
+    To show that changes are found, documents whose checksum of the id is a
+    multiple of five are checked with their text in lower case.
+    """
+    docs = _table(spark, root, "documents")
+
+    def digest(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = digest(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(_fold("doc_id", 5) == 0, changed).alias("changed"))
+    tree = hash_tree(leaves, "source", "doc_id", "leaf").withColumn("folded_root", root_from(F.coalesce("changed", "leaf"), F.col("path")))
+    found = tree.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root")
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
