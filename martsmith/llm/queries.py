@@ -21,8 +21,10 @@ from martsmith.llm.neighbours import nearest_vectors
 from martsmith.llm.secret_scan import PATTERNS, scan_secrets
 from martsmith.llm.sharding import shuffle_into_shards
 from martsmith.llm.simhash import near_duplicate_groups
+from martsmith.llm.subwords import subword_functions
 from martsmith.llm.token_files import read_token_files, write_token_files
 from martsmith.llm.toxicity import score_toxicity, train_toxicity
+from martsmith.llm.whitening import fixed_point, whiten_vectors
 from martsmith.runtime import run_folder
 
 
@@ -146,3 +148,27 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     tree = hash_tree(leaves, "source", "doc_id", "leaf").withColumn("folded_root", root_from(F.coalesce("changed", "leaf"), F.col("path")))
     found = tree.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root")
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all distinct ones, each scaled to variance 1.
+
+    Embeddings are rounded down to 64ths first, as they would be stored in few bits.
+    """
+    vectors = _table(spark, root, "embeddings").select("vec_id", fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    return whiten_vectors(vectors)
+
+
+def document_subwords(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's subword ids, and the digest of the text they stand for.
+
+    The vocabulary's folder is named by the environment variable ``TOKENIZER_DIR``.
+    """
+    encode, decode = subword_functions(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = _table(spark, root, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
