@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words and stretches between blanks that a task remembers.
-REMEMBERED = 1 << 18
+#: Stretches of text that a worker remembers the ids of.
+REMEMBERED = 1 << 19
+#: Latin letters up to a blank or stop, or else everything up to a blank.
+STRETCH = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ʯ]+(?![^ \n.,])|[^ \n]+")
 
 
 #: A pair of symbols is one number, the left one in the upper bits.
@@ -52,32 +55,30 @@ def merged(symbols: list[int], ranks: dict[int, int], made: list[int]) -> list[i
         left, right = lowest[2 * node], lowest[2 * node + 1]
         lowest[node] = left if left < right else right
 
-    def put(place: int, value: int) -> None:
-        node = size + place
-        while lowest[node] != value:
-            lowest[node] = value
-            if node == 1:
-                break
-            beside = lowest[node ^ 1]
-            if beside < value:
-                value = beside
-            node >>= 1
-
     symbols, after, before = symbols + [-1], list(range(1, count + 1)), list(range(-1, count))
     while lowest[1] != none:
         rank, at = divmod(lowest[1], count)
-        gone = after[at]
+        gone, left = after[at], before[at]
         symbols[at], symbols[gone] = made[rank], -1
-        after[at] = following = after[gone]
-        before[following] = at
-        put(gone, none)
-        # Behind the last symbol stands none, which merges with nothing.
-        rank = ranks.get(symbols[at] << PAIR | symbols[following]) if following < count else None
-        put(at, none if rank is None else rank * count + at)
-        if at:
-            left = before[at]
+        after[at] = right = after[gone]
+        before[right] = at
+        # Three pairs change: the merged one, the next, which starts here now, and the one before.
+        lowest[size + gone] = lowest[size + at] = none
+        if right < count:
+            rank = ranks.get(symbols[at] << PAIR | symbols[right])
+            if rank is not None:
+                lowest[size + at] = rank * count + at
+        if left >= 0:
             rank = ranks.get(symbols[left] << PAIR | symbols[at])
-            put(left, none if rank is None else rank * count + left)
+            lowest[size + left] = none if rank is None else rank * count + left
+        else:
+            left = at
+        first, middle, last = size + left >> 1, size + at >> 1, size + gone >> 1
+        while last:
+            for node in (last,) if first == last else (first, middle, last):
+                one, two = lowest[2 * node], lowest[2 * node + 1]
+                lowest[node] = one if one < two else two
+            first, middle, last = first >> 1, middle >> 1, last >> 1
     return [s for s in symbols if s >= 0]
 
 
@@ -102,35 +103,41 @@ class Subwords:
         self._special = {t["content"]: t["id"] for t in added}
         self._tokens = {i: t for t, i in (self._ids | self._special).items()}
         found = "|".join(re.escape(t) for t in sorted(self._special, key=len, reverse=True))
-        self._cut = re.compile(f"({found})") if found else None
-        # If words never hold white space, a text can be cut at blanks first.
-        self._blank = " " if self._drops_blanks() else None
-        self._word_ids = lru_cache(REMEMBERED)(self._encode_word)
-        self._stretch_ids = lru_cache(REMEMBERED)(self._encode_stretch)
-
-    def _drops_blanks(self) -> bool:
-        return self._words is not None and not self._words.pre_tokenize_str("  ") and [w for w, _ in self._words.pre_tokenize_str("a b . ! c")] == list("ab.!c")
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [self._ids.get(s) for s in (*word[:-1], word[-1] + self._end)]
-        if None in symbols:
-            symbols = [s for s in symbols if s is not None]
-        return array("i", merged(symbols, self._ranks, self._made)).tobytes()
-
-    def _encode_stretch(self, text: str) -> bytes:
-        text = self._normalizer.normalize_str(text) if self._normalizer else text
-        words = [w for w, _ in self._words.pre_tokenize_str(text)] if self._words else [text]
-        return b"".join([self._word_ids(w) for w in words if w])
+        self._special_tokens = re.compile(f"({found})")
+        # If words hold neither blanks nor both letters and stops, a text can be cut there first.
+        words = self._words.pre_tokenize_str(" a b. c,,d .! ") if self._words else []
+        self._apart = [w for w, _ in words] == ["a", "b", ".", "c", ",,", "d", ".!"]
+        letters = self._normalizer.normalize_str(ascii_letters) if self._normalizer else ascii_letters
+        whole = len(letters) == len(ascii_letters) and self._apart and len(self._words.pre_tokenize_str(letters)) == 1
+        # What each plain letter is normalized to, if a run of them is one word.
+        self._letters = str.maketrans(ascii_letters, letters) if whole else None
+        self._remembered = lru_cache(REMEMBERED)(self._ids_of)
+
+    def _ids_of(self, text: str) -> bytes:
+        """Ids of a text without special tokens, four bytes each."""
+        if self._letters and text.isascii() and text.isalpha():
+            words = [text.translate(self._letters)]
+        else:
+            text = self._normalizer.normalize_str(text) if self._normalizer else text
+            words = [w for w, _ in self._words.pre_tokenize_str(text)] if self._words else [text]
+        ids = array("i")
+        for word in filter(None, words):
+            symbols = [self._ids.get(s) for s in (*word[:-1], word[-1] + self._end)]
+            if None in symbols:
+                symbols = [s for s in symbols if s is not None]
+            ids.extend(merged(symbols, self._ranks, self._made))
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text; special tokens written in it count as such."""
-        parts = self._cut.split(text) if self._cut else [text]
         found = []
-        for i, part in enumerate(parts):
+        for i, part in enumerate(self._special_tokens.split(text) if self._special else [text]):
             if i % 2:
                 found.append(array("i", [self._special[part]]).tobytes())
+            elif self._apart:
+                found += map(self._remembered, STRETCH.findall(part))
             else:
-                found += map(self._stretch_ids, part.split(self._blank) if self._blank else [part])
+                found.append(self._ids_of(part))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -165,4 +172,5 @@ def subword_functions(vocabulary: str) -> tuple[Callable[[Column], Column], Call
         own = _subwords(definition)
         return pd.Series([own.decode(i) if i is not None else "" for i in ids], dtype=object)
 
-    return encode, decode
+    # Spark would otherwise encode again wherever the ids are used.
+    return encode.asNondeterministic(), decode

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from martsmith.llm.queries import document_subwords
 from martsmith.llm.subwords import PAIR, Subwords, merged, subword_functions
 
-PIECES = ["a", "b", "in", "the", " ", "  ", "\n", "\t", "é", "é", "İ", "ß", "Σ", "'s", "'", "'LL", "9", "²", "_", "日本", "😀", "\x00", "\x1c", "\x85", "\xa0", " ", "ﬁ", "<|endoftext|>", "<|startoftext|>", "<|"]
+PIECES = ["a", "b", "K", ".", ",", ",,", "\u0338", "in", "the", " ", "  ", "\n", "\t", "é", "é", "İ", "ß", "Σ", "'s", "'", "'LL", "9", "²", "_", "日本", "😀", "\x00", "\x1c", "\x85", "\xa0", " ", "ﬁ", "<|endoftext|>", "<|startoftext|>", "<|"]
 
 
 def vocabulary(name):
