@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output root for jobs that write (marts, processed tables, streams)")
     parser.add_argument("--database", help="SQL database to publish marts in")
     parser.add_argument("--marts", nargs="+", metavar="MART", help="marts to refresh (all by default)")
+    parser.add_argument("--processed", help="output root of the clean_* jobs, for reports to read cleaned tables from")
     parser.add_argument("--endpoint", help="address of an S3-compatible store for s3a:// folders")
     parser.add_argument("--save", help="write the job's result DataFrame here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not saving")
@@ -43,7 +44,11 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job)
     params = inspect.signature(fn).parameters
     kwargs = {}
-    for option, name, value in (("--database", "database", args.database), ("--marts", "only", args.marts)):
+    for option, name, value in (
+        ("--database", "database", args.database),
+        ("--marts", "only", args.marts),
+        ("--processed", "processed_root", args.processed),
+    ):
         if value is not None:
             if name not in params:
                 parser.error(f"{args.job} takes no {option}")

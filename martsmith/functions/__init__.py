@@ -12,7 +12,6 @@ from martsmith.functions.dates import (
 from martsmith.functions.measures import (
     approx_median,
     average,
-    average_days,
     category_counts,
     charged_price,
     count_where,
@@ -32,7 +31,6 @@ __all__ = [
     "approx_median",
     "as_date",
     "average",
-    "average_days",
     "calendar_day",
     "category_counts",
     "charged_price",

@@ -1,9 +1,10 @@
 """Aggregate column builders shared by the marts and reports.
 
-Money in these tables has at most two decimals.  Summing it as ``double``
-makes the last digits depend on row order, which changes with partitioning;
-the sums here therefore run in ``DECIMAL`` and are cast to ``double`` once at
-the end, so a result is the same on 8 cores or 8,000.  Products of money and
+Summing ``double`` values makes the last digits depend on row order, which
+changes with partitioning; the sums here therefore run in ``DECIMAL`` and are
+cast to ``double`` once at the end, so a result is the same on 8 cores or
+8,000.  Money has two decimals and rates such as 0.0625 a few more: values are
+summed exactly up to six decimals, and rounded to six beyond that.  Products of money and
 rates are rounded per row to the scale their exact value has (4 decimals for
 price times discount, 6 with tax) before the decimal sum.
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Median sketch accuracy: rank error is at most n / MEDIAN_ACCURACY.
 MEDIAN_ACCURACY = 10000
+# Decimals that sums and averages keep of every value.
+DECIMALS = 6
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +34,7 @@ def decimal_of(c: Column | str, scale: int = 2) -> Column:
     return _col(c).cast(f"decimal({18 + scale},{scale})")
 
 
-def total(c: Column | str, scale: int | None = 2) -> Column:
+def total(c: Column | str, scale: int | None = DECIMALS) -> Column:
     """Sum of non-NULL values as double, summed exactly at ``scale`` decimals.
 
     ``scale=None`` sums plain doubles.  NULL when there is no value.
@@ -42,14 +45,14 @@ def total(c: Column | str, scale: int | None = 2) -> Column:
     return F.sum(decimal_of(c, scale)).cast("double")
 
 
-def average(c: Column | str, scale: int | None = 2) -> Column:
+def average(c: Column | str, scale: int | None = DECIMALS) -> Column:
     """Average of non-NULL values: the exact decimal sum divided by their
     count in decimal (10 decimals), then cast to double, so identical values
     average to exactly that value.  NULL when there is no value."""
     c = _col(c)
     if scale is None:
         return F.avg(c)
-    return decimal_mean(F.sum(decimal_of(c, scale)), F.count(c))
+    return decimal_mean(F.sum(decimal_of(c, scale)), F.count(c), scale)
 
 
 def decimal_mean(decimal_sum: Column, count: Column, scale: int = 2) -> Column:
@@ -99,18 +102,13 @@ def lower_median(column: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def average_days(end: Column | str, start: Column | str) -> Column:
-    """Average signed calendar days from ``start`` to ``end``, skipping NULLs."""
-    return F.avg(F.datediff(_col(end), _col(start)))
-
-
 def single_value(c: Column | str) -> Column:
     """The one distinct non-NULL value of a group; NULL if none or several."""
     c = _col(c)
     return F.when(F.min(c) == F.max(c), F.min(c))
 
 
-def measure_profile(c: Column | str, suffix: str, scale: int | None = 2) -> list[Column]:
+def measure_profile(c: Column | str, suffix: str, scale: int | None = DECIMALS) -> list[Column]:
     """``avg_``, ``mean_`` (median), ``min_`` and ``max_`` of one measure."""
     c = _col(c)
     return [

@@ -3,8 +3,13 @@
 These are the entry points a scheduler or ``spark-submit`` wrapper calls.
 They read the raw tables, run one plan, and return the resulting DataFrame.
 Jobs whose purpose includes writing (marts, cleaned tables, loads, streams)
-also write; their default output goes to a new run folder on the session's
-shared storage (see :mod:`martsmith.runtime`) unless a root is given.
+also write.  Given no root, marts go to a lasting folder in the SQL warehouse,
+everything else to a new run folder on the session's shared storage (see
+:mod:`martsmith.runtime`).
+
+Reports clean the raw tables they read.  Given ``processed_root``, the output
+root of the ``clean_*`` jobs, they read the cleaned tables from there instead,
+which saves removing repeats over all columns in every report.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from martsmith.plans import quality as _quality
 from martsmith.plans import revenue as _revenue
 from martsmith.plans import sketches as _sketches
 from martsmith.plans import supply as _supply
-from martsmith.runtime import run_folder
+from martsmith.runtime import default_root, overlapping, run_folder
 from martsmith.sinks import marts as sink
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_TABLES, RawTables, stream_source
 from martsmith.streaming import events as _events
@@ -31,7 +36,7 @@ from martsmith.streaming import marts as _smarts
 
 
 def _mart_job(spark: SparkSession, raw_root: str, name: str, out_root: str | None, database: str) -> DataFrame:
-    out_root = out_root or run_folder(spark, "marts")
+    out_root = out_root or default_root(spark) + "/marts"
     table, _ = sink.build_and_publish(spark, sink.MARTS[name], RawTables(spark, raw_root), out_root, database)
     return table
 
@@ -69,7 +74,7 @@ def part_supply_report(spark: SparkSession, raw_root: str, out_root: str | None
 def refresh_marts(spark: SparkSession, raw_root: str, out_root: str | None = None,
                   database: str = sink.DEFAULT_DATABASE, only=None) -> DataFrame:
     """Rebuild, write and publish the chosen marts; one row per published mart."""
-    out_root = out_root or run_folder(spark, "marts")
+    out_root = out_root or default_root(spark) + "/marts"
     return sink.refresh_marts(spark, raw_root, out_root, database, only)
 
 
@@ -119,6 +124,8 @@ def write_processed(df: DataFrame, out_root: str, entity: str) -> DataFrame:
 
 def _clean_job(spark: SparkSession, raw_root: str, entity: str, out_root: str | None) -> DataFrame:
     out_root = out_root or run_folder(spark, "processed")
+    if overlapping(f"{out_root.rstrip('/')}/processed", raw_root):
+        raise ValueError(f"refusing to write {entity} into input folder {raw_root}")
     cleaned = _cleaning.CLEANERS[entity](RawTables(spark, raw_root).table(entity))
     return write_processed(cleaned, out_root, entity)
 
@@ -242,129 +249,132 @@ def customer_correction_audit(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 class _Clean:
-    """Cleaned views of the raw tables, built lazily per job."""
+    """Cleaned tables: read from the processed layer, or cleaned from the raw ones as a job uses them."""
 
-    def __init__(self, spark: SparkSession, raw_root: str):
+    def __init__(self, spark: SparkSession, raw_root: str, processed_root: str | None = None):
         self.raw = RawTables(spark, raw_root)
+        self.processed = processed_root and f"{processed_root.rstrip('/')}/processed"
 
     def __getattr__(self, entity: str) -> DataFrame:
-        if entity in _cleaning.CLEANERS:
-            return _cleaning.CLEANERS[entity](self.raw.table(entity))
-        raise AttributeError(entity)
+        if entity not in _cleaning.CLEANERS:
+            raise AttributeError(entity)
+        if self.processed:
+            return self.raw.spark.read.parquet(f"{self.processed}/{entity}")
+        return _cleaning.CLEANERS[entity](self.raw.table(entity))
 
 
-def order_net_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+def order_net_revenue(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per order: lines, gross value, net revenue and charged amount of cleaned lines."""
-    return _revenue.order_net_revenue(_Clean(spark, raw_root).lineitem)
+    return _revenue.order_net_revenue(_Clean(spark, raw_root, processed_root).lineitem)
 
 
-def pricing_summary_by_flag_status(spark: SparkSession, raw_root: str, cutoff: str = "1998-09-02") -> DataFrame:
+def pricing_summary_by_flag_status(spark: SparkSession, raw_root: str, cutoff: str = "1998-09-02", processed_root: str | None = None) -> DataFrame:
     """Quantities, prices, discounts and charges per return flag and line status."""
-    return _revenue.pricing_summary_by_flag_status(_Clean(spark, raw_root).lineitem, cutoff)
+    return _revenue.pricing_summary_by_flag_status(_Clean(spark, raw_root, processed_root).lineitem, cutoff)
 
 
-def monthly_shipments_by_mode(spark: SparkSession, raw_root: str) -> DataFrame:
+def monthly_shipments_by_mode(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per ship month and mode: lines, quantity, delivery days and late lines."""
-    return _revenue.monthly_shipments_by_mode(_Clean(spark, raw_root).lineitem)
+    return _revenue.monthly_shipments_by_mode(_Clean(spark, raw_root, processed_root).lineitem)
 
 
-def nation_yearly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+def nation_yearly_revenue(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Net revenue, lines and orders per customer nation and order year."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.nation_yearly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
 
 
-def running_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+def running_monthly_revenue(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per customer nation: monthly net revenue and its running total."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.running_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation)
 
 
-def yearly_region_growth(spark: SparkSession, raw_root: str) -> DataFrame:
+def yearly_region_growth(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per customer region: yearly net revenue and growth on the year before."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.yearly_region_growth(c.lineitem, c.orders, c.customer, c.raw.nation, c.raw.region)
 
 
-def supplier_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+def supplier_monthly_revenue(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per supplier and ship month: lines and net revenue."""
-    return _revenue.supplier_monthly_revenue(_Clean(spark, raw_root).lineitem)
+    return _revenue.supplier_monthly_revenue(_Clean(spark, raw_root, processed_root).lineitem)
 
 
-def nation_trade_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
+def nation_trade_matrix(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Net revenue from each supplier nation to each customer nation per order year."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.nation_trade_matrix(c.lineitem, c.orders, c.customer, c.supplier, c.raw.nation)
 
 
-def promo_revenue_share(spark: SparkSession, raw_root: str) -> DataFrame:
+def promo_revenue_share(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per ship month: total and promotional net revenue and the promotional share."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.promo_revenue_share(c.lineitem, c.part)
 
 
-def discount_cost_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+def discount_cost_by_month(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per ship month and discount rate: lines, revenue given away and gross value."""
-    return _revenue.discount_cost_by_month(_Clean(spark, raw_root).lineitem)
+    return _revenue.discount_cost_by_month(_Clean(spark, raw_root, processed_root).lineitem)
 
 
-def return_rate_by_part_type(spark: SparkSession, raw_root: str) -> DataFrame:
+def return_rate_by_part_type(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per part type: received lines, returned lines and the return rate."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.return_rate_by_part_type(c.lineitem, c.part)
 
 
-def late_delivery_by_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
+def late_delivery_by_supplier(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per supplier: lines with commit and receipt dates, late lines and days late."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.late_delivery_by_supplier(c.lineitem, c.supplier, c.raw.nation)
 
 
-def ship_mode_late_priority(spark: SparkSession, raw_root: str) -> DataFrame:
+def ship_mode_late_priority(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per ship mode and receipt year: late lines of urgent/high orders and of others."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _revenue.ship_mode_late_priority(c.lineitem, c.orders)
 
 
-def top_parts_by_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_parts_by_revenue(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """The twenty parts with the highest net revenue."""
-    return _revenue.top_parts_by_revenue(_Clean(spark, raw_root).lineitem)
+    return _revenue.top_parts_by_revenue(_Clean(spark, raw_root, processed_root).lineitem)
 
 
-def customer_order_history(spark: SparkSession, raw_root: str) -> DataFrame:
+def customer_order_history(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per customer: orders, first and last order date, total and average value."""
-    return _customers.customer_order_history(_Clean(spark, raw_root).orders)
+    return _customers.customer_order_history(_Clean(spark, raw_root, processed_root).orders)
 
 
-def customer_rfm_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 of every ordering customer."""
-    return _customers.customer_rfm_scores(_Clean(spark, raw_root).orders)
+    return _customers.customer_rfm_scores(_Clean(spark, raw_root, processed_root).orders)
 
 
-def customer_order_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+def customer_order_gaps(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """For every order: the same customer's previous order and the days since it."""
-    return _customers.customer_order_gaps(_Clean(spark, raw_root).orders)
+    return _customers.customer_order_gaps(_Clean(spark, raw_root, processed_root).orders)
 
 
-def top_customers_by_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_customers_by_nation(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """The ten customers with the highest total order value in each nation."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _customers.top_customers_by_nation(c.orders, c.customer, c.raw.nation)
 
 
-def balance_deciles_by_segment(spark: SparkSession, raw_root: str) -> DataFrame:
+def balance_deciles_by_segment(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Exact account-balance deciles of customers per market segment."""
-    return _customers.balance_deciles_by_segment(_Clean(spark, raw_root).customer)
+    return _customers.balance_deciles_by_segment(_Clean(spark, raw_root, processed_root).customer)
 
 
-def order_priority_monthly_share(spark: SparkSession, raw_root: str) -> DataFrame:
+def order_priority_monthly_share(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per order month: orders and their share at each priority."""
-    return _customers.order_priority_monthly_share(_Clean(spark, raw_root).orders)
+    return _customers.order_priority_monthly_share(_Clean(spark, raw_root, processed_root).orders)
 
 
-def segment_priority_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+def segment_priority_cube(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Orders and value for every segment and priority combination and subtotal."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _customers.segment_priority_cube(c.orders, c.customer)
 
 
@@ -374,37 +384,37 @@ def monthly_orders_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
     return _customers.monthly_orders_rollup(raw.orders, raw.customer, raw.nation)
 
 
-def supplier_rank_in_nation(spark: SparkSession, raw_root: str) -> DataFrame:
+def supplier_rank_in_nation(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Dense rank of suppliers by account balance within their nation."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _customers.supplier_rank_in_nation(c.supplier, c.raw.nation)
 
 
-def cheapest_supplier_per_part(spark: SparkSession, raw_root: str) -> DataFrame:
+def cheapest_supplier_per_part(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """For each part, the suppliers offering it at the lowest supply cost."""
-    return _supply.cheapest_supplier_per_part(_Clean(spark, raw_root).partsupp)
+    return _supply.cheapest_supplier_per_part(_Clean(spark, raw_root, processed_root).partsupp)
 
 
-def part_margin_by_type(spark: SparkSession, raw_root: str) -> DataFrame:
+def part_margin_by_type(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per part type: offers, average retail price, supply cost and margin."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _supply.part_margin_by_type(c.partsupp, c.part)
 
 
-def supplier_stock_value(spark: SparkSession, raw_root: str) -> DataFrame:
+def supplier_stock_value(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Per supplier: offers, distinct parts and stock value at supply cost."""
-    return _supply.supplier_stock_value(_Clean(spark, raw_root).partsupp)
+    return _supply.supplier_stock_value(_Clean(spark, raw_root, processed_root).partsupp)
 
 
-def important_stock_parts(spark: SparkSession, raw_root: str, fraction: float = 0.001) -> DataFrame:
+def important_stock_parts(spark: SparkSession, raw_root: str, fraction: float = 0.001, processed_root: str | None = None) -> DataFrame:
     """Per supplier nation, parts holding more than ``fraction`` of its stock value."""
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return _supply.important_stock_parts(c.partsupp, c.supplier, c.raw.nation, fraction)
 
 
-def supply_network_components(spark: SparkSession, raw_root: str) -> DataFrame:
+def supply_network_components(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Connected supplier networks: suppliers linked through common parts."""
-    return _supply.supply_network_components(_Clean(spark, raw_root).partsupp)
+    return _supply.supply_network_components(_Clean(spark, raw_root, processed_root).partsupp)
 
 
 def order_size_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -413,9 +423,9 @@ def order_size_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
     return _supply.order_size_distribution(raw.orders, raw.lineitem)
 
 
-def frequent_part_pairs(spark: SparkSession, raw_root: str, min_orders: int = 3) -> DataFrame:
+def frequent_part_pairs(spark: SparkSession, raw_root: str, min_orders: int = 3, processed_root: str | None = None) -> DataFrame:
     """Pairs of parts bought together in at least ``min_orders`` orders."""
-    return _supply.frequent_part_pairs(_Clean(spark, raw_root).lineitem, min_orders)
+    return _supply.frequent_part_pairs(_Clean(spark, raw_root, processed_root).lineitem, min_orders)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -423,9 +433,9 @@ def approx_distinct_customers_by_month(spark: SparkSession, raw_root: str) -> Da
     return _sketches.approx_distinct_customers_by_month(RawTables(spark, raw_root).orders)
 
 
-def approx_order_price_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+def approx_order_price_quantiles(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Approximate quartiles and upper percentiles of order price per priority."""
-    return _sketches.approx_order_price_quantiles(_Clean(spark, raw_root).orders)
+    return _sketches.approx_order_price_quantiles(_Clean(spark, raw_root, processed_root).orders)
 
 
 def heavy_hitter_suppliers(spark: SparkSession, raw_root: str, share: float = 0.01) -> DataFrame:
@@ -433,9 +443,9 @@ def heavy_hitter_suppliers(spark: SparkSession, raw_root: str, share: float = 0.
     return _sketches.heavy_hitter_suppliers(RawTables(spark, raw_root).lineitem, share)
 
 
-def sampled_revenue_estimate(spark: SparkSession, raw_root: str) -> DataFrame:
+def sampled_revenue_estimate(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Yearly net revenue estimated from a one percent sample of lines."""
-    return _sketches.sampled_revenue_estimate(_Clean(spark, raw_root).lineitem)
+    return _sketches.sampled_revenue_estimate(_Clean(spark, raw_root, processed_root).lineitem)
 
 
 def approx_distinct_parts_per_supplier(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -520,35 +530,35 @@ def load_staging_and_core(
 # ---------------------------------------------------------------- models
 
 
-def customer_spend_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
+def customer_spend_clusters(spark: SparkSession, raw_root: str, processed_root: str | None = None) -> DataFrame:
     """Four spending clusters of ordering customers."""
     from martsmith.plans.models import customer_spend_clusters as clusters
 
-    return clusters(_Clean(spark, raw_root).orders)
+    return clusters(_Clean(spark, raw_root, processed_root).orders)
 
 
-def return_risk_model(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
+def return_risk_model(spark: SparkSession, raw_root: str, model_path: str | None = None, processed_root: str | None = None) -> DataFrame:
     """Fit, save and evaluate the line return-risk model."""
     from martsmith.plans.models import return_risk_model as fit
 
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return fit(c.lineitem, c.part, model_path or run_folder(spark, "models") + "/return_risk")
 
 
-def late_delivery_model(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
+def late_delivery_model(spark: SparkSession, raw_root: str, model_path: str | None = None, processed_root: str | None = None) -> DataFrame:
     """Fit, save and evaluate the late-delivery model."""
     from martsmith.plans.models import late_delivery_model as fit
 
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     return fit(c.lineitem, c.orders, model_path or run_folder(spark, "models") + "/late_delivery")
 
 
-def monthly_revenue_forecast(spark: SparkSession, raw_root: str, horizon: int = 3) -> DataFrame:
+def monthly_revenue_forecast(spark: SparkSession, raw_root: str, horizon: int = 3, processed_root: str | None = None) -> DataFrame:
     """Per customer nation, net revenue forecast for the next months."""
     from martsmith.plans.models import monthly_revenue_forecast as forecast
     from martsmith.plans.models import nation_monthly_revenue
 
-    c = _Clean(spark, raw_root)
+    c = _Clean(spark, raw_root, processed_root)
     last_day = c.orders.agg(F.max("o_orderdate").cast("date")).first()[0]
     return forecast(nation_monthly_revenue(c.lineitem, c.orders, c.customer, c.raw.nation), last_day, horizon)
 

@@ -10,8 +10,10 @@ Every run gets a new sub-folder, so a run never deletes another run's files.
 
 from __future__ import annotations
 
+import posixpath
 import time
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +28,34 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def default_root(spark: SparkSession) -> str:
+    """Where results go that outlive the run and were given no folder: next to the SQL tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martsmith"
+
+
+def overlapping(path: str, other: str) -> bool:
+    """Whether one folder is, or lies in, the other.
+
+    A folder written without its scheme or store may be the same as one with
+    them, so only the parts that both name tell them apart.
+    """
+    own, others = urlsplit(path), urlsplit(other)
+    for a, b in ((own.scheme, others.scheme), (own.netloc, others.netloc)):
+        a, b = ("s3" if x in ("s3a", "s3n") else x for x in (a, b))
+        if a and b and a != b:
+            return False
+    first, second = (posixpath.normpath("/" + p.path.strip("/")).rstrip("/") + "/" for p in (own, others))
+    return first.startswith(second) or second.startswith(first)
+
+
+def version() -> str:
+    """A new, unique folder name that starts with the time."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under :func:`shared_root` for one run of ``label``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_root(spark)}/martsmith/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/martsmith/{label}/{version()}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

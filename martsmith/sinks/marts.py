@@ -1,19 +1,18 @@
 """Writing marts as Parquet folders and publishing them as SQL tables.
 
-A mart is written by replacing its whole folder, then published as an
-unmanaged table over that folder: dropping the table keeps the files and
-recreating it picks up the new ones.  ``refresh_marts`` rebuilds several
-marts in one batch job; a mart is published only after its own write
-succeeded, and one failing mart does not stop the others.
-
-Overwriting a folder deletes its previous files before the new ones are
-committed, so a failed write leaves the folder empty until the next run; a
-rerun repairs it.  A mart is never written to a folder that is also an input.
+Every run writes a mart to a new folder of its own, below the mart's folder.  Once
+it is complete, the mart's SQL table is pointed at it in one step.  A run that
+stops before that leaves the table and its files as they were, and a rerun
+repairs it.  Former versions stay for readers that still use them, until
+someone removes them.
+
+``refresh_marts`` rebuilds several marts in one batch job; one failing mart does
+not stop the others.  A mart is never written to a folder that is also an input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 from martsmith.schemas import schema_of
 
 from martsmith.plans import marts as reports
+from martsmith.runtime import overlapping, version
 from martsmith.sources.tables import RawTables
 
 
@@ -130,7 +130,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_mart(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
-    """Replace the folder at ``path`` with ``df`` as Parquet, globally sorted
+    """Write ``df`` as Parquet to the new folder ``path``, globally sorted
     by ``sort_by`` (NULLs first) when given, so files follow key order.
 
     Returns the rows written, counted by an observation on the write itself
@@ -138,7 +138,7 @@ def write_mart(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     """
     out = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by]) if sort_by else df
     written = Observation()
-    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    out.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(written.get["rows"])
 
 
@@ -157,27 +157,24 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def publish_mart(
     spark: SparkSession, table: str, path: str, schema: T.StructType, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
-    """(Re)create ``database.table`` over the Parquet folder ``path``.
+    """Point ``database.table`` at the Parquet folder ``path``.
 
-    Repeatable: the previous definition is dropped (its files stay) and the
-    new one reads the folder's current files.
+    A table that exists with these columns switches in one step; its former
+    files stay.  One with other columns is dropped and created anew.
     """
-    columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
+    name = f"`{database}`.`{table}`"
     location = path.replace("'", "\\'")
     ensure_database(spark, database)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(
-        f"CREATE TABLE `{database}`.`{table}` ({columns}) USING parquet LOCATION '{location}'"
-    )
-    return spark.table(f"`{database}`.`{table}`")
-
-
-def _inside(path: str, roots: Iterable[str]) -> bool:
-    norm = path.rstrip("/") + "/"
-    return any(
-        norm.startswith(r.rstrip("/") + "/") or (r.rstrip("/") + "/").startswith(norm)
-        for r in roots
-    )
+    if spark.catalog.tableExists(name):
+        known = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+        if known == [(f.name, f.dataType) for f in schema.fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
 
 
 def build_and_publish(
@@ -187,9 +184,9 @@ def build_and_publish(
     out_root: str,
     database: str = DEFAULT_DATABASE,
 ) -> tuple[DataFrame, int]:
-    """Compute one mart, write its folder, publish its table; return (table, rows)."""
-    path = f"{out_root.rstrip('/')}/{spec.folder}"
-    if _inside(path, [raw.root]):
+    """Compute one mart, write its new version, publish it; return (table, rows)."""
+    path = f"{out_root.rstrip('/')}/{spec.folder}/{version()}"
+    if overlapping(path, raw.root):
         raise ValueError(f"refusing to write mart {spec.name} into input folder {raw.root}")
     ensure_database(spark, database, f"{out_root.rstrip('/')}/{database}.db")
     report = conform(spec.build(raw), spec.schema)
@@ -217,8 +214,7 @@ def refresh_marts(
 ) -> DataFrame:
     """Rebuild the chosen marts (default all five) from raw tables.
 
-    For each mart: compute, write its folder (replacing the last one), and
-    publish its table.  Returns one row per published mart with the rows
+    For each mart: compute, write a new version, and point its table at it.  Returns one row per published mart with the rows
     written.  Every chosen mart is attempted; if any failed, raises
     :class:`MartRefreshError` naming them after the others are published.
 
@@ -230,7 +226,7 @@ def refresh_marts(
     if unknown:
         raise ValueError(f"unknown marts: {unknown}")
     raw = RawTables(spark, raw_root)
-    if not _inside(out_root, [raw_root]):
+    if not overlapping(out_root, raw_root):
         ensure_database(spark, database, f"{out_root.rstrip('/')}/{database}.db")
 
     def attempt(name: str):

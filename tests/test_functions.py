@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martsmith.functions.dates import text_date
+from martsmith.functions.measures import average, total
 from martsmith.functions.text import code, trimmed
 
 DAY = re.compile(r"^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$", re.ASCII)
@@ -66,3 +67,10 @@ def test_trim_and_code_match_python(spark, values):
     rows = df.select(trimmed("s").alias("t"), code("s").alias("c")).collect()
     assert [r.t for r in rows] == [python_trimmed(v) for v in values]
     assert [r.c for r in rows] == [python_code(v) for v in values]
+
+
+def test_rates_of_more_than_two_decimals_are_not_rounded(spark):
+    rates = spark.createDataFrame([(0.0625,), (0.0625,), (0.1,), (None,)], "rate double")
+    sums = rates.select(total("rate"), average("rate")).first()
+    assert sums[0] == 0.225 and sums[1] == 0.075
+    assert rates.where("rate < 0.1").select(average("rate")).first()[0] == 0.0625
