@@ -76,15 +76,17 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lang", size: int = 400, documents: int = 4000) -> Profiles:
     """Profiles of every language named in ``labelled``.
 
-    At most about ``documents`` documents of a language are read, chosen by a
-    hash of their text; rows without text or language are left out.
+    About ``documents`` different texts of a language are read at most, chosen by
+    their hash, and copies count once; rows without text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text IS NOT NULL AND language IS NOT NULL")
-    found = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}  # one row per language
+    rows = rows.withColumn("hash", F.xxhash64("text", F.lit("profile")))
+    texts = rows.groupBy("language").agg(F.approx_count_distinct("hash", 0.01).alias("texts"))
+    found = {r["language"]: r["texts"] for r in texts.collect()}  # one row per language
     if not found:
         return Profiles({}, size)
     share = F.create_map(*[F.lit(x) for name, n in found.items() for x in (name, min(1.0, documents / n))])
-    chosen = F.pmod(F.xxhash64("text", F.lit("profile")), F.lit(1 << 30)) < F.element_at(share, F.col("language")) * (1 << 30)
+    chosen = F.pmod("hash", F.lit(1 << 30)) < F.element_at(share, F.col("language")) * (1 << 30)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,7 +94,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
                 grams, counts = ngram_counts("\n".join(texts))
                 yield pd.DataFrame({"language": name, "gram": grams, "count": counts})
 
-    counts = rows.where(chosen).select("language", "text").mapInPandas(count, "language string, gram bigint, count bigint")
+    counts = rows.where(chosen).dropDuplicates(["language", "hash"]).select("language", "text").mapInPandas(count, "language string, gram bigint, count bigint")
     counts = counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "gram"))
     ranked: dict[str, list[int]] = {name: [] for name in found}

@@ -126,28 +126,42 @@ def highest_entropy(value: Column, alphabet: str, window: int) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window`` characters of ``value``.
 
     One pass: each step takes one character out of the counts and one in, and
-    adjusts the sum of ``c * log2(c)`` by these two.
+    adjusts the sum of ``c * log2(c)`` by these two.  Characters are looked up in the
+    alphabet once, and many counts share one number, so a step costs the same in a
+    value of any length.
     """
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
-
-    def place(character: Column) -> Column:
-        return F.instr(F.lit(alphabet), character)
-
-    def step(state: Column, i: Column) -> Column:
-        into, out = place(F.substring(value, i, F.lit(1))), place(F.substring(value, i - window, F.lit(1)))
-        out = F.when(i > window, out).otherwise(0)
-        more, less = F.get(state["counts"], into - 1), F.get(state["counts"], out - 1)
-        moved = into != out
-        total = state["total"] + F.when(moved, F.get(weight, more + 1) - F.get(weight, more)).otherwise(0.0)
-        total = total + F.when(moved & (out > 0), F.get(weight, less - 1) - F.get(weight, less)).otherwise(0.0)
-        counts = F.transform(state["counts"], lambda c, k: c + F.when(k == into - 1, 1).otherwise(0) - F.when(k == out - 1, 1).otherwise(0))
-        lowest = F.when(i >= window, F.least(state["lowest"], total)).otherwise(state["lowest"])
-        return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(window * math.log2(window)).alias("lowest")
-    )
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: F.lit(math.log2(window)) - s["lowest"] / window)
+    bits = window.bit_length()
+    shared = 62 // bits
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+
+    def highest(places: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            into, out = F.get(places, i), F.get(places, i - window)
+            first = i < window
+
+            def count(place: Column) -> Column:
+                number = F.get(state["counts"], F.floor(place / shared).cast("int"))
+                return F.call_function("shiftright", number, place % shared * bits).bitwiseAND((1 << bits) - 1).cast("int")
+
+            def amount(place: Column, number: Column) -> Column:
+                return F.when(F.floor(place / shared) == number, F.call_function("shiftleft", one, place % shared * bits)).otherwise(none)
+
+            more, less = count(into), count(out)
+            total = state["total"] + F.get(weight, more + 1) - F.get(weight, more)
+            total = F.when(first, total).when(into == out, state["total"]).otherwise(total + F.get(weight, less - 1) - F.get(weight, less))
+            counts = F.transform(state["counts"], lambda c, k: c + amount(into, k) - F.when(first, none).otherwise(amount(out, k)))
+            lowest = F.when(i >= window - 1, F.least(state["lowest"], total)).otherwise(state["lowest"])
+            return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+
+        start = F.struct(
+            F.array_repeat(none, -(-len(alphabet) // shared)).alias("counts"), F.lit(0.0).alias("total"), F.lit(window * math.log2(window)).alias("lowest")
+        )
+        return F.aggregate(F.sequence(F.lit(0), F.size(places) - 1), start, step, lambda s: F.lit(math.log2(window)) - s["lowest"] / window)
+
+    places = F.transform(F.split(value, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
+    # Inside a function, the looked-up places are a value; outside, they would be looked up at every step.
+    return F.get(F.transform(F.array(places), highest), 0)
 
 
 def _looks_random(c: CharacterClass, allowed: tuple[str, ...]) -> Callable[[Column], Column]:

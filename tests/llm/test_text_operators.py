@@ -76,6 +76,15 @@ def test_entropy_is_that_of_the_best_window(spark):
         assert r.bits == pytest.approx(plain(r.v), abs=1e-9)
 
 
+def test_very_long_random_runs_are_scanned_whole(spark):
+    # A made-up file of random characters in the middle of a text.
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    run = "".join(letters[np.random.default_rng(1).integers(0, 62, 1_000_000)])
+    docs = spark.createDataFrame([(1, f"see {run} above")], "doc_id long, text string")
+    (span,) = scan_secrets(docs).first().secrets
+    assert (span.kind, span.start, span.end, span.value) == ("random_base64", 4, 1_000_004, run)
+
+
 def plain_contamination(docs, items):
     def words(text):
         small = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -134,6 +143,14 @@ def test_language_of_odd_texts(spark):
     assert {r.found.language for r in texts.select(predict_language(F.col("text"), nothing).alias("found")).collect()} == {"und"}
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    texts = {"en": "the cat and the dog", "de": "der Hund und die Katze", "fr": "le chat et le chien", "es": "el perro y el gato"}
+    docs = spark.createDataFrame([(t, name) for name, t in texts.items() for _ in range(20)], "text string, lang string")
+    profiles = learn_profiles(docs, documents=5)
+    found = docs.distinct().select("lang", predict_language(F.col("text"), profiles).alias("found")).collect()
+    assert {r.lang: r.found.language for r in found} == {name: name for name in texts}
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up insults in made-up prose.
     rng = np.random.default_rng(5)
