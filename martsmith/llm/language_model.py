@@ -28,6 +28,8 @@ from martsmith.runtime import stored
 BLOCK_WORDS = 1 << 20
 #: N-grams that one task adds up, about.
 PART_GRAMS = 1 << 22
+#: An n-gram's hash is so many bits wider than their number asks for: one in a million shares its hash with another.
+SPARE_BITS = 20
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -50,7 +52,10 @@ def _bytes_apart(values: np.ndarray) -> bytes:
 
 
 def _pack(docs: DataFrame) -> DataFrame:
-    """Blocks of documents: their ids and lengths, the hashes of their distinct words, and the words as places in that list."""
+    """Blocks of documents: their ids and lengths, the hashes of their distinct words with counts, and all words as ranks.
+
+    The most frequent word has rank 0, so most ranks are small and compress well.
+    """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 33
@@ -60,9 +65,10 @@ def _pack(docs: DataFrame) -> DataFrame:
         def row() -> pd.DataFrame:
             lengths = [len(t) for t in texts]
             hashes = np.fromiter((xxhash.xxh64_intdigest(w) for t in texts for w in t), np.uint64, sum(lengths))
-            words, places = np.unique(hashes, return_inverse=True)
-            data = [block, ids, lengths, squeeze(words), _bytes_apart(places.astype("<i4"))]
-            return pd.DataFrame([data], columns=["block", "doc_ids", "lengths", "words", "places"])
+            words, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            ranks = np.argsort(np.argsort(-counts, kind="stable"))[places]
+            data = [block, ids, lengths, squeeze(words), _bytes_apart(counts.astype("<i4")), _bytes_apart(ranks.astype("<i4"))]
+            return pd.DataFrame([data], columns=["block", "doc_ids", "lengths", "words", "counts", "ranks"])
 
         size = 0
         for batch in batches:
@@ -76,19 +82,27 @@ def _pack(docs: DataFrame) -> DataFrame:
         if ids:
             yield row()
 
-    return docs.mapInPandas(pack, "block bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, places binary")
+    return docs.mapInPandas(pack, "block bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, counts binary, ranks binary")
+
+
+def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's lengths, its distinct words, and each word's place among them."""
+    by_rank = np.argsort(-expand(row.counts, "<i4", sums=False), kind="stable")
+    return np.asarray(row.lengths, np.int64), expand(row.words), by_rank[expand(row.ranks, "<i4", sums=False)]
 
 
-def _grams(words: np.ndarray, places: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(words: np.ndarray, places: np.ndarray, order: int, bits: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length: the distinct n-grams of a block, sorted, and the n-gram that starts at each word.
 
     An n-gram that runs into the next document belongs to none and is skipped by the caller.
+    Of the hashes of several words, the upper ``bits`` count.
     """
+    lower = np.uint64((1 << (64 - bits)) - 1)
     found = words[places]
     yield words, places
     for length in range(2, order + 1):
         found = (found[:-1] * MIX[0] ^ words[places[length - 1 :]]) * MIX[1]
-        yield np.unique(found, return_inverse=True)
+        yield np.unique(found & ~lower, return_inverse=True)
 
 
 def _inside(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +120,7 @@ def _part(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def backoff_scores(
-    lengths: np.ndarray, words: np.ndarray, places: np.ndarray, totals: list[np.ndarray], corpus: int, backoff: float
+    lengths: np.ndarray, words: np.ndarray, places: np.ndarray, totals: list[np.ndarray], corpus: int, backoff: float, bits: int = 64
 ) -> np.ndarray:
     """Per document of a block, the sum of its words' log scores.
 
@@ -117,7 +131,7 @@ def backoff_scores(
     docs = np.repeat(np.arange(len(lengths)), lengths)
     # A word that no other document has counts as half an occurrence.
     scores, context = np.zeros(len(places)), None
-    for size, (total, (_, at)) in enumerate(zip(totals, _grams(words, places, len(totals)), strict=True), 1):
+    for size, (total, (_, at)) in enumerate(zip(totals, _grams(words, places, len(totals), bits), strict=True), 1):
         inside, own = _inside(lengths, size)
         _, pair, count = np.unique((own * (len(total) + 1) + at)[inside], return_inverse=True, return_counts=True)
         others = np.zeros(len(at))
@@ -151,12 +165,13 @@ def score_documents(
     size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x)
     corpus = blocks.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     parts = max(1, -(-corpus // PART_GRAMS))
+    bits = min(64, (corpus * order).bit_length() + SPARE_BITS)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                lengths, words, places = np.asarray(row.lengths, np.int64), expand(row.words), expand(row.places, "<i4", sums=False)
-                for length, (grams, at) in enumerate(_grams(words, places, order), 1):
+                lengths, words, places = _unpack(row)
+                for length, (grams, at) in enumerate(_grams(words, places, order, bits), 1):
                     counts = np.bincount(at[_inside(lengths, length)[0]], minlength=len(grams)).astype("<i4")
                     cut = _part(grams, parts)
                     some = np.flatnonzero(np.diff(cut))
@@ -181,13 +196,12 @@ def score_documents(
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                lengths = np.asarray(row.lengths, np.int64)
+                lengths, words, places = _unpack(row)
                 answers: list[list[np.ndarray]] = [[] for _ in range(order)]
                 for a in row.answers:
                     answers[a["length"] - 1].append(expand(a["totals"], "<i8", sums=False))
                 totals = [np.concatenate(a) if a else np.zeros(0, np.int64) for a in answers]
-                words, places = expand(row.words), expand(row.places, "<i4", sums=False)
-                sums = backoff_scores(lengths, words, places, totals, corpus, backoff) if len(places) else np.zeros(len(lengths))
+                sums = backoff_scores(lengths, words, places, totals, corpus, backoff, bits) if len(places) else np.zeros(len(lengths))
                 yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_words": lengths, "log_score": sums})
 
     asked = blocks.mapInPandas(ask, "length int, part bigint, block bigint, grams binary, counts binary")
