@@ -9,6 +9,8 @@ true cosine.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -47,65 +49,22 @@ def _usable(vector: str) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 5,
-    vec_id: str = "vec_id",
-    vector: str = "embedding",
-    pivots: int = 128,
-    order_length: int = 32,
-    posted: int = 8,
-    opened: int = 32,
-    reranked: float = 0.3,
-    file_size: int = 8192,
-) -> DataFrame:
-    """The ``k`` nearest rows of ``vectors`` for every row of ``queries``.
-
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
-    cosine; ties go to the smaller id.  A row with the query's own id is no
-    candidate.  The pivots are a sample of ``pivots`` vectors; every vector is
-    posted in the files of its ``posted`` nearest.  A query searches ``opened``
-    files and compares the share ``reranked`` of each exactly, so a true neighbour
-    can be missed.  The defaults find over nine in ten even among vectors without
-    any clusters; clustered ones need less, and more pivots make files shorter.
-
-    Vectors that are NULL, all zero, or hold NULL or non-finite components take
-    no part, and neither do those of another length than the sample's commonest.
-    Equal vectors are indexed once, with the ``k + 1`` smallest of their ids, which
-    is all that a result can hold.  Rows without an id are left out.
-    """
-    spark = vectors.sparkSession
-
-    def clean(df: DataFrame) -> DataFrame:
-        df = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
-        return df.where(F.col("vec_id").isNotNull() & _usable("vector")).withColumn("key", F.xxhash64("vector"))
-
-    nth = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
-    known = clean(vectors).distinct().withColumn("nth", nth).where(F.col("nth") <= k + 1)
-    known = known.groupBy("key").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
-    known = stored(known, "vectors")
-    asked = stored(clean(queries).select("vec_id", "key", "vector").distinct(), "queries")
-
-    sample = known.orderBy(F.xxhash64("key")).limit(pivots).select("vector").toPandas()["vector"]
-    result = "query_id bigint, rank int, vec_id bigint, score double"
-    if not len(sample):
-        return spark.createDataFrame([], result)
-    width = int(sample.map(len).mode().iloc[0])
-    centres = _matrix(sample[sample.map(len) == width])
+def _found(known: DataFrame, asked: DataFrame, k: int, pivots: int, order_length: int, posted: int, opened: int, reranked: float, file_size: int) -> DataFrame:
+    """Near pairs of vectors of one length: the query's ``key``, and ``vec_id`` and ``score`` of what its files hold."""
+    # As many vectors as there are pivots, which grow with the square root of the table.
+    centres = _matrix(known.orderBy(F.xxhash64("key")).limit(pivots).select("vector").toPandas()["vector"])
     centres /= _norms(centres)[:, None]
     length = min(order_length, len(centres))
 
     @F.pandas_udf("array<int>")
     def nearest_pivots(column: pd.Series) -> pd.Series:
         near = -(_matrix(column) @ centres.T)
-        first = np.argpartition(near, length - 1, axis=1)[:, :length]
+        first = np.argpartition(near, length - 1, axis=1)[:, :length] if near.size else np.zeros((0, length), int)
         order = np.take_along_axis(first, np.lexsort((first, np.take_along_axis(near, first, axis=1))), axis=1)
         return pd.Series(list(order.astype(np.int32)))
 
     def posts(df: DataFrame, files: int) -> DataFrame:
-        df = df.where(F.size("vector") == width).withColumn("order", nearest_pivots("vector"))
-        return df.withColumn("pivot", F.explode(F.slice("order", 1, files)))
+        return df.withColumn("order", nearest_pivots("vector")).withColumn("pivot", F.explode(F.slice("order", 1, files)))
 
     index = stored(posts(known, posted), "postings")
     # One short row per pivot; long files are searched in parts.
@@ -130,7 +89,54 @@ def nearest_vectors(
                 found += [(key, int(i), float(scores[n])) for n in near for i in ids[best[n]]]
         return pd.DataFrame(found, columns=["key", "vec_id", "score"]).astype({"key": "int64", "vec_id": "int64", "score": "float64"})
 
-    pairs = wanted.groupBy("pivot", "part").cogroup(index.groupBy("pivot", "part")).applyInPandas(search, "key bigint, vec_id bigint, score double")
+    return wanted.groupBy("pivot", "part").cogroup(index.groupBy("pivot", "part")).applyInPandas(search, "key bigint, vec_id bigint, score double")
+
+
+def nearest_vectors(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    pivots: float = 4.0,
+    order_length: int = 48,
+    posted: int = 8,
+    opened: int = 48,
+    reranked: float = 0.3,
+    file_size: int = 8192,
+) -> DataFrame:
+    """The ``k`` nearest rows of ``vectors`` for every row of ``queries``.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
+    cosine; ties go to the smaller id.  A row with the query's own id is no
+    candidate.  The pivots are a sample of the vectors, ``pivots`` times the square
+    root of their number; every vector is posted in the files of its ``posted``
+    nearest.  A query searches ``opened`` files and compares the share ``reranked`` of
+    each exactly, so the work of a query grows with the square root of the
+    table, and a true neighbour can be missed.  The defaults find over nine in ten
+    even among vectors without clear clusters; opening more files finds more.
+
+    Vectors that are NULL, all zero, or hold NULL or non-finite components take
+    no part.  Vectors of each length are searched among themselves.
+    Equal vectors are indexed once, with the ``k + 1`` smallest of their ids, which
+    is all that a result can hold.  Rows without an id are left out.
+    """
+
+    def clean(df: DataFrame) -> DataFrame:
+        df = df.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
+        return df.where(F.col("vec_id").isNotNull() & _usable("vector")).withColumn("key", F.xxhash64("vector"))
+
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
+    known = clean(vectors).distinct().withColumn("nth", nth).where(F.col("nth") <= k + 1)
+    known = known.groupBy("key").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
+    known = stored(known, "vectors")
+    asked = stored(clean(queries).select("vec_id", "key", "vector").distinct(), "queries")
+
+    pairs = vectors.sparkSession.createDataFrame([], "key bigint, vec_id bigint, score double")
+    for width, count in sorted(known.groupBy(F.size("vector")).count().collect()):  # one row per length
+        of_width = F.size("vector") == width
+        near = _found(known.where(of_width), asked.where(of_width), k, math.ceil(pivots * math.sqrt(count)), order_length, posted, opened, reranked, file_size)
+        pairs = pairs.unionByName(near)
     nearest = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
     pairs = pairs.distinct().withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k + 1)
     answers = asked.select(F.col("vec_id").alias("query_id"), "key").join(stored(pairs.drop("nth"), "answers"), "key").where("query_id <> vec_id")

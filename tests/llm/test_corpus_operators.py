@@ -200,8 +200,9 @@ def test_neighbours_recall(spark):
     assert np.mean(hits) >= 0.9
     assert [i for i, _ in found[150]] == [100, 101, 102, 103, 104]
     assert nearest_vectors(table.limit(0), table).count() == 0
-    few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], table.schema)
-    assert [(r.query_id, r["rank"], r.vec_id) for r in nearest_vectors(few, few.limit(1)).collect()] == [(0, 1, 1)]
+    few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 0.0, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [3.0])], table.schema)
+    found = {(r.query_id, r["rank"], r.vec_id) for r in nearest_vectors(few, few).collect()}
+    assert found == {(0, 1, 1), (1, 1, 0), (2, 1, 3), (3, 1, 2)}  # each length among itself
 
 
 def plain_scores(docs, order, backoff=0.4):

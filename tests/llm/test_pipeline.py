@@ -34,3 +34,11 @@ def test_texts_are_kept_when_no_language_is_named(spark, sf0001):
     texts = ["the cat", "12 кот", "1 é", "猫", "12 !", "", None]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert {r.text for r in corpus_pipeline.known_language(spark, docs, sf0001).collect()} == set(texts[:4])
+
+
+def test_documents_in_unknown_languages_go(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    texts = ["Привет, как дела сегодня?", "これは日本語の文章です", "xkcd qzvw jjkk qqpp zzxx", "12 !", None]
+    more = docs.limit(1).drop("text", "doc_id").crossJoin(spark.createDataFrame(enumerate(texts, 10**6), "doc_id long, text string"))
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(more), sf0001)
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(r.doc_id for r in docs.select("doc_id").collect())
