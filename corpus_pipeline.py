@@ -21,17 +21,19 @@ from martsmith.llm.simhash import drop_near_duplicates
 from martsmith.runtime import stored
 
 SHARDS = 8
+#: Even short texts full of codes score over 0.35 in their own language; random letters and other scripts stay below 0.2.
+LEAST_LANGUAGE_SCORE = 0.25
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognizable language: NULL texts and those without letters.
+    """Drop documents in none of the languages that other documents name, and those without letters.
 
     If no document names its language, none can be learned, and every text with a letter is kept.
     """
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predict_language(F.col("text"), profiles)["language"] != "und")
+    return docs.where(predict_language(F.col("text"), profiles)["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
