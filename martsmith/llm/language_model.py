@@ -30,6 +30,8 @@ BLOCK_WORDS = 1 << 20
 PART_GRAMS = 1 << 22
 #: An n-gram's hash is so many bits wider than their number asks for: one in a million shares its hash with another.
 SPARE_BITS = 20
+#: A word's hash has 52 bits, enough for billions of different words; the rest is zero and takes no room.
+WORD = np.uint64((1 << 64) - (1 << 12))
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -65,7 +67,7 @@ def _pack(docs: DataFrame) -> DataFrame:
         def row() -> pd.DataFrame:
             lengths = [len(t) for t in texts]
             hashes = np.fromiter((xxhash.xxh64_intdigest(w) for t in texts for w in t), np.uint64, sum(lengths))
-            words, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            words, places, counts = np.unique(hashes & WORD, return_inverse=True, return_counts=True)
             ranks = np.argsort(np.argsort(-counts, kind="stable"))[places]
             data = [block, ids, lengths, squeeze(words), _bytes_apart(counts.astype("<i4")), _bytes_apart(ranks.astype("<i4"))]
             return pd.DataFrame([data], columns=["block", "doc_ids", "lengths", "words", "counts", "ranks"])
