@@ -21,7 +21,7 @@ from martsmith.llm.neighbours import nearest_vectors
 from martsmith.llm.secret_scan import PATTERNS, scan_secrets
 from martsmith.llm.sharding import shuffle_into_shards
 from martsmith.llm.simhash import near_duplicate_groups
-from martsmith.llm.subwords import subword_functions
+from martsmith.llm.subwords import encode_documents
 from martsmith.llm.token_files import read_token_files, write_token_files
 from martsmith.llm.toxicity import score_toxicity, train_toxicity
 from martsmith.llm.whitening import fixed_point, whiten_vectors
@@ -164,11 +164,10 @@ def document_subwords(spark: SparkSession, root: str) -> DataFrame:
 
     The vocabulary's folder is named by the environment variable ``TOKENIZER_DIR``.
     """
-    encode, decode = subword_functions(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = _table(spark, root, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select(
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encode_documents(_table(spark, root, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

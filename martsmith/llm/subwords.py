@@ -15,19 +15,22 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: Documents that a task encodes before it hands them on.
+ROWS = 256
 #: Stretches of text that a worker remembers the ids of.
-REMEMBERED = 1 << 19
+REMEMBERED = 400_000
 #: Latin letters up to a blank or stop, or else everything up to a blank.
 STRETCH = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ʯ]+(?![^ \n.,])|[^ \n]+")
 
@@ -152,25 +155,38 @@ def _subwords(definition: str) -> Subwords:
     return Subwords(definition)
 
 
-def subword_functions(vocabulary: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Functions that encode a text column into token ids, and decode ids into text.
+def encode_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, its token ``ids``, and the ``decoded`` text that they stand for.
 
     ``vocabulary`` is a definition file of the tokenizers library, read on the
     driver.  Ids equal those of the library without special tokens around the text.
-    A NULL text is an empty one and has no ids; NULL ids are an empty text.  Texts of
-    any length are encoded whole, words of any length too.
+    A NULL text is an empty one and has no ids.  Texts of any length are encoded
+    whole, words of any length too.  Repeated rows and NULL ids are kept, other columns
+    are not read, an empty table gives no rows.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _subwords(definition)
-        return pd.Series([own.encode(t or "") for t in texts], dtype=object)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS):
+                names, texts = (column.slice(first, ROWS) for column in batch.columns)
+                ids = [own.encode(t.as_py() or "") for t in texts]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                decoded = pa.array([own.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([names, pa.ListArray.from_arrays(ends, np.concatenate(ids)), decoded], ["doc_id", "ids", "decoded"])
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+
+
+def decode_ids(ids: Column, vocabulary: str) -> Column:
+    """The text of an array of token ids under a definition file, special tokens included.  NULL is an empty text."""
+    definition = Path(vocabulary).read_text(encoding="utf-8")
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    def decode(column: pd.Series) -> pd.Series:
         own = _subwords(definition)
-        return pd.Series([own.decode(i) if i is not None else "" for i in ids], dtype=object)
+        return pd.Series([own.decode(i) if i is not None else "" for i in column], dtype=object)
 
-    # Spark would otherwise encode again wherever the ids are used.
-    return encode.asNondeterministic(), decode
+    return decode(ids)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martsmith.llm.queries import document_subwords
-from martsmith.llm.subwords import PAIR, Subwords, merged, subword_functions
+from martsmith.llm.subwords import PAIR, Subwords, decode_ids, encode_documents, merged
 
 PIECES = ["a", "b", "K", ".", ",", ",,", "\u0338", "in", "the", " ", "  ", "\n", "\t", "é", "é", "İ", "ß", "Σ", "'s", "'", "'LL", "9", "²", "_", "日本", "😀", "\x00", "\x1c", "\x85", "\xa0", " ", "ﬁ", "<|endoftext|>", "<|startoftext|>", "<|"]
 
@@ -65,7 +67,14 @@ def test_documents_round_trip(spark, tmp_path):
         decoded = library.decode(ids, skip_special_tokens=False)
         want[i] = (len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(decoded.encode()).hexdigest())
     assert {r.doc_id: tuple(r)[1:] for r in document_subwords(spark, str(tmp_path)).collect()} == want
-    encode, decode = subword_functions(vocabulary("byte_bpe_50k.json"))
-    back = docs.select("text", decode(encode("text")).alias("back")).collect()
-    assert all(r.back == (r.text or "") for r in back)
-    assert docs.limit(0).select(encode("text")).count() == 0
+
+
+def test_rows_of_every_kind_are_decoded(spark):
+    texts = [None, "", "é 😀\n", "a b", "a b", "x" * 100_000]
+    docs = spark.createDataFrame([(None if i == 3 else 2**60 + i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    definition = vocabulary("byte_bpe_50k.json")
+    encoded = encode_documents(docs, definition)
+    found = encoded.select("doc_id", "decoded", decode_ids(F.col("ids"), definition).alias("again")).collect()
+    assert Counter((r.doc_id, r.decoded) for r in found) == Counter((r.doc_id, r.text or "") for r in docs.collect())
+    assert all(r.again == r.decoded for r in found)
+    assert encode_documents(docs.limit(0), definition).count() == 0
