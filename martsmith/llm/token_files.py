@@ -14,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,7 @@ BLOCK = 512
 #: Tokens after which a shard is closed; a document is never cut.
 SHARD_TOKENS = 1 << 22
 SCHEMA = (
-    "part int, piece int, size bigint, planes array<binary>, ones array<binary>, doc_ids array<bigint>, starts array<bigint>"
+    "part int, piece int, before bigint, size bigint, planes array<binary>, ones array<binary>, doc_ids array<bigint>, starts array<bigint>"
 )
 
 
@@ -88,6 +88,8 @@ class WaveletMatrix:
 
     def _span(self, value: int, end: int) -> tuple[int, int]:
         start = 0
+        if not 0 <= value < 1 << len(self.planes):
+            return 0, 0
         for level in range(len(self.planes)):
             low, high = self._rank(level, start), self._rank(level, end)
             if value >> (len(self.planes) - 1 - level) & 1:
@@ -182,7 +184,7 @@ def write_token_files(
 
     ``tokenizer`` is a definition file of the tokenizers library, read on the
     driver.  Every document ends with ``end_id``.  A NULL text is an empty one, a NULL id
-    comes first, and repeated rows are all written.  Other columns are not
+    comes first, and repeated rows are all written.  Texts of any length are encoded whole, each into one shard.  Other columns are not
     written; an empty table gives an empty folder.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
@@ -196,10 +198,10 @@ def write_token_files(
         def shard() -> pd.DataFrame:
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
             matrix = WaveletMatrix.build(np.concatenate(ids), encoder.bits)
-            row = [part, piece, matrix.size, [p.tobytes() for p in matrix.planes], [o.tobytes() for o in matrix.ones], names, (np.cumsum(sizes) - sizes).tolist()]
-            return pd.DataFrame([row], columns=["part", "piece", "size", "planes", "ones", "doc_ids", "starts"])
+            row = [part, piece, before, matrix.size, [p.tobytes() for p in matrix.planes], [o.tobytes() for o in matrix.ones], names, (np.cumsum(sizes) - sizes).tolist()]
+            return pd.DataFrame([row], columns=["part", "piece", "before", "size", "planes", "ones", "doc_ids", "starts"])
 
-        size = 0
+        before = size = 0  # ids in this partition's former shards, and in this one
         for batch in batches:
             for name, words in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 ids += [encoder.ids(words or ""), end]
@@ -207,7 +209,7 @@ def write_token_files(
                 size += len(ids[-2]) + 1
                 if size >= shard_tokens:
                     yield shard()
-                    ids, names, size, piece = [], [], 0, piece + 1
+                    ids, names, before, size, piece = [], [], before + size, 0, piece + 1
         if names:
             yield shard()
 
@@ -217,6 +219,19 @@ def write_token_files(
     shards.write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(path)
 
 
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """All shards with ``first``, the number of ids in all shards before."""
+    shards = spark.read.schema(SCHEMA).parquet(path)
+    # One short row per partition that wrote the files.
+    parts = shards.groupBy("part").agg(F.sum("size").alias("ids"))
+    parts = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("ids_before"))
+    return shards.join(F.broadcast(parts), "part").withColumn("first", F.col("ids_before") + F.col("before"))
+
+
+def _matrix(row) -> WaveletMatrix:
+    return WaveletMatrix(row.size, list(row.planes), list(row.ones))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a folder of token files.
 
@@ -224,28 +239,68 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     number of its ids with the end id, and ``ids`` these ids as little-endian
     unsigned 32-bit integers.
     """
-    shards = spark.read.schema(SCHEMA).parquet(path)
-    before = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
-    first = shards.select("part", "piece", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids = WaveletMatrix(row.size, list(row.planes), list(row.ones)).values().astype("<u4")
+                ids = _matrix(row).values().astype("<u4")
                 starts = np.append(np.asarray(row.starts, np.int64), row.size)
                 for k in range(0, len(starts) - 1, 1000):
                     own = starts[k : k + 1001]
                     yield pd.DataFrame(
                         {
-                            "part": row.part,
-                            "piece": row.piece,
                             "doc_id": pd.array(row.doc_ids[k : k + 1000], "Int64"),
-                            "start": own[:-1],
+                            "start": own[:-1] + row.first,
                             "n_tokens": np.diff(own),
                             "ids": [ids[a:b].tobytes() for a, b in zip(own[:-1], own[1:], strict=True)],
                         }
                     )
 
-    docs = shards.mapInPandas(decode, "part int, piece int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
-    # One short row per shard of millions of tokens.
-    return docs.join(F.broadcast(first), ["part", "piece"]).select("doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids")
+    return _shards(spark, path).mapInPandas(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """One row per token: ``token`` and ``count``, how often it occurs in a folder of token files.
+
+    Each shard answers from its planes; nothing is decoded.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                matrix = _matrix(row)
+                yield pd.DataFrame({"token": wanted, "count": [matrix.count(t) for t in wanted]})
+
+    wanted = sorted(set(tokens))
+    found = spark.read.schema(SCHEMA).parquet(path).select("size", "planes", "ones").mapInPandas(count, "token int, count bigint")
+    asked = spark.createDataFrame([(t, 0) for t in wanted], "token int, count bigint")
+    return found.unionByName(asked).groupBy("token").agg(F.sum("count").alias("count"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of ``token``: ``doc_id``, and ``place``, the number of the document's ids before it."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                places, starts = _matrix(row).occurrences(token), np.asarray(row.starts, np.int64)
+                docs = np.searchsorted(starts, places, side="right") - 1
+                names = pd.array(row.doc_ids, "Int64")
+                yield pd.DataFrame({"doc_id": names[docs], "place": places - starts[docs]})
+
+    shards = spark.read.schema(SCHEMA).parquet(path).select("size", "planes", "ones", "doc_ids", "starts")
+    return shards.mapInPandas(find, "doc_id bigint, place bigint")
+
+
+def tokens_at(spark: SparkSession, path: str, places: Sequence[int]) -> DataFrame:
+    """The ``token`` at each of some ``places``, counted over all ids of a folder; places outside are left out."""
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                own = wanted[np.searchsorted(wanted, row.first) : np.searchsorted(wanted, row.first + row.size)]
+                matrix = _matrix(row)
+                yield pd.DataFrame({"place": own, "token": [matrix[int(p - row.first)] for p in own]})
+
+    wanted = np.unique(np.asarray(places, np.int64))
+    return _shards(spark, path).select("first", "size", "planes", "ones").mapInPandas(look_up, "place bigint, token int")

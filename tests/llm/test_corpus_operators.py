@@ -17,7 +17,7 @@ from martsmith.llm.neighbours import nearest_vectors
 from martsmith.llm.queries import document_model_scores
 from martsmith.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 from martsmith.llm.simhash import drop_near_duplicates, fingerprint, links_between, near_duplicate_groups
-from martsmith.llm.token_files import WaveletMatrix, read_token_files, write_token_files
+from martsmith.llm.token_files import WaveletMatrix, count_tokens, find_token, read_token_files, tokens_at, write_token_files
 from martsmith.runtime import run_folder
 
 ODD = [(None, None, None), (1, "", "b"), (2, "a b", "a"), (2, "a b", "a"), (3, "x\ty\x0bz é 😀", None)]
@@ -170,6 +170,15 @@ def test_token_files_return_every_id(spark, sf0001, definition):
     assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows])[:-1].tolist()
     ids = [-1 if r.doc_id is None else r.doc_id for r in rows]
     assert ids == sorted(ids)
+    # Searches of the files find what a scan of all ids finds.
+    every = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows])
+    tokens = [0, int(every[5]), int(every[-2]), 49_000, 10**6]
+    assert {r.token: r["count"] for r in count_tokens(spark, files, tokens).collect()} == {t: int((every == t).sum()) for t in tokens}
+    places = [0, 7, len(every) // 2, len(every) - 1, len(every), -1]
+    assert {r.place: r.token for r in tokens_at(spark, files, places).collect()} == {p: every[p] for p in places[:4]}
+    for token in tokens[1:]:
+        there = Counter((r.doc_id, int(p)) for r in rows for p in np.flatnonzero(np.frombuffer(r.ids, "<u4") == token))
+        assert Counter(map(tuple, find_token(spark, files, token).collect())) == there
 
 
 def test_token_files_of_no_documents(spark):
