@@ -1,21 +1,23 @@
 """Mix document sources to target weights.
 
-A source that must shrink or grow by a factor gets that factor as the expected
-number of copies of each of its documents.  The whole part is allocated to
-every document for certain.  The rest is the probability of one copy more, and
-Pareto order sampling decides who gets it: every document is ranked by the odds
-of a random number divided by the odds of its probability, and the lowest ranks
-win.  Size is counted in words: documents are taken while they fit into the
-target, and the final place goes to the one that fills the gap best.  Documents
-that are long for the target are settled before that, the longest first, and
-the others make up for what these add or leave open.  The random numbers follow
-from ids and texts, so reruns agree.
+Every document gets an expected number of copies, in proportion to its weight,
+so that the copies of a source together hold the words wanted of it.  The whole
+part is allocated for certain.  The rest is the probability of one copy more,
+and Pareto order sampling decides who gets it: every document is ranked by the
+odds of a random number divided by the odds of its probability, and the lowest
+ranks win.  Samples have a fixed size for each class of documents of about one
+length.  The sizes are set from the longest class to the shortest, so shorter
+documents make up for what longer ones add or leave open.  The random numbers
+follow from ids and texts, so reruns agree.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ from martsmith.runtime import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranks are 53-bit integers; the first 12 bits divide a source into ranges.
 RANK_BITS, RANGE_BITS = 53, 12
-#: A document is long if it holds more than one part in so many of the words wanted, or of a thousandth of its source.
-LONG = 100
+#: Lengths of one class differ by at most one part in so many.
+LENGTH_STEPS = 64
+#: Weights are rounded to so many steps for each doubling, and limited to this factor either way.
+WEIGHT_STEPS, WEIGHT_LIMIT = 8, 1024.0
 
 
 def share_by_weight(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -46,13 +50,6 @@ def share_by_weight(sizes: Sequence[int], weights: Sequence[float], most: float
     return shares
 
 
-def _rank(odds: str, *columns: str, seed: int) -> Column:
-    """Random odds over inclusion odds, as an integer that keeps the order."""
-    random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - RANK_BITS) + 0.5) / float(1 << RANK_BITS)
-    ratio = random / (1 - random) / F.nullif(F.col(odds), F.lit(0.0))
-    return F.floor(ratio / (1 + ratio) * float(1 << RANK_BITS))
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -61,6 +58,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    weight: str | None = None,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -69,126 +67,140 @@ def mix_sources(
     ``most`` times, rounded up.  ``weights`` go to the sources in code point order, NULL
     last, and repeat.  All targets together are as large as all documents.
 
-    A NULL or empty text has size 0 and is taken like any other document.  Rows
-    equal in id and text are taken equally often.  Columns with the names of
-    results are replaced; all others are kept.  An empty table gives no rows.
+    Within a source, a document of twice the ``weight`` (a numeric column) is
+    expected twice as often, up to ``most``.  Without that column the weight is
+    the number of words for each character: links, codes and scripts without
+    spaces hold more text than their words tell, and are taken less often.
+    Weights that are NULL, NaN or not above 0 count as 1.
+
+    A NULL or empty text has size 0 and is taken like any other document; texts
+    of any length are counted whole.  Rows equal in id, text and weight are taken
+    equally often.  Columns with the names of results are replaced; all others
+    are kept.  An empty table gives no rows.
     """
     results = ("size", "source_size", "target", "copies")
     kept = [c for c in docs.columns if c.lower() not in results]
+    words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint")
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
         F.col(source).alias("source"),
-        F.col(doc_id).alias("doc_id"),
-        F.xxhash64(F.col(text)).alias("text_hash"),
-        F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
-    )
-    sizes = stored(rows.select("source", "doc_id", "text_hash", "size"), "sizes")
+        F.xxhash64(F.lit(seed), F.col(doc_id), F.xxhash64(F.col(text))).alias("random"),
+        words.alias("size"),
+        (F.col(weight).cast("double") if weight else F.try_divide(words, F.length(text))).alias("weight"),
+    ).withColumns({"length_class": _length_class("size"), "weight_class": _weight_class("weight")})
+    keys = ["source", "length_class", "weight_class"]
+    sizes = stored(rows.select(*keys, "size", "random"), "sizes")
+    groups = stored(sizes.groupBy(*keys).agg(F.count("*").alias("documents"), F.sum("size").alias("words")), "groups")
 
     # One short row per source.
-    found = sizes.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
+    found = groups.groupBy("source").agg(F.sum("words").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     wanted = share_by_weight([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))], most)
-    plan = []
-    for r, target in zip(found, wanted, strict=True):
-        factor = target / r["size"] if r["size"] else 0.0
-        part = factor - int(factor)
-        plan.append((r["source"], r["size"], target, int(factor), part / (1 - part), target - int(factor) * r["size"]))
-    columns = "source string, source_size bigint, target double, whole int, odds double, rest double"
-    sources = docs.sparkSession.createDataFrame(plan, columns)
-    ranked = stored(_ranked(sizes, sources, seed), "ranks")
-    is_long = F.col("size") * LONG > F.greatest(F.col("rest"), F.col("source_size") / 1000)
-    settled = ranked.where(is_long).groupBy("source").applyInPandas(_settle_long, "source string, open double, taken array<bigint>, passed array<bigint>")
-    settled = stored(settled.withColumnRenamed("source", "_source"), "long")
-    sources = sources.join(settled, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    sources = sources.withColumn("rest", F.coalesce("open", "rest"))
-    cuts = _last_ranks(ranked.where(~is_long).select("source", "rank", "size"), sources)
-
-    def per_source(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-
-    mixed = per_source(per_source(rows, sources), cuts)
-    rank = _rank("odds", "doc_id", "text_hash", seed=seed)
-    none = F.array().cast("array<bigint>")
-    lowest = (rank <= F.col("last")) & ~F.array_contains(F.coalesce("passed", none), rank)
-    chosen = lowest | (rank == F.col("fill")) | F.array_contains(F.coalesce("taken", none), rank)
-    extra = F.when((F.col("odds") > 0) & chosen, 1).otherwise(0)
-    return mixed.select(*[F.col("row")[c].alias(c) for c in kept], "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
-
-
-def _ranked(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Rank and size of all documents that can get one copy more; rows equal in id and text are one."""
-    on = sizes["source"].eqNullSafe(sources["source"])
-    rows = sizes.join(sources.where("odds > 0"), on).select(
-        sources["source"], "source_size", "rest", "size", _rank("odds", "doc_id", "text_hash", seed=seed).alias("rank"), "odds"
+    targets = [(r["source"], r["size"], target) for r, target in zip(found, wanted, strict=True)]
+    sources = docs.sparkSession.createDataFrame(targets, "source string, source_size bigint, target double")
+
+    plan = _joined(groups, sources, ["source"]).groupBy("source").applyInPandas(
+        lambda own: _plan_source(own, most, seed),
+        "source string, length_class int, weight_class int, source_size bigint, target double, whole int, odds double, wanted bigint",
+    )
+    plan = stored(plan, "plan")
+    ranked = _joined(sizes, plan.where("odds > 0"), keys).select("source", "length_class", "wanted", _rank().alias("rank"))
+    plan = stored(_joined(plan, _last_ranks(stored(ranked, "ranks")), ["source", "length_class"], "left"), "plan")
+    extra = F.when((F.col("odds") > 0) & (_rank() <= F.col("last")), 1).otherwise(0)
+    return _joined(rows, plan, keys).select(
+        *[F.col("row")[c].alias(c) for c in kept], "size", "source_size", "target", (F.col("whole") + extra).alias("copies")
     )
-    # The rank's own random number decides on long documents.
-    random = F.col("rank") / float(1 << RANK_BITS)
-    rows = rows.withColumn("random", random * F.col("odds") / (1 - random + random * F.col("odds")))
-    return rows.groupBy("source", "source_size", "rest", "rank", "random").agg(F.sum("size").alias("size"))
 
 
-def _settle_long(own: pd.DataFrame) -> pd.DataFrame:
-    """Ranks of a source's long documents that are taken and passed over, and the words still ``open`` after them.
+def _length_class(size: str) -> Column:
+    """A number for all sizes that share their first binary digits; small sizes have their own."""
+    doublings = F.greatest(F.length(F.bin(size)) - int(math.log2(LENGTH_STEPS)) - 1, F.lit(0))
+    return (doublings * LENGTH_STEPS + F.call_function("shiftright", F.col(size), doublings)).cast("int")
+
+
+def _weight_class(weight: str) -> Column:
+    usable = F.when((F.col(weight) > 0) & ~F.isnan(weight), F.col(weight)).otherwise(1.0)
+    limited = F.least(F.greatest(usable, F.lit(1 / WEIGHT_LIMIT)), F.lit(WEIGHT_LIMIT))
+    return F.round(F.log2(limited) * WEIGHT_STEPS).cast("int")
 
-    Each is taken with the share of the words still open in all words not yet
-    settled.  One that does not fit is passed over, and one without which the
-    others fall short is taken; if both hold, the smaller miss decides.
+
+def _rank() -> Column:
+    """Random odds over inclusion odds, as an integer that keeps the order."""
+    random = (F.shiftrightunsigned("random", 64 - RANK_BITS) + 0.5) / float(1 << RANK_BITS)
+    ratio = random / (1 - random) / F.nullif(F.col("odds"), F.lit(0.0))
+    return F.floor(ratio / (1 + ratio) * float(1 << RANK_BITS))
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which NULL keys are equal; the keys come from ``left``."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(right, same, how).drop(*[f"_{k}" for k in keys])
+
+
+def _plan_source(own: pd.DataFrame, most: float, seed: int) -> pd.DataFrame:
+    """Whole copies and odds of one more for each group of a source, and how many documents of each length get one.
+
+    A class gets its expected number of copies, corrected by what longer classes
+    have added or left open.  It leaves no more words open than shorter documents
+    can fill, and takes no more than are open; if both can't be, the smaller miss
+    decides.
     """
-    own = own.sort_values(["size", "rank"], ascending=[False, True])
-    left, others = float(own["rest"].iloc[0]), int(own["source_size"].iloc[0])
-    ranks: tuple[list[int], list[int]] = ([], [])
-    for size, rank, random in zip(own["size"], own["rank"], own["random"], strict=True):
-        others -= size
-        fits, spare = size <= left, others >= left
-        if fits and spare:
-            take = random * (others + size) < left
-        else:
-            take = fits if fits != spare else size - left < left - others
-        ranks[not take].append(int(rank))
-        left -= size if take else 0
-    return pd.DataFrame({"source": own["source"].iloc[:1].array, "open": [left], "taken": [ranks[0]], "passed": [ranks[1]]})
-
-
-def _last_ranks(units: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the ``last`` rank of its sample and the rank that takes the final place (``fill``).
-
-    Sums per range of ranks show in which range a sample ends; only that range
+    own = own.sort_values(["length_class", "weight_class"], ascending=[False, True], ignore_index=True)
+    weight, words, target = 2.0 ** (own["weight_class"] / WEIGHT_STEPS), own["words"], own["target"].iloc[0]
+    # Words taken grow in straight lines with the factor, and bend where a weight reaches the limit.
+    factors = np.concatenate([[0.0], np.unique(most / weight)])
+    factor = np.interp(target, [(np.minimum(most, f * weight) * words).sum() for f in factors], factors)
+    expected = np.minimum(most, factor * weight).round(9)
+    own["whole"] = np.floor(expected).astype("int32")
+    part = expected - own["whole"]
+    own["odds"] = part / (1 - part)
+
+    able = own.assign(part=part, likely=part * own["documents"], likely_words=part * words)[part > 0]
+    classes = able.groupby("length_class", sort=False)[["documents", "words", "likely", "likely_words"]].sum()
+    still_open, left, likely_left = target - float((own["whole"] * words).sum()), float(classes["words"].sum()), float(classes["likely_words"].sum())
+    random, taken = np.random.default_rng([seed, zlib.crc32(str(own["source"].iloc[0]).encode())]), {}
+    for c in classes.itertuples():
+        count = c.likely
+        if still_open < likely_left:
+            count *= max(still_open, 0.0) / likely_left
+        elif left > likely_left:
+            count += (c.documents - c.likely) * min((still_open - likely_left) / (left - likely_left), 1.0)
+        count = math.floor(count + random.random())
+        left, likely_left = left - c.words, likely_left - c.likely_words
+        if c.words:
+            length = c.words / c.documents
+            fewest, largest = math.ceil((still_open - left) / length - 1e-6), math.floor(still_open / length + 1e-6)
+            if fewest > largest:
+                fewest = largest = largest if still_open - left - largest * length < fewest * length - still_open else fewest
+            count = min(max(count, fewest), largest)
+        taken[c.Index] = min(max(count, 0), int(c.documents))
+        still_open -= taken[c.Index] * c.words / c.documents
+    own["wanted"] = own["length_class"].map(taken).fillna(0).astype("int64")
+    return own[["source", "length_class", "weight_class", "source_size", "target", "whole", "odds", "wanted"]]
+
+
+def _last_ranks(ranked: DataFrame) -> DataFrame:
+    """The ``last`` rank of the sample of each source and length.
+
+    Counts per range of ranks show in which range a sample ends; only that range
     (one of 4096) is put in order.
     """
-    on = units["source"].eqNullSafe(sources["source"])
-    ranked = units.join(sources, on).select(sources["source"], "rest", "size", "rank")
+    keys = ["source", "length_class"]
     ranked = ranked.withColumn("range", F.shiftright("rank", RANK_BITS - RANGE_BITS))
-
-    def running(order: str) -> Column:
-        before = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("size").over(before), F.lit(0))
-
-    ranges = ranked.groupBy("source", "rest", "range").agg(F.sum("size").alias("size")).withColumn("before", running("range"))
-    ends = ranges.where(F.col("before") + F.col("size") > F.col("rest")).groupBy("source").agg(F.min(F.struct("range", "before")).alias("end"))
-    ends = stored(ends.select(F.col("source").alias("_source"), F.col("end.range").alias("_range"), "end.before"), "ranges")
-    within = ranked.join(ends, ranked["source"].eqNullSafe(ends["_source"]) & (ranked["range"] == ends["_range"]))
-    within = within.groupBy("source", "rest", "rank", "range", "before").agg(F.sum("size").alias("size"))
-    reached = F.col("before") + running("rank") + F.col("size")
-    within = within.withColumn("reached", reached).withColumn("first", F.shiftleft("range", RANK_BITS - RANGE_BITS) - 1)
-    taken = F.max(F.when(F.col("reached") <= F.col("rest"), F.struct("rank", "reached")))
-    none = F.min(F.struct(F.col("first").alias("rank"), F.col("before").alias("reached")))
-    ended = within.groupBy("source", "rest").agg(F.coalesce(taken, none).alias("end"))
-    ended = ended.select(F.col("source").alias("_source"), F.col("end.rank").alias("last"), (F.col("rest") - F.col("end.reached")).alias("gap"))
-    ended = stored(ended, "ranks")
-
-    after = ranked.join(ended, ranked["source"].eqNullSafe(ended["_source"]) & (ranked["rank"] > ended["last"]))
-    after = after.groupBy("source").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "rank")).alias("fill"))
-    whole = sources.join(ended, sources["source"].eqNullSafe(ended["_source"]), "left").select("source", "last", "gap")
-    whole = whole.join(after.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-    fill = F.when(F.col("fill.miss") < F.col("gap"), F.col("fill.rank"))
-    return stored(whole.select("source", F.coalesce("last", F.lit(1 << 62)).alias("last"), F.coalesce(fill, F.lit(-1)).alias("fill")), "ranks")
+    upto = Window.partitionBy(*keys).orderBy("range")
+    ranges = ranked.groupBy(*keys, "wanted", "range").count().withColumn("reached", F.sum("count").over(upto))
+    ends = ranges.where("wanted > 0 AND reached >= wanted").groupBy(*keys).agg(F.min(F.struct("range", "reached", "count")).alias("end"))
+    ends = ends.select(*keys, F.col("end.range").alias("range"), (F.col("end.reached") - F.col("end.count")).alias("before"))
+    within = _joined(ranked, ends, [*keys, "range"]).withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("rank")))
+    return within.where(F.col("before") + F.col("place") == F.col("wanted")).select(*keys, F.col("rank").alias("last"))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document of ``docs`` as often as :func:`mix_sources` takes it, columns unchanged."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_named(docs, options))
-    options = {k: v for k, v in options.items() if k not in ("doc_id", "text", "source")}
+    named = {c: options.pop(c, c) for c in ("doc_id", "text", "source")}
+    if options.get("weight"):
+        named["weight"] = options["weight"]
+        options["weight"] = "weight"
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[docs[c].alias(name) for name, c in named.items()])
     return mix_sources(row, **options).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
-
-def _named(docs: DataFrame, options: dict) -> list[Column]:
-    return [docs[options.get(c, c)].alias(c) for c in ("doc_id", "text", "source")]

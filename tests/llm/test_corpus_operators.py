@@ -111,6 +111,22 @@ def test_mix_with_one_very_long_document_per_source(spark):
     assert long[0] and long[1] and long[2]  # no length keeps a document out for good
 
 
+def test_mix_takes_heavier_documents_more_often(spark):
+    rows = [(i, "w " * (20 + i % 7), "ab"[i % 2], [1.0, 2.0, 8.0, None][i // 2 % 4]) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, worth double")
+    copies, words, target = defaultdict(list), Counter(), {}
+    for r in mix_sources(docs, weights=(1, 3), weight="worth").collect():
+        copies[r.source, r.worth].append(r.copies)
+        words[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    for source, wanted in target.items():
+        assert words[source] == pytest.approx(wanted, rel=0.002)
+        mean = {w: np.mean(copies[source, w]) for w in (1.0, 2.0, 8.0, None)}
+        factor = {"a": 1 / 6, "b": 3 / 4}[source]  # min(3, factor * weight) is 1/2 and 3/2 on average
+        assert mean == pytest.approx({w: min(3, factor * (w or 1)) for w in mean}, abs=0.06)
+    assert take_mix(docs, weight="worth").columns == docs.columns
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs)
