@@ -486,11 +486,11 @@ def streaming_monthly_orders(spark: SparkSession, raw_root: str, work_root: str
 
 def streaming_daily_ship_volume(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:
     """Daily shipped lines and quantity, each day appended once when closed;
-    days still open at the end of the input are closed from the source."""
+    days still open at the end of the input are appended last."""
     work = work_root or run_folder(spark, "daily_ship_volume")
-    source = stream_source(raw_root, "raw_lineitem")
-    _events.stream_daily_ship_volume(spark, source, f"{work}/days", f"{work}/checkpoint")
-    return _events.daily_ship_volume_result(spark, source, f"{work}/days")
+    _events.stream_daily_ship_volume(spark, stream_source(raw_root, "raw_lineitem"), f"{work}/days", f"{work}/checkpoint")
+    _events.close_open_days(spark, f"{work}/days", f"{work}/checkpoint")
+    return _events.read_daily_ship_volume(spark, f"{work}/days")
 
 
 def streaming_late_line_quarantine(spark: SparkSession, raw_root: str, work_root: str | None = None) -> DataFrame:

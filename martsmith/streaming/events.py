@@ -20,11 +20,12 @@ from martsmith.functions.dates import text_date
 from martsmith.functions.measures import decimal_of
 from martsmith.functions.text import trimmed
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA
-from martsmith.streaming.keyed import read_keyed
-from martsmith.streaming.runner import run_stream
+from martsmith.streaming.runner import append_batch, read_if_any, run_stream
 
 LATENESS_DAYS = 180
 SESSION_GAP_DAYS = 30
+#: Number under which days are appended that were still open at the end of the input.
+OPEN_DAYS = -1
 
 
 def _midnight(day: F.Column) -> F.Column:
@@ -65,36 +66,33 @@ def stream_daily_ship_volume(
     )
     writer = (
         daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
+        .foreachBatch(lambda days, batch_id: append_batch(days, out_path, batch_id))
         .option("checkpointLocation", checkpoint_path)
     )
     return run_stream(writer, once)
 
 
-def close_open_days(spark: SparkSession, source: str, out_path: str) -> DataFrame:
-    """Days still open when a finite input has been fully streamed.
+def close_open_days(spark: SparkSession, out_path: str, checkpoint_path: str) -> None:
+    """Append the days still open when a finite input has been fully streamed.
 
-    Days are emitted in order, so the open ones are those after the last
-    emitted day; at the end of input no later row can arrive, and they are
-    counted from the source directly (a bounded, partition-prunable scan of
-    the days after the last emitted one).
+    Their counts are read from the stopped stream's state, not from the source.
+    Call this only when no more lines will come: a stream that goes on would
+    append these days again.
     """
-    emitted = read_keyed(spark, out_path)
-    lines = _ship_lines(spark.read.schema(RAW_LINEITEM_FILE_SCHEMA).parquet(source))
-    if emitted is not None:
-        last = emitted.agg(F.max("ship_day")).scalar()
-        lines = lines.where(last.isNull() | (F.col("ship_day") > last))
-    return lines.groupBy("ship_day").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(decimal_of("l_quantity")).cast("double").alias("quantity")
+    days = spark.read.format("statestore").load(checkpoint_path).select(
+        _day_of(F.col("key.window.start")).alias("ship_day"),
+        F.col("value.count").alias("lines"),
+        F.when(~F.col("value.isEmpty"), F.col("value.sum")).cast("double").alias("quantity"),
     )
+    append_batch(days, out_path, OPEN_DAYS)
 
 
-def daily_ship_volume_result(spark: SparkSession, source: str, out_path: str) -> DataFrame:
-    """Emitted days plus the days closed at the end of input."""
-    emitted = read_keyed(spark, out_path)
-    closing = close_open_days(spark, source, out_path)
-    return closing if emitted is None else emitted.unionByName(closing)
+def read_daily_ship_volume(spark: SparkSession, out_path: str) -> DataFrame:
+    """The days appended so far."""
+    days = read_if_any(spark, out_path)
+    if days is None:
+        return spark.createDataFrame([], "ship_day date, lines bigint, quantity double")
+    return days.select("ship_day", "lines", "quantity")
 
 
 def stream_late_line_quarantine(
@@ -119,15 +117,21 @@ def sessions_of(orders: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFram
     and ``o_totalprice``): per customer, runs of orders at most ``gap_days``
     apart.  Spark's session windows merge events closer than the gap, so the
     gap is widened by one second to include orders exactly ``gap_days`` apart.
+
+    Orders are added up by day first, so a customer with very many orders
+    brings no more rows to a task than there are days.
     """
+    days = orders.groupBy("o_custkey", "o_day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(decimal_of("o_totalprice")).alias("value")
+    )
     return (
-        orders.withColumn("event_time", _midnight(F.col("o_day")))
+        days.withColumn("event_time", _midnight(F.col("o_day")))
         .groupBy("o_custkey", F.session_window("event_time", f"{gap_days} days 1 second"))
         .agg(
             F.min("o_day").alias("session_start"),
             F.max("o_day").alias("session_end"),
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(decimal_of("o_totalprice")).cast("double").alias("session_value"),
+            F.sum("orders").alias("orders"),
+            F.sum("value").cast("double").alias("session_value"),
         )
         .drop("session_window")
     )

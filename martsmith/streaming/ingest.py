@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import month_label
 from martsmith.operators.cleaning import clean_lineitem_columns
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA
-from martsmith.streaming.keyed import read_keyed
-from martsmith.streaming.runner import run_stream
+from martsmith.streaming.runner import read_if_any, run_stream
 
 LINE_COLUMNS = [f.name for f in RAW_LINEITEM_FILE_SCHEMA.fields]
 KEYS = ("l_orderkey", "l_linenumber")
@@ -74,7 +73,7 @@ def write_lineitem_batch(
     keyed = keyed.withColumn("ship_month", F.coalesce(month_label("l_shipdate"), F.lit("unknown"))).persist()
     months = [r.ship_month for r in keyed.select("ship_month").distinct().collect()]
     fresh = keyed
-    previous = read_keyed(spark, processed_path)
+    previous = read_if_any(spark, processed_path)
     if previous is not None and months:
         earlier = previous.where(F.col("ship_month").isin(months) & (F.col("batch") < F.lit(batch_id)))
         fresh = keyed.join(earlier, _same_row(keyed, earlier, LINE_COLUMNS), "left_anti")

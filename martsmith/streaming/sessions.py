@@ -1,4 +1,4 @@
-"""Customer buying sessions maintained exactly from the order stream.
+"""Customer buying sessions kept current from the order stream.
 
 An order counts with the single known customer, day and price among all rows
 of its key delivered so far (unknown when none or when versions disagree),
@@ -6,24 +6,13 @@ exactly as the batch reports resolve orders.  A session is a maximal run of
 a customer's orders, in (day, key) order, each at most 30 days after the
 previous one.
 
-Stages:
-
-1. Spark's state store keeps, per order key, the minimum and maximum of
-   customer, day and price (``update`` mode emits changed keys only).
-2. Each micro-batch refiles the changed orders in an orders-by-customer table
-   and recomputes, for every customer it touched, only the sessions that can
-   change: those ending within 30 days before the earliest changed day, and
-   everything after.  Earlier sessions stay as stored.
-3. The new resolution of the batch's orders is stored.
-
-Every table keeps the versions before a batch, and a batch reads only those, so
-a replay repeats the same writes and repairs a failure at any point.
-
-Sessions whose end lies more than the lateness allowance plus 30 days behind
-the latest order day can no longer grow; they are appended once to an
-emitted log.  Tables are bucketed by customer or order key
-(:mod:`martsmith.streaming.keyed`), so a batch writes only the buckets it
-touches.
+Spark's state store keeps, per order key, the minimum and maximum of customer,
+day and price.  A session that ended longer ago than the lateness allowance and
+the gap can no longer grow: it is appended to ``closed``, once.  Each micro-batch
+forms sessions only from orders after their customer's last closed session, and
+replaces ``open`` by those that can still grow.  Both are plain Parquet tables.
+A job that stops during a write repeats the batch on its checkpoint and reads
+only what earlier batches closed, so it writes the same again.
 """
 
 from __future__ import annotations
@@ -31,158 +20,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.runtime import cut_lineage
 from martsmith.sources.tables import RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.events import SESSION_GAP_DAYS, sessions_of
-from martsmith.streaming.keyed import bucket_of, read_buckets, read_keyed, upsert_by_key, write_buckets
-from martsmith.streaming.runner import run_stream
+from martsmith.streaming.runner import append_batch, read_if_any, run_stream
 
 SESSION_COLUMNS = ["o_custkey", "session_start", "session_end", "orders", "session_value"]
 
 
-def _markers(spark: SparkSession, buckets: list[int], template: DataFrame) -> DataFrame:
-    """One non-live row per bucket, so emptied buckets get a new version too."""
-    marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in template.schema.fields if f.name not in ("bucket", "_live")]
-    return marks.select(*cols, F.lit(False).alias("_live"), "bucket")
-
-
-def apply_order_batch(
-    batch: DataFrame,
-    batch_id: int,
-    work: str,
-    buckets: int = 64,
-    gap_days: int = SESSION_GAP_DAYS,
-    lateness_days: int = 400,
-) -> None:
-    """Apply one micro-batch of changed order resolutions (see module doc)."""
-    spark = batch.sparkSession
-    resolved_path, orders_path, sessions_path = f"{work}/resolved", f"{work}/orders", f"{work}/sessions"
-    resolved = cut_lineage(
-        batch.select(
-            "o_orderkey",
-            F.when(F.col("_cmin") == F.col("_cmax"), F.col("_cmin")).alias("o_custkey"),
-            F.when(F.col("_dmin") == F.col("_dmax"), F.col("_dmin")).alias("o_day"),
-            F.when(F.col("_pmin") == F.col("_pmax"), F.col("_pmin")).alias("o_totalprice"),
-            F.col("_dmax").alias("_latest"),
-        )
-    )
-    keys = resolved.select("o_orderkey")
-    previous = read_buckets(spark, resolved_path, before=batch_id)
-    changed = resolved.where(F.col("o_custkey").isNotNull() & F.col("o_day").isNotNull()).select("o_custkey", "o_day")
-    if previous is not None:
-        order_buckets = [r.bucket for r in resolved.select(bucket_of(["o_orderkey"], buckets).alias("bucket")).distinct().collect()]
-        before = previous.where(F.col("bucket").isin(order_buckets)).join(keys, "o_orderkey", "left_semi")
-        changed = changed.unionByName(
-            before.where(F.col("o_custkey").isNotNull() & F.col("o_day").isNotNull()).select("o_custkey", "o_day")
-        )
-    touched = cut_lineage(changed.groupBy("o_custkey").agg(F.min("o_day").alias("_d0")))
-    customer_buckets = [r.bucket for r in touched.select(bucket_of(["o_custkey"], buckets).alias("bucket")).distinct().collect()]
-
-    if customer_buckets:
-        filed = (
-            resolved.where(F.col("o_custkey").isNotNull() & F.col("o_day").isNotNull())
-            .select("o_custkey", "o_orderkey", "o_day", "o_totalprice")
-            .withColumn("_live", F.lit(True))
-            .withColumn("bucket", bucket_of(["o_custkey"], buckets))
-        )
-        stored = read_buckets(spark, orders_path, before=batch_id)
-        orders = filed
-        if stored is not None:
-            kept = stored.where(F.col("bucket").isin(customer_buckets) & F.col("_live")).join(keys, "o_orderkey", "left_anti")
-            orders = kept.unionByName(filed)
-        orders = cut_lineage(orders.unionByName(_markers(spark, customer_buckets, filed)))
-        write_buckets(orders, orders_path, batch_id)
-
-        live_orders = orders.where("_live")
-        sessions = read_buckets(spark, sessions_path, before=batch_id)
-        gap = F.date_sub(F.col("_d0"), gap_days)
-        if sessions is not None:
-            in_buckets = sessions.where(F.col("bucket").isin(customer_buckets) & F.col("_live"))
-            affected = in_buckets.join(touched, "o_custkey").where(F.col("session_end") >= gap)
-            first = affected.groupBy("o_custkey").agg(F.min("session_start").alias("_s0"))
-            cutoff = touched.join(first, "o_custkey", "left").select(
-                "o_custkey", F.least(F.coalesce("_s0", "_d0"), F.col("_d0")).alias("_cut")
-            )
-            kept = in_buckets.join(cutoff, "o_custkey", "left").where(
-                F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))
-            ).drop("_cut")
-        else:
-            cutoff = touched.select("o_custkey", F.col("_d0").alias("_cut"))
-            kept = None
-        redo = live_orders.join(cutoff, "o_custkey").where(F.col("o_day") >= F.col("_cut"))
-        fresh = (
-            sessions_of(redo.select("o_custkey", "o_orderkey", "o_day", "o_totalprice"), gap_days)
-            .withColumn("_live", F.lit(True))
-            .withColumn("bucket", bucket_of(["o_custkey"], buckets))
-        )
-        merged = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
-        merged = merged.unionByName(_markers(spark, customer_buckets, fresh))
-        write_buckets(merged, sessions_path, batch_id)
-
-    _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_days)
-    upsert_by_key(resolved.drop("_latest"), resolved_path, ["o_orderkey"], batch_id, buckets=buckets)
-
-
-def _emit_final_sessions(spark, resolved, batch_id, work, gap_days, lateness_days) -> None:
-    """Append sessions that can no longer grow to the emitted log, once.
-
-    The latest order day seen is stored per batch id.  A batch emits the
-    sessions whose end fell behind the horizon since the previous batch,
-    so each batch reads only that band of session ends, and the log is
-    checked for sessions a replayed batch already wrote.
-    """
-    marks_path, emitted_path, sessions_path = f"{work}/marks", f"{work}/emitted", f"{work}/sessions"
-    back = lateness_days + gap_days
-    seen = resolved.agg(F.max("_latest").alias("latest_day"))
-    marks = read_keyed(spark, marks_path)
-    earlier = None
-    if marks is not None:
-        earlier = marks.where(F.col("batch") < batch_id).agg(F.max("latest_day").alias("latest_day"))
-        seen = seen.unionByName(earlier).agg(F.max("latest_day").alias("latest_day"))
-    latest = cut_lineage(seen.withColumn("batch", F.lit(batch_id)))
-    latest.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(marks_path)
-    sessions = read_buckets(spark, sessions_path)
-    if sessions is None:
-        return
-    horizon = latest.select(F.date_sub("latest_day", back)).scalar()
-    band = F.col("session_end") < horizon
-    if earlier is not None:
-        previous_horizon = earlier.select(F.date_sub("latest_day", back)).scalar()
-        band = band & (previous_horizon.isNull() | (F.col("session_end") >= previous_horizon))
-    final = sessions.where(F.col("_live") & band).select(*SESSION_COLUMNS)
-    emitted = read_keyed(spark, emitted_path)
-    if emitted is not None:
-        final = final.join(
-            emitted.where(F.col("batch") < batch_id).select("o_custkey", "session_start"),
-            ["o_custkey", "session_start"],
-            "left_anti",
-        )
-    (
-        cut_lineage(final.withColumn("batch", F.lit(batch_id)))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("batch")
-        .parquet(emitted_path)
+def write_sessions(orders: DataFrame, batch_id: int, work: str, gap_days: int = SESSION_GAP_DAYS, lateness_days: int = 400) -> None:
+    """Write the sessions of ``orders``, all order keys as known at this micro-batch (see module doc)."""
+    known = orders.where("_cmin = _cmax AND _dmin = _dmax").select(
+        F.col("_cmin").alias("o_custkey"),
+        F.col("_dmin").alias("o_day"),
+        F.when(F.col("_pmin") == F.col("_pmax"), F.col("_pmin")).alias("o_totalprice"),
     )
+    closed = read_if_any(orders.sparkSession, f"{work}/closed")
+    if closed is not None:
+        last = closed.where(F.col("batch") < batch_id).groupBy("o_custkey").agg(F.max("session_end").alias("_last"))
+        known = known.join(last, "o_custkey", "left").where("_last IS NULL OR o_day > _last")
+    sessions = sessions_of(known, gap_days).select(*SESSION_COLUMNS).persist()
+    latest = sessions.agg(F.max("session_end")).first()[0]
+    can_grow = F.col("session_end") >= F.date_sub(F.lit(latest).cast("date"), lateness_days + gap_days)
+    append_batch(sessions.where(~can_grow), f"{work}/closed", batch_id)
+    sessions.where(can_grow).write.mode("overwrite").parquet(f"{work}/open")
+    sessions.unpersist()
 
 
 def stream_customer_sessions(
     spark: SparkSession,
     orders_source: str,
     work: str,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     once: bool = True,
     lateness_days: int = 400,
 ):
-    """Run the session stream over order files; state and tables under ``work``.
+    """Run the session stream over order files; checkpoint and tables lie under ``work``.
 
-    ``lateness_days`` must exceed the longest delay of an order row; it only
-    decides when a session is appended to the emitted log.  ``buckets``
-    should be well above the number of customers one micro-batch touches
-    (use short triggers or ``max_files_per_trigger`` on large inputs): a
-    batch rewrites only the buckets of its customers.
+    ``lateness_days`` must exceed the longest delay of an order row: an order
+    that arrives after its customer's sessions of that time were closed is left
+    out.
     """
     reader = spark.readStream.schema(RAW_ORDERS_FILE_SCHEMA)
     if max_files_per_trigger:
@@ -190,7 +66,7 @@ def stream_customer_sessions(
     rows = reader.parquet(orders_source).where(F.col("o_orderkey").isNotNull()).select(
         "o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("o_day"), "o_totalprice"
     )
-    state = rows.groupBy("o_orderkey").agg(
+    orders = rows.groupBy("o_orderkey").agg(
         F.min("o_custkey").alias("_cmin"),
         F.max("o_custkey").alias("_cmax"),
         F.min("o_day").alias("_dmin"),
@@ -199,26 +75,24 @@ def stream_customer_sessions(
         F.max("o_totalprice").alias("_pmax"),
     )
     writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(
-            lambda df, batch_id: apply_order_batch(df, batch_id, work, buckets, lateness_days=lateness_days)
-        )
+        orders.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: write_sessions(batch, batch_id, work, lateness_days=lateness_days))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     return run_stream(writer, once)
 
 
-def read_emitted_sessions(spark: SparkSession, work: str) -> DataFrame:
-    """Sessions appended to the emitted log, with the batch that emitted them."""
-    return spark.read.parquet(f"{work}/emitted")
+def read_closed_sessions(spark: SparkSession, work: str) -> DataFrame:
+    """Sessions that can no longer grow, with the batch that closed them."""
+    return spark.read.parquet(f"{work}/closed")
 
 
 def read_sessions(spark: SparkSession, work: str) -> DataFrame:
-    """The maintained sessions of every customer."""
-    table = read_buckets(spark, f"{work}/sessions")
-    if table is None:
+    """The sessions of every customer, closed and open."""
+    still_open, closed = (read_if_any(spark, f"{work}/{name}") for name in ("open", "closed"))
+    if still_open is None:
         return spark.createDataFrame([], "o_custkey bigint, session_start date, session_end date, orders bigint, session_value double")
-    return table.where("_live").select(*SESSION_COLUMNS)
+    return still_open if closed is None else still_open.unionByName(closed.select(*SESSION_COLUMNS))
 
 
-__all__ = ["apply_order_batch", "read_emitted_sessions", "read_sessions", "stream_customer_sessions"]
+__all__ = ["read_closed_sessions", "read_sessions", "stream_customer_sessions", "write_sessions"]

@@ -9,11 +9,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.conftest import duck
 from martsmith import jobs
 from martsmith.sources.tables import RAW_LINEITEM_FILE_SCHEMA, RAW_ORDERS_FILE_SCHEMA
 from martsmith.streaming.ingest import ingest_lineitem_files, read_processed_lineitem
-from martsmith.streaming.sessions import read_emitted_sessions, read_sessions, stream_customer_sessions
+from martsmith.streaming.sessions import read_closed_sessions, read_sessions, stream_customer_sessions
 
 D = dt.date
 
@@ -87,11 +90,11 @@ def test_sessions_follow_restatements_across_batches(spark):
     work = tempfile.mkdtemp(prefix="sessions-")
     source = os.path.join(folder, "*", "*.parquet")
     _orders_file(spark, folder, "a", wave1)
-    stream_customer_sessions(spark, source, work, buckets=4, max_files_per_trigger=1)
+    stream_customer_sessions(spark, source, work, max_files_per_trigger=1)
     _orders_file(spark, folder, "b", wave2)
     _orders_file(spark, folder, "c", wave3)
     # Restart on the same checkpoint; two more micro-batches.
-    stream_customer_sessions(spark, source, work, buckets=4, max_files_per_trigger=1)
+    stream_customer_sessions(spark, source, work, max_files_per_trigger=1)
     got = {
         (r.o_custkey, r.session_start, r.session_end, r.orders, None if r.session_value is None else round(r.session_value, 2))
         for r in read_sessions(spark, work).collect()
@@ -106,8 +109,8 @@ def test_closed_sessions_are_emitted_once(spark):
     _orders_file(spark, folder, "a", [(1, 10, 1.0, D(1995, 1, 1)), (2, 20, 2.0, D(1995, 1, 3))])
     _orders_file(spark, folder, "b", [(3, 10, 3.0, D(1995, 3, 1)), (4, 20, 4.0, D(1995, 1, 20))])
     _orders_file(spark, folder, "c", [(5, 30, 5.0, D(1995, 6, 1))])
-    stream_customer_sessions(spark, source, work, buckets=4, max_files_per_trigger=1, lateness_days=10)
-    emitted = [(r.o_custkey, r.session_start) for r in read_emitted_sessions(spark, work).collect()]
+    stream_customer_sessions(spark, source, work, max_files_per_trigger=1, lateness_days=10)
+    emitted = [(r.o_custkey, r.session_start) for r in read_closed_sessions(spark, work).collect()]
     # With the latest day 1995-06-01, sessions ending before 1995-04-12 are closed.
     assert sorted(emitted) == [(10, D(1995, 1, 1)), (10, D(1995, 3, 1)), (20, D(1995, 1, 3))]
 
@@ -183,7 +186,7 @@ def test_streamed_marts_equal_batch_marts_across_restarts(spark):
         _orders_file(spark, orders_dir, f"w{i}", ow)
         # One run per wave, each resuming from the previous checkpoint.
         stream_order_lines_report(
-            spark, os.path.join(lines_dir, "*", "*.parquet"), f"{work}/lines", f"{work}/lines_ckpt", compact_every=1
+            spark, os.path.join(lines_dir, "*", "*.parquet"), f"{work}/lines", f"{work}/lines_ckpt", parts=3
         )
         stream_monthly_orders(
             spark, os.path.join(orders_dir, "*", "*.parquet"), customers, nations, f"{work}/monthly", f"{work}/monthly_ckpt"
@@ -198,3 +201,56 @@ def test_streamed_marts_equal_batch_marts_across_restarts(spark):
     expected = monthly_orders_report(all_orders, customers, nations).select(*MONTHLY_ORDER_COLUMNS)
     assert rows(read_monthly_orders_mart(spark, f"{work}/monthly")) == rows(expected)
     assert all_lines.where(F.col("l_orderkey") == 1).count() == 4
+    # Any Parquet reader sees one row per key.
+    for path, keys in ((f"{work}/lines", ["l_orderkey"]), (f"{work}/monthly", ["o_month", "n_name", "o_orderpriority"])):
+        plain = pq.read_table(path).to_pandas()
+        assert len(plain) and not plain.duplicated(keys).any()
+
+
+def test_a_mart_is_whole_again_after_a_stop_during_a_write(spark, monkeypatch):
+    from martsmith.plans.marts import order_lines_report
+    from martsmith.streaming import marts
+
+    folder, work = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="marts-")
+    source = os.path.join(folder, "*", "*.parquet")
+
+    def land(name, rows):
+        spark.createDataFrame(rows, RAW_LINEITEM_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+
+    def run():
+        marts.stream_order_lines_report(spark, source, f"{work}/mart", f"{work}/checkpoint", parts=2)
+
+    land("a", [_line(k, 1, "1995-01-01") for k in range(20)])
+    run()
+    land("b", [_line(3, 2, "1995-01-02"), _line(40, 1, "1995-01-02")])
+    replace_parts = marts.replace_parts
+
+    def stops(rows, path, part):
+        replace_parts(rows.limit(1), path, part)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(marts, "replace_parts", stops)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert marts.read_order_lines_mart(spark, f"{work}/mart").count() < 20
+    monkeypatch.undo()
+    run()
+    lines = spark.read.schema(RAW_LINEITEM_FILE_SCHEMA).parquet(source)
+    assert sorted(map(tuple, marts.read_order_lines_mart(spark, f"{work}/mart").collect())) == sorted(map(tuple, order_lines_report(lines).collect()))
+
+
+def test_each_ship_day_is_appended_once(spark):
+    from martsmith.streaming.events import close_open_days, read_daily_ship_volume, stream_daily_ship_volume
+
+    folder, work = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="days-")
+    waves = [["1995-01-01", "1995-01-01", "bad"], ["1995-01-01", "1995-02-01"], ["1996-01-01", "1996-01-01", "1995-12-30"]]
+    for i, days in enumerate(waves):
+        rows = [_line(i, n, day) for n, day in enumerate(days)]
+        spark.createDataFrame(rows, RAW_LINEITEM_FILE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"w{i}"))
+        stream_daily_ship_volume(spark, os.path.join(folder, "*", "*.parquet"), f"{work}/days", f"{work}/checkpoint")
+    closed = {tuple(r) for r in read_daily_ship_volume(spark, f"{work}/days").collect()}
+    assert closed == {(D(1995, 1, 1), 3, 3.0), (D(1995, 2, 1), 1, 1.0)}
+    for _ in range(2):
+        close_open_days(spark, f"{work}/days", f"{work}/checkpoint")
+    every = sorted(tuple(r) for r in read_daily_ship_volume(spark, f"{work}/days").collect())
+    assert every == [*sorted(closed), (D(1995, 12, 30), 1, 1.0), (D(1996, 1, 1), 2, 2.0)]
