@@ -70,12 +70,21 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and place of every document in a uniform shuffle into eight shards of equal row counts."""
+    """Shard and place of every document in a uniform shuffle into eight shards of equal row counts.
+
+    Whole documents move to their shards; sizes and checksums are those of the texts that arrived there.
+    """
+    dealt = shuffle_into_shards(_table(spark, root, "documents"), 8)
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    docs = _table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(data) + 1).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law")
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(data) + 1).cast("bigint").alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(docs, 8).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame:

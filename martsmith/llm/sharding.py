@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from martsmith.runtime import stored
 
-#: Rows of a shard that one task puts in order, about.
-ROWS_PER_TASK = 1 << 20
+#: Rows of a shard put in order together, about: whole documents take a few kilobytes each, and small groups spread evenly over tasks.
+ROWS_PER_TASK = 1 << 12
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from martsmith.llm import queries
 from martsmith.llm.language_model import score_documents
 from martsmith.llm.mixing import mix_sources, share_by_weight, take_mix
 from martsmith.llm.neighbours import nearest_vectors
@@ -161,6 +163,26 @@ def test_shards_are_exact_and_uniform(spark):
     assert shuffle_into_shards(docs.limit(0), 8).count() == 0
 
 
+def test_whole_documents_move_to_their_shards(spark, tmp_path, monkeypatch):
+    texts = {1: None, 2: "", 3: "é 😀", 4: "a b", 5: "a b"}
+    rows = spark.createDataFrame([(i, t, "web") for i, t in texts.items()], "doc_id long, text string, source string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    arrived = []
+
+    def shuffled(docs, shards):
+        arrived.append(shuffle_into_shards(docs, shards))
+        return arrived[-1]
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", shuffled)
+    found = {r.doc_id: r for r in queries.sharded_documents(spark, str(tmp_path)).collect()}
+    assert {r.doc_id: (r.text, r.source, r.shard, r.slot) for r in arrived[0].collect()} == {
+        i: (t, "web", found[i].shard, found[i].slot) for i, t in texts.items()
+    }
+    for i, text in texts.items():
+        data = (text or "").encode()
+        assert (found[i]["size"], found[i].text_crc32) == (len(data) + 1, zlib.crc32(data))
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(0).integers(0, 50, 3000).astype(np.uint16)
     matrix = WaveletMatrix.build(values, 6)
