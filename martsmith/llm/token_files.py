@@ -14,7 +14,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -48,7 +49,10 @@ class WaveletMatrix:
             counts = np.bitwise_count(plane.reshape(-1, BLOCK // 8)).sum(axis=1, dtype=np.int64)
             planes.append(plane.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(counts)]).astype("<i8").tobytes())
-            values = np.concatenate([values[~bit], values[bit]])
+            ordered, zeros = np.empty_like(values), len(values) - int(counts.sum())
+            np.compress(~bit, values, out=ordered[:zeros])
+            np.compress(bit, values, out=ordered[zeros:])
+            values = ordered
         return cls(len(values), planes, ones)
 
     def values(self) -> np.ndarray:
@@ -126,6 +130,8 @@ class Encoder:
     #: Python counts these as white space, tokenizers do not.
     SEPARATORS = re.compile(r"[\x1c-\x1f]")
     REMEMBERED, LONGEST = 600_000, 64
+    #: Characters of texts whose new words are encoded together, about.
+    TOGETHER = 1 << 18
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -136,33 +142,63 @@ class Encoder:
         plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
         trimmed = any(t.get("lstrip") or t.get("rstrip") or any(map(str.isspace, t["content"])) or t["content"][:1].isalpha() for t in spec.get("added_tokens", []))
         self.by_word = plain and not spec.get("normalizer") and not trimmed
+        if self.by_word:  # such a tokenizer writes one character per byte, except in added tokens
+            written = self.tokenizer.get_vocab(with_added_tokens=False) | {t["content"].encode(): t["id"] for t in spec.get("added_tokens", [])}
+            self.n_bytes = np.zeros(max(written.values(), default=0) + 1, np.int64)
+            self.n_bytes[list(written.values())] = list(map(len, written))
         self.known: dict[str, bytes] = {}
         self.former: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> np.ndarray:
-        """Ids of the whole text, without special tokens."""
-        if not self.by_word or self.SEPARATORS.search(text):
-            return np.frombuffer(self._encode([text])[0], self.kind)
-        words = self.WORDS.findall(text)
-        found = list(map(self.known.get, words))
-        if None in found:
-            places = [i for i, ids in enumerate(found) if ids is None]
-            more = {w: self.former.get(w) for w in {words[i] for i in places}}
-            new = [w for w, ids in more.items() if ids is None]
-            more.update(zip(new, self._encode(new), strict=True))
-            for i in places:
-                found[i] = more[words[i]]
-            self._remember(more)
-        return np.frombuffer(b"".join(found), self.kind)
-
-    def _remember(self, words: dict[str, bytes]) -> None:
-        """Keep these words; once there are too many, only those used again stay."""
-        if len(self.known) + len(words) > self.REMEMBERED:
-            self.former, self.known = self.known, {}
-        self.known.update((w, ids) for w, ids in words.items() if len(w) <= self.LONGEST)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.
+
+        Words with white space before them are encoded together, which takes a
+        fraction of the time, and told apart by the bytes that tokens stand for.
+        """
+        apart = [w for w in words if w.isspace() or not w[:1].isspace()]
+        if len(words) - len(apart) < 2:
+            return self._encode(words)
+        joined = [w for w in words if not w.isspace() and w[:1].isspace()]
+        ids = self._encode(["".join(joined)])[0]
+        token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, self.kind)])
+        word_ends = np.cumsum([len(w.encode()) for w in joined])
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] != len(token_ends) - 1 or (token_ends[last] != word_ends).any():
+            return self._encode(words)  # the vocabulary lacks some bytes
+        cuts = [0, *((last + 1) * self.kind.itemsize).tolist()]
+        found = dict(zip(joined, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+        found.update(zip(apart, self._encode(apart), strict=True))
+        return [found[w] for w in words]
+
+    def ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text, without special tokens."""
+        together, size = [], 0
+        for text in texts:
+            together.append(text)
+            size += len(text)
+            if size >= self.TOGETHER:
+                yield from self._ids(together)
+                together, size = [], 0
+        yield from self._ids(together)
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [self.WORDS.findall(t) if self.by_word and not self.SEPARATORS.search(t) else None for t in texts]
+        words = set(chain.from_iterable(filter(None, split)))
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > self.REMEMBERED:  # only words used again stay
+            self.former, self.known, new = self.known, {}, words
+        self.known.update((w, self.former[w]) for w in new if w in self.former)
+        unknown = [w for w in new if w not in self.known]
+        self.known.update(zip(unknown, self._encode_words(unknown), strict=True))
+        for text, own in zip(texts, split, strict=True):
+            ids = self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
+            yield np.frombuffer(ids, self.kind)
+        for word in new:
+            if len(word) > self.LONGEST:
+                del self.known[word]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -203,8 +239,8 @@ def write_token_files(
 
         before = size = 0  # ids in this partition's former shards, and in this one
         for batch in batches:
-            for name, words in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids += [encoder.ids(words or ""), end]
+            for name, own in zip(batch["doc_id"].astype("Int64"), encoder.ids(t or "" for t in batch["text"]), strict=True):
+                ids += [own, end]
                 names.append(None if name is pd.NA else int(name))
                 size += len(ids[-2]) + 1
                 if size >= shard_tokens:

@@ -19,7 +19,7 @@ from martsmith.llm.neighbours import nearest_vectors
 from martsmith.llm.queries import document_model_scores
 from martsmith.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 from martsmith.llm.simhash import drop_near_duplicates, fingerprint, links_between, near_duplicate_groups
-from martsmith.llm.token_files import WaveletMatrix, count_tokens, find_token, read_token_files, tokens_at, write_token_files
+from martsmith.llm.token_files import Encoder, WaveletMatrix, count_tokens, find_token, read_token_files, tokens_at, write_token_files
 from martsmith.runtime import run_folder
 
 ODD = [(None, None, None), (1, "", "b"), (2, "a b", "a"), (2, "a b", "a"), (3, "x\ty\x0bz é 😀", None)]
@@ -219,6 +219,19 @@ def test_token_files_return_every_id(spark, sf0001, definition):
         assert Counter(map(tuple, find_token(spark, files, token).collect())) == there
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    texts = [f"word{i} zyx{i} é{i}😀 \n\n it's<|endoftext|> {'q' * 70}{i}  " for i in range(50)] + ["", "a\x1cb", " x"]
+    tokenizer = Tokenizer.from_file(path)
+    for _ in range(2):  # the second time, words are known
+        assert [i.tolist() for i in encoder.ids(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) < 120  # of more than 200 new words
+
+
 def test_token_files_of_no_documents(spark):
     files = run_folder(spark, "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
