@@ -15,11 +15,11 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,26 +126,32 @@ class Encoder:
     get whole texts.
     """
 
-    WORDS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?!\w)|\s*\S+|\s+")
-    #: Python counts these as white space, tokenizers do not.
-    SEPARATORS = re.compile(r"[\x1c-\x1f]")
+    #: White space of one byte.  Python counts \x1c to \x1f too, tokenizers do not.
+    SPACES = " \t\n\r\v\f"
+    SPACE, LETTER, MARK = 1, 2, 4
+    #: The last bytes of wider white space, as numbers.
+    WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(0x80, 0x3001) if chr(c).isspace()]
     REMEMBERED, LONGEST = 600_000, 64
-    #: Characters of texts whose new words are encoded together, about.
-    TOGETHER = 1 << 18
+    #: Characters of texts whose words are looked up together, about.
+    TOGETHER = 1 << 22
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.bits = max(1, int(self.tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = np.dtype(np.uint16 if self.bits <= 16 else np.uint32)
         spec = json.loads(definition)
-        before = spec.get("pre_tokenizer") or {}
+        before, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
-        trimmed = any(t.get("lstrip") or t.get("rstrip") or any(map(str.isspace, t["content"])) or t["content"][:1].isalpha() for t in spec.get("added_tokens", []))
+        trimmed = any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or any(map(str.isspace, t["content"])) or t["content"][:1].isalpha() for t in added)
         self.by_word = plain and not spec.get("normalizer") and not trimmed
         if self.by_word:  # such a tokenizer writes one character per byte, except in added tokens
-            written = self.tokenizer.get_vocab(with_added_tokens=False) | {t["content"].encode(): t["id"] for t in spec.get("added_tokens", [])}
+            written = self.tokenizer.get_vocab(with_added_tokens=False) | {t["content"].encode(): t["id"] for t in added}
             self.n_bytes = np.zeros(max(written.values(), default=0) + 1, np.int64)
             self.n_bytes[list(written.values())] = list(map(len, written))
+        contents = sorted((t["content"].encode() for t in added if t["content"]), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, contents))) if contents else None
+        self.kinds = np.zeros(256, np.uint8)
+        self.kinds[:128] = [self.SPACE if chr(c) in self.SPACES else self.LETTER if chr(c).isalpha() else self.MARK for c in range(128)]
         self.known: dict[str, bytes] = {}
         self.former: dict[str, bytes] = {}
 
@@ -158,10 +164,10 @@ class Encoder:
         Words with white space before them are encoded together, which takes a
         fraction of the time, and told apart by the bytes that tokens stand for.
         """
-        apart = [w for w in words if w.isspace() or not w[:1].isspace()]
-        if len(words) - len(apart) < 2:
+        joined = [w for w in words if w[0] in self.SPACES and not w[-1].isspace()]
+        if len(joined) < 2:
             return self._encode(words)
-        joined = [w for w in words if not w.isspace() and w[:1].isspace()]
+        apart = [w for w in words if w[0] not in self.SPACES or w[-1].isspace()]
         ids = self._encode(["".join(joined)])[0]
         token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, self.kind)])
         word_ends = np.cumsum([len(w.encode()) for w in joined])
@@ -173,32 +179,60 @@ class Encoder:
         found.update(zip(apart, self._encode(apart), strict=True))
         return [found[w] for w in words]
 
+    def _word_starts(self, data: bytes) -> np.ndarray:
+        """Whether a word starts at each byte: white space after anything else, or what is no letter after one from A to Z."""
+        codes = np.frombuffer(data, np.uint8)
+        kinds = self.kinds[codes]
+        space, letter, starts = kinds == self.SPACE, kinds == self.LETTER, np.zeros(len(codes), bool)
+        starts[1:] = (space[1:] & ~space[:-1]) | (letter[:-1] & (kinds[1:] == self.MARK))
+        wide = np.flatnonzero(space[1:] & (codes[:-1] >= 0x80)) + 1
+        two = codes[wide - 1] | codes[wide - 2].astype(np.int64) << 8
+        starts[wide] = ~np.isin(two, self.WIDE_SPACES) & ~np.isin(two | codes[wide - 3].astype(np.int64) << 16, self.WIDE_SPACES)
+        for token in self.added.finditer(data) if self.added else ():
+            starts[token.start() + 1 : token.end()] = False
+        return starts
+
     def ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of each whole text, without special tokens."""
+        if not self.by_word:
+            yield from (np.frombuffer(self._encode([t])[0], self.kind) for t in texts)
+            return
         together, size = [], 0
         for text in texts:
-            together.append(text)
+            together.append(text.encode())
             size += len(text)
             if size >= self.TOGETHER:
                 yield from self._ids(together)
                 together, size = [], 0
         yield from self._ids(together)
 
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [self.WORDS.findall(t) if self.by_word and not self.SEPARATORS.search(t) else None for t in texts]
-        words = set(chain.from_iterable(filter(None, split)))
-        new = words.difference(self.known)
+    def _ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        if not data:
+            yield from (np.empty(0, self.kind) for _ in texts)
+            return
+        starts = np.append(self._word_starts(data), True)
+        starts[ends] = True
+        cuts = np.flatnonzero(starts)
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        places, different = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in different if w not in self.known]
         if len(self.known) + len(new) > self.REMEMBERED:  # only words used again stay
-            self.former, self.known, new = self.known, {}, words
+            self.former, self.known, new = self.known, {}, different
         self.known.update((w, self.former[w]) for w in new if w in self.former)
         unknown = [w for w in new if w not in self.known]
         self.known.update(zip(unknown, self._encode_words(unknown), strict=True))
-        for text, own in zip(texts, split, strict=True):
-            ids = self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
-            yield np.frombuffer(ids, self.kind)
+        found = [self.known[w] for w in different]
         for word in new:
             if len(word) > self.LONGEST:
                 del self.known[word]
+        # The ids of all words in a row, and of each text from its first word on.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        firsts, lengths = np.cumsum(sizes) - sizes, sizes[places]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat(firsts[places] - before[:-1], lengths) + np.arange(before[-1])]
+        bounds = before[np.searchsorted(cuts, ends)].tolist()
+        yield from (ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
 
 
 _encoders: dict[str, Encoder] = {}

@@ -232,6 +232,22 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert len(asked) < 120  # of more than 200 new words
 
 
+def test_repeated_words_are_looked_up_once():
+    class Known(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    path, asked = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder.known = Known()
+    texts = ["a word, a\u00a0  word", "\u3000 word\x85 \n word. a’ \u2003  b", "", "Don't<|endoftext|>'s a word\x1f  x "] * 100
+    tokenizer = Tokenizer.from_file(path)
+    assert [i.tolist() for i in encoder.ids(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert asked and len(asked) == len(set(asked))
+
+
 def test_token_files_of_no_documents(spark):
     files = run_folder(spark, "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
